@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,10 +62,13 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared folder and return a short-lineage copy.
+    """Materialise ``df`` in the shared folder and return it read back.
 
-    Uses a reliable checkpoint, so a lost executor never forces the
-    recomputation of earlier rounds.
+    One write job, then a scan: later stages start from the written files,
+    so a lost executor never forces the recomputation of earlier rounds, and
+    nondeterministic columns (row numbers) keep the values written.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = shared_dir(spark, "stages", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
