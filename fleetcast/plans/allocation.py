@@ -210,24 +210,42 @@ def build_zone_budgets(needed_by_cluster: DataFrame, cluster_budgets: DataFrame,
 
 
 class AllocationInputs:
-    """Everything the passes read, built once per run."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, run: MarketRun = PORT_SARVEL):
+    """Everything the passes read, built once per run and written to the shared folder."""
+
+    def __init__(
+        self,
+        roster: DataFrame,
+        zone_regions: DataFrame,
+        topology: DataFrame,
+        past_shifts: DataFrame,
+        demand: DataFrame,
+        run: MarketRun = PORT_SARVEL,
+    ):
         self.run = run
-        roster = read_table(spark, data_dir, "roster")
-        zone_regions = read_table(spark, data_dir, "zone_regions")
-        self.topology = read_table(spark, data_dir, "topology")
+        self.topology = topology
         self.zone_regions = zone_regions
         self.preferences = cut_lineage(build_rider_preferences(roster, zone_regions, run))
         self.capacity = cut_lineage(build_fleet_capacity(roster, run))
-        self.demand = cut_lineage(market_demand(spark, data_dir, run))
-        self.needed_by_cluster = by_cluster(self.demand, self.topology, run.market)
-        self.pref_scores = build_preference_scores(self.preferences, self.topology, run)
-        self.shifts = build_shifts_with_new_riders(read_table(spark, data_dir, "past_shifts"), self.preferences, run)
+        self.demand = cut_lineage(demand)
+        self.needed_by_cluster = by_cluster(self.demand, topology, run.market)
+        self.pref_scores = build_preference_scores(self.preferences, topology, run)
+        self.shifts = build_shifts_with_new_riders(past_shifts, self.preferences, run)
         self.zone_scores = cut_lineage(build_zone_candidate_scores(self.pref_scores, self.shifts))
-        self.cluster_scores = cut_lineage(build_cluster_candidate_scores(self.pref_scores, self.shifts, self.topology, run))
-        self.cluster_budgets = cut_lineage(build_cluster_budgets(self.needed_by_cluster, self.capacity, self.topology, run))
-        self.zone_budgets = cut_lineage(build_zone_budgets(self.needed_by_cluster, self.cluster_budgets, self.topology, run))
+        self.cluster_scores = cut_lineage(build_cluster_candidate_scores(self.pref_scores, self.shifts, topology, run))
+        self.cluster_budgets = cut_lineage(build_cluster_budgets(self.needed_by_cluster, self.capacity, topology, run))
+        self.zone_budgets = cut_lineage(build_zone_budgets(self.needed_by_cluster, self.cluster_budgets, topology, run))
+
+    @classmethod
+    def read(cls, spark: SparkSession, data_dir: str, run: MarketRun = PORT_SARVEL) -> "AllocationInputs":
+        """Inputs from the tables of ``data_dir``, with the market's demand built from them."""
+        return cls(
+            read_table(spark, data_dir, "roster"),
+            read_table(spark, data_dir, "zone_regions"),
+            read_table(spark, data_dir, "topology"),
+            read_table(spark, data_dir, "past_shifts"),
+            market_demand(spark, data_dir, run),
+            run,
+        )
 
 
 def _riders_within(budget: Column, run: MarketRun) -> Column:
@@ -429,18 +447,18 @@ def zone_hour_budgets(spark: SparkSession, data_dir: str, run: MarketRun = PORT_
 
 def allocation_greedy_passes(spark: SparkSession, data_dir: str, run: MarketRun = PORT_SARVEL) -> DataFrame:
     """Riders placed by the cluster and zone passes."""
-    return greedy_passes(AllocationInputs(spark, data_dir, run))
+    return greedy_passes(AllocationInputs.read(spark, data_dir, run))
 
 
 def leftover_assignment(spark: SparkSession, data_dir: str, run: MarketRun = PORT_SARVEL) -> DataFrame:
     """Pass placements plus leftovers sent to their preferred zone with the largest gap."""
-    inputs = AllocationInputs(spark, data_dir, run)
+    inputs = AllocationInputs.read(spark, data_dir, run)
     return assign_leftovers(inputs, greedy_passes(inputs))
 
 
 def allocation_repair(spark: SparkSession, data_dir: str, run: MarketRun = PORT_SARVEL) -> DataFrame:
     """Moves of riders placed outside both preferred regions."""
-    inputs = AllocationInputs(spark, data_dir, run)
+    inputs = AllocationInputs.read(spark, data_dir, run)
     assignment = cut_lineage(assign_leftovers(inputs, greedy_passes(inputs)))
     return repair(inputs, assignment)
 
@@ -465,7 +483,7 @@ def allocate(inputs: AllocationInputs, mode: str = "overwrite") -> DataFrame:
 
 def allocate_riders(spark: SparkSession, data_dir: str, run: MarketRun = PORT_SARVEL) -> DataFrame:
     """Whole allocation job: final rider-to-zone table of the market."""
-    return allocate(AllocationInputs(spark, data_dir, run))
+    return allocate(AllocationInputs.read(spark, data_dir, run))
 
 
 def build_allocation_summary(inputs: AllocationInputs, allocation: DataFrame) -> DataFrame:
@@ -499,7 +517,7 @@ def build_allocation_summary(inputs: AllocationInputs, allocation: DataFrame) ->
 
 def allocation_summary(spark: SparkSession, data_dir: str, run: MarketRun = PORT_SARVEL) -> DataFrame:
     """Riders and hours against budgets for the final allocation."""
-    inputs = AllocationInputs(spark, data_dir, run)
+    inputs = AllocationInputs.read(spark, data_dir, run)
     return build_allocation_summary(inputs, allocate(inputs))
 
 
