@@ -39,8 +39,10 @@ def run_duckdb(sql: str, data_dir: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0):
+        return tuple(_norm(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
     if isinstance(v, float):
         return None if math.isnan(v) else v
     if hasattr(v, "item"):
@@ -79,3 +81,11 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, keys, rel=1e-9, abs_tol=1
             elif a != b:
                 bad.append((key, col, a, b))
     assert not bad, f"{len(bad)} mismatches, e.g. {bad[:5]}"
+
+
+def assert_same_bag(spark_df, expected: pd.DataFrame):
+    """Same columns and the same multiset of rows (no key)."""
+    got = spark_df.toPandas()
+    assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
+    norm = lambda df: sorted((tuple(_norm(v) for v in r) for r in df.itertuples(index=False)), key=repr)
+    assert norm(got) == norm(expected)
