@@ -62,8 +62,8 @@ metrics AS (
 ),
 models AS (
   SELECT l.cluster,
-         printf('UR_ZONE_CORRECTED = %.4f + %.4f * AOD_AVG', round(l.a, 4), round(l.b, 4)) AS equation,
-         round(l.a, 4) AS constant, round(l.b, 4) AS coefficient, l.a, l.b, l.n_rows,
+         printf('UR_ZONE_CORRECTED = %.4f + %.4f * AOD_AVG', CAST(round(CAST(l.a AS DECIMAL(38, 12)), 4) AS DOUBLE), CAST(round(CAST(l.b AS DECIMAL(38, 12)), 4) AS DOUBLE)) AS equation,
+         CAST(round(CAST(l.a AS DECIMAL(38, 12)), 4) AS DOUBLE) AS constant, CAST(round(CAST(l.b AS DECIMAL(38, 12)), 4) AS DOUBLE) AS coefficient, l.a, l.b, l.n_rows,
          m.mae, m.mape, CASE WHEN m.sst = 0 THEN CASE WHEN m.sse = 0 THEN 1.0 ELSE 0.0 END ELSE 1 - m.sse / m.sst END AS r2,
          m.rmse, m.over_pct, m.under_pct
   FROM lines AS l JOIN metrics AS m ON m.cluster = l.cluster AND m.small = l.small

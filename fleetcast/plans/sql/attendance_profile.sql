@@ -50,7 +50,7 @@ expected AS (
 demand AS (
   SELECT g.zone_code, g.weekday AS day, g.hour, CAST(coalesce(v.total_ov, 0) AS BIGINT) AS total_ov,
          coalesce(a.avg_worked_pct, 0.0) AS avg_worked_pct, e.expected_rider_count,
-         CAST(round(coalesce(a.avg_worked_pct, 0.0) * e.expected_rider_count) AS BIGINT) AS riders_needed
+         CAST(round(CAST(coalesce(a.avg_worked_pct, 0.0) * e.expected_rider_count AS DECIMAL(38, 12))) AS BIGINT) AS riders_needed
   FROM grid AS g
   LEFT JOIN volume AS v ON v.zone_code = g.zone_code AND v.weekday = g.weekday AND v.hour = g.hour
   LEFT JOIN attendance AS a ON a.zone_code = g.zone_code AND a.weekday = g.weekday AND a.hour = g.hour

@@ -7,7 +7,7 @@ WITH aod_rows AS (
   LEFT JOIN zone_clusters AS zc ON zc.zone_code = zh.zone_code
 ),
 aod_groups AS (
-  SELECT city, cluster, shift, round(coalesce(sum(aod_mins_sum), 0) / nullif(sum(aod_mins_cnt), 0), 2) AS aod_avg
+  SELECT city, cluster, shift, CAST(round(CAST(coalesce(sum(aod_mins_sum), 0) / nullif(sum(aod_mins_cnt), 0) AS DECIMAL(38, 12)), 2) AS DOUBLE) AS aod_avg
   FROM aod_rows GROUP BY city, cluster, shift
 ),
 zone_aod AS (

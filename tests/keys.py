@@ -1,6 +1,11 @@
 """Result keys of the jobs that have reference SQL (rows are compared by key)."""
 
 KEYS = {
+    "eligible_orders": None,
+    "dedupe_deliveries": None,
+    "training_set": ["zone_code", "city", "order_month", "hour_of_day", "week_of_day"],
+    "oot_set": ["zone_code", "city", "hour_of_day", "week_of_day"],
+    "scoring_set": ["zone_code", "city", "hour_of_day", "week_of_day"],
     "utilisation_history": ["country_name", "city", "cluster", "dt", "shift"],
     "utilisation_models": ["cluster"],
     "utilisation_what_if": ["cluster", "aod"],
