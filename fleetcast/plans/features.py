@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fleetcast.operators.relational import expand_over_axis
 from fleetcast.operators.trailing import WindowStat, trailing_window_stats
-from fleetcast.plans.orders import build_eligible_orders
+from fleetcast.plans.orders import order_base, restrict_dates
 from fleetcast.plans.runs import (
     DAILY_LOOKBACK_MONTHS,
     OOT_MONTH,
@@ -121,9 +121,19 @@ def build_features(orders: DataFrame, run: FeatureRun, grain: str) -> DataFrame:
     return out.select(*ZONE_KEYS, "order_month", *slot_cols, *[s.name for s in stats])
 
 
+def features_for_runs(deliveries: DataFrame, runs: dict[str, FeatureRun]) -> dict[str, DataFrame]:
+    """Features of several grains from one order base covering all their runs."""
+    start = min(r.read_start for r in runs.values())
+    end = max(r.read_end for r in runs.values())
+    base = order_base(deliveries, start, end)
+    return {
+        grain: build_features(restrict_dates(base, run.read_start, run.read_end), run, grain)
+        for grain, run in runs.items()
+    }
+
+
 def features_for_run(deliveries: DataFrame, run: FeatureRun, grain: str) -> DataFrame:
-    orders = build_eligible_orders(deliveries, run.read_start, run.read_end)
-    return build_features(orders, run, grain)
+    return features_for_runs(deliveries, {grain: run})[grain]
 
 
 def oot_run(grain: str, month: dt.date = OOT_MONTH) -> FeatureRun:

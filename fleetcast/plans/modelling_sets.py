@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetcast.functions import norm_upper, on_dates, ratio_of_sums, round_half_up, weekday_abbrev
 from fleetcast.operators.relational import left_join_all
-from fleetcast.plans.features import features_for_run, oot_run, scoring_run
+from fleetcast.plans.features import features_for_runs, oot_run, scoring_run
 from fleetcast.plans.runs import (
     OOT_MONTH,
     SCORING_AS_OF,
@@ -57,6 +57,7 @@ MODEL_FEATURES = (
 )
 
 SLOT_KEYS = ("zone_code", "city", "hour_of_day", "week_of_day")
+GRAIN_NAMES = ("daily", "hourly", "weekday")
 
 
 def _within(ts: str, window: LabelWindow):
@@ -119,22 +120,22 @@ def attach_features(
 
 def build_training_set(deliveries: DataFrame, zone_hourly: DataFrame) -> DataFrame:
     slots = labelled_slots(zone_hourly, TRAINING_LABELS, with_month=True)
-    feats = [features_for_run(deliveries, TRAINING_RUN, g) for g in ("daily", "hourly", "weekday")]
-    return attach_features(slots, *feats, with_month=True)
+    feats = features_for_runs(deliveries, {g: TRAINING_RUN for g in GRAIN_NAMES})
+    return attach_features(slots, *[feats[g] for g in GRAIN_NAMES], with_month=True)
 
 
 def build_oot_set(deliveries: DataFrame, zone_hourly: DataFrame, month: dt.date = OOT_MONTH) -> DataFrame:
     slots = labelled_slots(zone_hourly, month_labels(month), with_month=False)
-    feats = [features_for_run(deliveries, oot_run(g, month), g) for g in ("daily", "hourly", "weekday")]
-    return attach_features(slots, *feats, with_month=False)
+    feats = features_for_runs(deliveries, {g: oot_run(g, month) for g in GRAIN_NAMES})
+    return attach_features(slots, *[feats[g] for g in GRAIN_NAMES], with_month=False)
 
 
 def build_scoring_set(
     deliveries: DataFrame, zone_hourly: DataFrame, as_of: dt.date = SCORING_AS_OF
 ) -> DataFrame:
     slots = open_slots(zone_hourly, scoring_slots(as_of))
-    feats = [features_for_run(deliveries, scoring_run(g, as_of), g) for g in ("daily", "hourly", "weekday")]
-    return attach_features(slots, *feats, with_month=False)
+    feats = features_for_runs(deliveries, {g: scoring_run(g, as_of) for g in GRAIN_NAMES})
+    return attach_features(slots, *[feats[g] for g in GRAIN_NAMES], with_month=False)
 
 
 def training_set(spark: SparkSession, data_dir: str, mode: str = "overwrite") -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from fleetcast.functions import minutes_between, norm_upper, weekday_abbrev
 from fleetcast.plans.runs import TRAINING_RUN
+from fleetcast.session import cut_lineage
 from fleetcast.sources import read_table, stage_table
 
 # Own-fleet delivered orders: the fulfilment labels of orders carried by the
@@ -68,9 +69,14 @@ def eligible_filter(deliveries: DataFrame, start: dt.date, end: dt.date) -> Data
     )
 
 
-def order_measures(orders: DataFrame) -> DataFrame:
-    """Derived dates, hour, weekday, minute spans and lateness flags."""
+def order_measures(orders: DataFrame, keep_dates: bool = False) -> DataFrame:
+    """Derived dates, hour, weekday, minute spans and lateness flags.
+
+    ``keep_dates`` also keeps the order and preparation dates, so that a base
+    built for a wide date range can be narrowed later (``restrict_dates``).
+    """
     late = F.col("lateness")
+    dates = [F.col("order_date"), F.to_date("prep_for").alias("prep_date")] if keep_dates else []
     return orders.select(
         "order_id",
         norm_upper("city_name").alias("city"),
@@ -92,6 +98,24 @@ def order_measures(orders: DataFrame) -> DataFrame:
         F.when(late >= 10, 1).otherwise(0).alias("late_by_10_mins"),
         "temperature",
         "erat",
+        *dates,
+    )
+
+
+def order_base(deliveries: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Eligible orders of ``start..end`` with their dates, written once to the shared folder.
+
+    Every feature grain reads the same base three times (spine, hour axis,
+    windows); writing it once replaces three full-row ``distinct`` shuffles
+    of the order feed by one.
+    """
+    return cut_lineage(order_measures(dedupe_rows(eligible_filter(deliveries, start, end)), keep_dates=True))
+
+
+def restrict_dates(base: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Narrow a wider order base to orders and preparations dated ``start..end``."""
+    return base.where(
+        F.col("order_date").between(F.lit(start), F.lit(end)) & F.col("prep_date").between(F.lit(start), F.lit(end))
     )
 
 

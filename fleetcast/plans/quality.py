@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcast.operators.checks import key_uniqueness, null_profile
-from fleetcast.plans.features import features_for_run
+from fleetcast.plans.features import features_for_runs
 from fleetcast.plans.modelling_sets import build_training_set
 from fleetcast.plans.runs import TRAINING_RUN
 from fleetcast.plans.utilisation import build_history
@@ -57,10 +57,11 @@ def feature_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per created table: rows against distinct keys."""
     deliveries = read_table(spark, data_dir, "deliveries")
     zone_hourly = read_table(spark, data_dir, "zone_hourly")
+    feats = features_for_runs(deliveries, {g: TRAINING_RUN for g in ("daily", "hourly", "weekday")})
     tables = {
-        "daily_features_train": features_for_run(deliveries, TRAINING_RUN, "daily"),
-        "hourly_features_train": features_for_run(deliveries, TRAINING_RUN, "hourly"),
-        "weekday_features_train": features_for_run(deliveries, TRAINING_RUN, "weekday"),
+        "daily_features_train": feats["daily"],
+        "hourly_features_train": feats["hourly"],
+        "weekday_features_train": feats["weekday"],
         "training_set": build_training_set(deliveries, zone_hourly),
         "utilisation_history": build_history(
             zone_hourly, read_table(spark, data_dir, "zone_clusters"), read_table(spark, data_dir, "blackouts")

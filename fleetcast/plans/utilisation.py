@@ -24,6 +24,7 @@ from fleetcast.functions import (
 from fleetcast.operators.relational import exclude_blackouts, with_cluster
 from fleetcast.operators.stats import clip_to_quantiles, fit_group_ols, impute_group_mean, regression_metrics
 from fleetcast.plans.runs import SCORING_AS_OF, add_months, month_start
+from fleetcast.session import cut_lineage
 from fleetcast.sources import read_table, stage_table
 
 HISTORY_START = dt.date(2023, 9, 1)
@@ -77,10 +78,13 @@ def build_history(
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_history(
-        read_table(spark, data_dir, "zone_hourly"),
-        read_table(spark, data_dir, "zone_clusters"),
-        read_table(spark, data_dir, "blackouts"),
+    """The history, written once: model fitting reads it several times."""
+    return cut_lineage(
+        build_history(
+            read_table(spark, data_dir, "zone_hourly"),
+            read_table(spark, data_dir, "zone_clusters"),
+            read_table(spark, data_dir, "blackouts"),
+        )
     )
 
 
@@ -242,7 +246,7 @@ def predict_zone_utilisation(zone_aod: DataFrame, models: DataFrame, zone_cluste
 def build_zone_utilisation(
     zone_hourly: DataFrame, zone_clusters: DataFrame, blackouts: DataFrame, as_of: dt.date = SCORING_AS_OF
 ) -> DataFrame:
-    models = build_models(build_history(zone_hourly, zone_clusters, blackouts))
+    models = build_models(cut_lineage(build_history(zone_hourly, zone_clusters, blackouts)))
     zone_aod = build_zone_shift_aod(zone_hourly, zone_clusters, as_of)
     return predict_zone_utilisation(zone_aod, models, zone_clusters)
 
