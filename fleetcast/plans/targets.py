@@ -174,15 +174,13 @@ def refreshed_targets(spark: SparkSession, data_dir: str, as_of: dt.date = SCORI
     new = scored.join(util, ["zone_code", "shift"], "left")
     new = impute_group_mean(new, "ur", ["city", "shift"])
     new = new.withColumn("new_target", F.col("ur") * F.try_divide(F.lit(60.0), F.col("capped_ret")))
-    new = new.groupBy("zone_code", "day_of_week", "hour_of_day").agg(
-        F.avg("new_target").alias("new_target"), F.first("shift").alias("new_shift")
-    )
+    new = new.groupBy("zone_code", "day_of_week", "hour_of_day").agg(F.avg("new_target").alias("new_target"))
 
     current = build_baseline_targets(zone_hourly, as_of).withColumnRenamed("throughput_target", "old_target")
     rows = current.join(new, ["zone_code", "day_of_week", "hour_of_day"], "left")
-    # a row without a prediction takes the shift of a peer row of the same
-    # city, weekday and hour; the label is a function of weekday and hour
-    rows = rows.withColumn("shift", F.coalesce(F.col("new_shift"), shift_label("day_of_week", "hour_of_day")))
+    # every row, predicted or not, takes the label of its weekday and hour,
+    # which is the label its peers of the same city, weekday and hour carry
+    rows = with_shift(rows)
     rows = impute_group_mean(rows, "new_target", ["city_name", "day_of_week", "shift"])
     rows = rows.withColumn("throughput_target", F.bround("new_target", 2))
     rows = apply_overrides(rows, PORT_SARVEL_OVERRIDES)

@@ -1,0 +1,7 @@
+"""Streaming jobs: none.
+
+Every input of the planning workload is a finished table (orders, the
+zone-hour aggregate, contracts, roster, shifts) that is re-read when a plan is
+refreshed; there are no event streams, watermarks, late-data rules or state.
+All jobs are therefore batch DataFrame plans in ``fleetcast.plans``.
+"""
