@@ -27,7 +27,7 @@ from fleetcast.functions import first_token
 from fleetcast.operators.ranking import top_k_per_group
 from fleetcast.plans.demand import by_cluster, market_demand, write_extracts
 from fleetcast.plans.runs import PORT_SARVEL, MarketRun
-from fleetcast.session import cut_lineage
+from fleetcast.session import cut_lineage, shared_dir
 from fleetcast.sources import read_table, stage_table
 
 VIRTUAL_ZONE = "virtual_zone"
@@ -478,6 +478,7 @@ def allocate(inputs: AllocationInputs, mode: str = "overwrite") -> DataFrame:
     name = "allocation_" + inputs.run.market.replace(" ", "_").lower()
     table = stage_table(final, name, mode)
     check_unique_riders(table)
+    stage_table(build_allocation_summary(inputs, table), name + "_summary", mode)
     return table
 
 
@@ -516,9 +517,11 @@ def build_allocation_summary(inputs: AllocationInputs, allocation: DataFrame) ->
 
 
 def allocation_summary(spark: SparkSession, data_dir: str, run: MarketRun = PORT_SARVEL) -> DataFrame:
-    """Riders and hours against budgets for the final allocation."""
+    """Riders and hours against budgets for the final allocation (the report ``allocate`` writes)."""
     inputs = AllocationInputs.read(spark, data_dir, run)
-    return build_allocation_summary(inputs, allocate(inputs))
+    allocate(inputs)
+    name = "allocation_" + run.market.replace(" ", "_").lower() + "_summary"
+    return spark.read.parquet(shared_dir(spark, "tables", name))
 
 
 # --- audits of the current schedule ---------------------------------------------

@@ -40,7 +40,10 @@ def fit_ret_model(train: DataFrame, features=MODEL_FEATURES) -> PipelineModel:
     Training means of the features (one aggregate row) become the fill
     values of the saved pipeline, so scoring applies the same fill.
     """
-    rows = train.where(F.col(LABEL).isNotNull())
+    # a total order on the slot key fixes the partitioning the forest's
+    # bootstrap samples from, so the same rows and seed give the same model
+    keys = [c for c in ("zone_code", "city", "order_month", "hour_of_day", "week_of_day") if c in train.columns]
+    rows = train.where(F.col(LABEL).isNotNull()).orderBy(*keys)
     means = rows.agg(*[F.avg(c).alias(c) for c in features]).first().asDict()
     fills = ", ".join(
         f"coalesce(`{c}`, CAST({float(means[c]) if means[c] is not None else 0.0!r} AS DOUBLE)) AS `{c}__filled`"
@@ -89,9 +92,15 @@ def _train_and_save(spark: SparkSession, data_dir: str) -> tuple[PipelineModel,
 
 
 def ret_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train, save the model, and return held-out predictions for every June slot."""
-    model, _, oot = _train_and_save(spark, data_dir)
-    return predict(model, oot, [*SLOT_KEYS, LABEL])
+    """Train and save the model, write its held-out metrics, return held-out predictions."""
+    model, train, oot = _train_and_save(spark, data_dir)
+    predictions = stage_table(predict(model, oot, [*SLOT_KEYS, LABEL]), "ret_model_oot_predictions")
+    stage_table(held_out_metrics(_labelled(predictions), train), "ret_model_oot_metrics")
+    return predictions
+
+
+def _labelled(predictions: DataFrame) -> DataFrame:
+    return predictions.where(F.col(LABEL).isNotNull() & F.col(PREDICTION).isNotNull())
 
 
 def load_or_train(spark: SparkSession, data_dir: str) -> PipelineModel:
@@ -121,10 +130,7 @@ def ret_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def ret_model_oot_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out MAE, MAPE, RMSE and R^2 of the model, with the mean-predictor MAE."""
     model, train, oot = _train_and_save(spark, data_dir)
-    rows = predict(model, oot, [*SLOT_KEYS, LABEL]).where(
-        F.col(LABEL).isNotNull() & F.col(PREDICTION).isNotNull()
-    )
-    return held_out_metrics(rows, train)
+    return held_out_metrics(_labelled(predict(model, oot, [*SLOT_KEYS, LABEL])), train)
 
 
 def held_out_metrics(rows: DataFrame, train: DataFrame) -> DataFrame:

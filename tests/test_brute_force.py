@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from decimal import Decimal
 from fractions import Fraction
 
@@ -9,6 +10,7 @@ import pytest
 
 from fleetcast.plans import allocation, demand, ret_model
 from fleetcast.plans.allocation import AllocationInputs, assign_leftovers, greedy_passes, repair
+from fleetcast.session import shared_dir
 from fleetcast.sources import read_csv, write_csv
 
 HOURS = Fraction(Decimal("47.04"))
@@ -114,8 +116,12 @@ def test_sample_is_seeded_uniform_subset(spark, small_dir):
     assert got == {m: min(3, n) for m, n in per_market.items()}
 
 
-def test_ret_model_beats_mean_on_held_out_month(spark, medium_dir):
-    m = _rows(ret_model.ret_model_oot_metrics(spark, medium_dir))[0]
+def test_ret_model_is_reproducible_and_beats_mean_on_held_out_month(spark, medium_dir):
+    first = sorted(tuple(r) for r in ret_model.ret_model_training(spark, medium_dir).collect())
+    second = sorted(tuple(r) for r in ret_model.ret_model_training(spark, medium_dir).collect())
+    assert first == second
+    assert all(p is not None and math.isfinite(p) for *_, p in first)
+    m = _rows(spark.read.parquet(shared_dir(spark, "tables", "ret_model_oot_metrics")))[0]
     assert m["n_rows"] > 0 and m["mae"] < m["baseline_mae"]
 
 
