@@ -8,6 +8,7 @@ from fleetcast.functions.columns import (
     clip,
     epoch_minute,
     first_token,
+    local_weekday,
     minutes_between,
     norm_upper,
     on_dates,
@@ -28,6 +29,7 @@ __all__ = [
     "clip",
     "epoch_minute",
     "first_token",
+    "local_weekday",
     "minutes_between",
     "norm_upper",
     "on_dates",

@@ -75,6 +75,17 @@ def weekday_sunday_first(d: ColumnOrName) -> Column:
     return F.dayofweek(_col(d))
 
 
+def local_weekday(weekday_sun1: ColumnOrName, sunday_first: ColumnOrName) -> Column:
+    """Weekday number in the market's own week.
+
+    From a Sunday = 1 number: unchanged where the week starts on Sunday,
+    otherwise Monday = 1 .. Sunday = 7.
+    """
+    wd = _col(weekday_sun1)
+    monday_first = F.pmod(wd + 5, F.lit(7)) + 1
+    return F.when(_col(sunday_first), wd).otherwise(monday_first)
+
+
 def business_day(
     d: ColumnOrName, hour: ColumnOrName, last_hour: int = 6
 ) -> tuple[Column, Column, Column]:

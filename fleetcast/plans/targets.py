@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcast.functions import on_dates, round_half_up, shift_label
+from fleetcast.functions import local_weekday, norm_upper, on_dates, round_half_up, shift_label
 from fleetcast.operators.overrides import override_from_rows
 from fleetcast.operators.stats import impute_group_mean, weighted_average
 from fleetcast.plans.ret_model import score_slots
@@ -32,6 +32,9 @@ DRIFT_THRESHOLD_PCT = 15.0
 # Weekday numbers of the exported targets, Sunday = 1 .. Saturday = 7.
 WEEKDAY_NUMBER = {"Sun": 1, "Mon": 2, "Tue": 3, "Wed": 4, "Thu": 5, "Fri": 6, "Sat": 7}
 
+# Countries whose markets count the week from Sunday; others start on Monday.
+SUNDAY_FIRST_COUNTRIES = ("VELMORA", "SARNESSE")
+
 
 @dataclass(frozen=True)
 class OverrideRules:
@@ -195,10 +198,18 @@ def throughput_targets(spark: SparkSession, data_dir: str, as_of: dt.date = SCOR
 
 
 def targets_export(spark: SparkSession, data_dir: str, as_of: dt.date = SCORING_AS_OF) -> DataFrame:
-    """Write the refreshed targets as one CSV named after the month; return what was written."""
-    rows = refreshed_targets(spark, data_dir, as_of).select(
-        "zone_id", "zone_code", "city_name", "day_of_week", "hour_of_day", "shift",
-        "throughput_target", "old_target", "orders_delivered",
+    """Write the refreshed targets as one CSV named after the month; return what was written.
+
+    Beside the Sunday-first weekday number the file carries the weekday in
+    the market's own week (``local_weekday``), since most markets count from
+    Monday.
+    """
+    rows = refreshed_targets(spark, data_dir, as_of)
+    sunday_first = norm_upper("country_name").isin(*SUNDAY_FIRST_COUNTRIES)
+    rows = rows.select(
+        "zone_id", "zone_code", "city_name", "day_of_week",
+        local_weekday("day_of_week", F.coalesce(sunday_first, F.lit(False))).alias("local_weekday"),
+        "hour_of_day", "shift", "throughput_target", "old_target", "orders_delivered",
     )
     path = shared_dir(spark, "exports", f"throughput_targets_{as_of.strftime('%B_%Y')}")
     write_csv(rows.coalesce(1), path)

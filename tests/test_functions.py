@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from fleetcast.functions import business_day, clip, first_token, minutes_between, shift_label
+from fleetcast.functions import business_day, clip, first_token, local_weekday, minutes_between, shift_label
 
 T = dt.datetime
 
@@ -44,3 +44,9 @@ def test_clip_keeps_null(spark):
     df = spark.createDataFrame([(1.0,), (5.0,), (None,)], "x double")
     got = [r[0] for r in df.select(clip("x", F.lit(2.0), F.lit(4.0))).collect()]
     assert got == [2.0, 4.0, None]
+
+
+def test_local_weekday(spark):
+    # Sunday-first numbers 1 (Sunday), 2 (Monday), 7 (Saturday)
+    df = spark.createDataFrame([(1, True), (1, False), (2, False), (7, False), (2, True)], "wd int, sun boolean")
+    assert [r[0] for r in df.select(local_weekday("wd", "sun")).collect()] == [1, 7, 1, 6, 2]
