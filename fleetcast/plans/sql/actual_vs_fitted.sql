@@ -1,4 +1,4 @@
--- Reference formulation of actual_vs_fitted, for tests against the Spark job.
+-- The actual_vs_fitted job restated in plain SQL; tests compare the Spark job with it.
 WITH hist_rows AS (
   SELECT zh.*, CAST(zh.period_start AS DATE) AS dt
   FROM (SELECT DISTINCT * FROM zone_hourly

@@ -1,4 +1,4 @@
--- Reference formulation of attendance_profile, for tests against the Spark job.
+-- The attendance_profile job restated in plain SQL; tests compare the Spark job with it.
 WITH ov_rows AS (
   SELECT zone_code, order_id, order_date AS d,
          hour(coalesce(target_ready_at, delivered_at, created_at)) AS h

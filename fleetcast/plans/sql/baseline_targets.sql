@@ -1,4 +1,4 @@
--- Reference formulation of baseline_targets, for tests against the Spark job.
+-- The baseline_targets job restated in plain SQL; tests compare the Spark job with it.
 WITH b AS (
   SELECT zone_id, zone_code, country_name, city_name,
          CAST(hour(period_start) AS INTEGER) AS hour_of_day,

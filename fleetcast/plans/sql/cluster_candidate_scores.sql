@@ -1,4 +1,4 @@
--- Reference formulation of cluster_candidate_scores, for tests against the Spark job.
+-- The cluster_candidate_scores job restated in plain SQL; tests compare the Spark job with it.
 WITH active AS (
   SELECT * FROM roster WHERE agency IN ('Tarvo Co_FL', 'Zephyrine_FL') AND rider_id > 0 AND market = 'Port Sarvel'
 ),

@@ -1,2 +1,2 @@
--- Reference formulation of dedupe_deliveries, for tests against the Spark job.
+-- The dedupe_deliveries job restated in plain SQL; tests compare the Spark job with it.
 SELECT DISTINCT * FROM deliveries

@@ -1,4 +1,4 @@
--- Reference formulation of deliveries_null_profile, for tests against the Spark job.
+-- The deliveries_null_profile job restated in plain SQL; tests compare the Spark job with it.
 WITH counts AS (
   SELECT count(*) AS n_rows,
          count(*) - count(order_id) AS order_id,

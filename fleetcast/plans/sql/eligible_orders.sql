@@ -1,4 +1,4 @@
--- Reference formulation of eligible_orders, for tests against the Spark job.
+-- The eligible_orders job restated in plain SQL; tests compare the Spark job with it.
 WITH o AS (
   SELECT order_id, upper(trim(city_name)) AS city, zone_code,
          CAST(created_at AS DATE) AS order_dt,

@@ -1,4 +1,4 @@
--- Reference formulation of oot_set, for tests against the Spark job.
+-- The oot_set job restated in plain SQL; tests compare the Spark job with it.
 WITH daily AS (
 WITH o AS (
   SELECT order_id, upper(trim(city_name)) AS city, zone_code,

@@ -1,4 +1,4 @@
--- Reference formulation of roster_duplicates, for tests against the Spark job.
+-- The roster_duplicates job restated in plain SQL; tests compare the Spark job with it.
 SELECT rider_id, CAST(count(*) AS BIGINT) AS row_count,
        CAST(count(DISTINCT (rider_id, agency, first_pref, second_pref, market)) AS BIGINT) AS distinct_rows,
        CAST(count(DISTINCT market) AS BIGINT) AS markets

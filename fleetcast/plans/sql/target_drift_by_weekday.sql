@@ -1,4 +1,4 @@
--- Reference formulation of target_drift_by_weekday, for tests against the Spark job.
+-- The target_drift_by_weekday job restated in plain SQL; tests compare the Spark job with it.
 WITH old_t AS (
   SELECT zone_id, zone_code, country_name, city_name,
          CAST(hour(period_start) AS INTEGER) AS hour_of_day,

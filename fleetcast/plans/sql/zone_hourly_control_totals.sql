@@ -1,4 +1,4 @@
--- Reference formulation of zone_hourly_control_totals, for tests against the Spark job.
+-- The zone_hourly_control_totals job restated in plain SQL; tests compare the Spark job with it.
 WITH stored AS (
   SELECT CAST(date_trunc('month', period_start) AS DATE) AS month, count(*) AS row_count,
          count(DISTINCT (zone_id, period_start)) AS key_count

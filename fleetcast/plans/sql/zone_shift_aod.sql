@@ -1,4 +1,4 @@
--- Reference formulation of zone_shift_aod, for tests against the Spark job.
+-- The zone_shift_aod job restated in plain SQL; tests compare the Spark job with it.
 WITH aod_rows AS (
   SELECT zh.zone_code, lower(zh.city_name) AS city, coalesce(zc.cluster, zh.city_name) AS cluster,
          CASE WHEN hour(zh.period_start) IN (12, 13) AND (dayofweek(zh.period_start) + 1) IN (2, 3, 4, 5, 6) THEN 'Peak Lunch' WHEN hour(zh.period_start) IN (19, 20) AND (dayofweek(zh.period_start) + 1) IN (2, 3, 4, 5) THEN 'Peak Dinner' WHEN hour(zh.period_start) IN (19, 20) AND (dayofweek(zh.period_start) + 1) IN (6, 7, 1) THEN 'Super Peak Dinner' ELSE 'Other' END AS shift, zh.aod_mins_sum, zh.aod_mins_cnt

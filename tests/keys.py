@@ -1,4 +1,4 @@
-"""Result keys of the jobs that have reference SQL (rows are compared by key)."""
+"""Result keys of the jobs that have restated SQL (rows are compared by key)."""
 
 KEYS = {
     "eligible_orders": None,

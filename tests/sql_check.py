@@ -1,4 +1,4 @@
-"""Compare a Spark result with reference SQL run by DuckDB over the same files."""
+"""Compare a Spark result with restated SQL run by DuckDB over the same files."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ TABLES = (
 )
 
 
-def reference_sql(name: str, **params) -> str:
+def restated_sql(name: str, **params) -> str:
     text = resources.files("fleetcast.plans.sql").joinpath(f"{name}.sql").read_text()
     return string.Template(text).substitute({k: str(v) for k, v in params.items()})
 

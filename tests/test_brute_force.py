@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against plain-Python versions and laws."""
+"""Jobs without restated SQL, checked against plain-Python versions and laws."""
 
 from __future__ import annotations
 
