@@ -551,3 +551,13 @@ def current_zone_gaps(spark: SparkSession, data_dir: str, run: MarketRun = PORT_
     prefs = rider_preferences(spark, data_dir, run)
     main = current_main_zones(read_table(spark, data_dir, "past_shifts"), prefs, run)
     return gap_ranks(market_demand(spark, data_dir, run), main, run.market)
+
+
+def allocation_zone_gaps(spark: SparkSession, data_dir: str, run: MarketRun = PORT_SARVEL) -> DataFrame:
+    """Staffing gap per demand zone after the final allocation, largest first.
+
+    The same ranking the leftover and repair steps use, measured on the
+    allocation they produce, to show where riders are still missing.
+    """
+    inputs = AllocationInputs.read(spark, data_dir, run)
+    return gap_ranks(inputs.demand, allocate(inputs), run.market)

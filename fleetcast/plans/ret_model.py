@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetcast.operators.stats import EPSILON, cap_by_group_quantile
@@ -158,3 +158,18 @@ def held_out_metrics(rows: DataFrame, train: DataFrame) -> DataFrame:
         1.0 - F.col("_sse") / F.col("_sst")
     )
     return out.select("n_rows", "mae", "mape", "rmse", r2.alias("r2"), "baseline_mae")
+
+
+def ret_model_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance of each of the 25 inputs in the trained forest, highest first.
+
+    Trains and saves the model as ``ret_model_training`` does; the forest's
+    importances (one number per input, normalised to sum to 1) become a
+    25-row table for model sign-off.
+    """
+    model, _, _ = _train_and_save(spark, data_dir)
+    importances = model.stages[-1].featureImportances.toArray().tolist()
+    rows = [(i + 1, name, float(v)) for i, (name, v) in enumerate(zip(MODEL_FEATURES, importances))]
+    df = spark.createDataFrame(rows, "position int, feature string, importance double")
+    rank = F.row_number().over(Window.orderBy(F.col("importance").desc(), F.col("position")))
+    return df.withColumn("importance_rank", rank)

@@ -136,3 +136,20 @@ def test_csv_sink_round_trip(spark, tmp_path):
     write_csv(df, path)
     back = read_csv(spark, path, df.schema)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_allocation_gaps_rank_final_allocation(spark, small_dir):
+    gaps = _rows(allocation.allocation_zone_gaps(spark, small_dir))
+    final = _rows(spark.read.parquet(shared_dir(spark, "tables", "allocation_port_sarvel")))
+    for g in gaps:
+        assert g["assigned"] == sum(1 for r in final if r["zone_code"] == g["zone_code"])
+        assert g["gap"] == g["expected"] - g["assigned"]
+    ordered = sorted(gaps, key=lambda g: (-g["gap"], g["zone_code"]))
+    assert [g["gap_rank"] for g in ordered] == list(range(1, len(gaps) + 1))
+
+
+def test_feature_importances_cover_all_inputs(spark, medium_dir):
+    rows = _rows(ret_model.ret_model_feature_importance(spark, medium_dir))
+    assert len(rows) == 25
+    assert sum(r["importance"] for r in rows) == pytest.approx(1.0)
+    assert sorted(r["importance_rank"] for r in rows) == list(range(1, 26))
