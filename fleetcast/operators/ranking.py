@@ -44,7 +44,10 @@ def group_rank(
     )
     before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    ranked = tagged.join(runs.select(*groups, "_part", "_offset", "_first"), [*groups, "_part"])
+    # one row per (group, partition): bounded by the groups times the shuffle
+    # partitions, so it is broadcast and the numbered rows are not shuffled
+    offsets = F.broadcast(runs.select(*groups, "_part", "_offset", "_first"))
+    ranked = tagged.join(offsets, [*groups, "_part"])
     rank = F.col("_offset") + (F.col("_pos") - F.col("_first")) + 1
     return ranked.withColumn(rank_col, rank).drop("_part", "_pos", "_offset", "_first")
 

@@ -290,15 +290,17 @@ def greedy_passes(inputs: AllocationInputs) -> DataFrame:
 
     placed = spark.createDataFrame([], "rider_id bigint, cluster string, zone_code string")
     riders = inputs.preferences.select("rider_id").withColumn("_market", F.lit(run.market))
+    zone_scores = inputs.zone_scores.select("rider_id", "zone_code", "score")
     for cluster_pos, last_zone in rounds:
         pool = riders.join(placed.select("rider_id"), "rider_id", "left_anti")
         cand = pool.join(inputs.cluster_scores.where(F.col("cluster_pos") == cluster_pos), "rider_id")
         cand = cand.join(budgets.select("cluster", "_k"), "cluster")
-        admitted = cut_lineage(top_k_per_group(cand, ["_market"], order, F.col("_k")).select("rider_id", "cluster", "_market"))
+        admitted = top_k_per_group(cand, ["_market"], order, F.col("_k")).select("rider_id", "cluster", "_market")
+        # every admitted rider with a score for each zone of the cluster, written
+        # once; a zone round then filters one zone and drops riders placed so far
+        offers = cut_lineage(admitted.join(zone_k, "cluster").join(zone_scores, ["rider_id", "zone_code"]))
         for zone_pos in range(last_zone + 1):
-            zone = zone_k.where(F.col("zone_pos") == zone_pos)
-            free = admitted.join(placed.select("rider_id"), "rider_id", "left_anti")
-            cand = free.join(zone, "cluster").join(inputs.zone_scores.select("rider_id", "zone_code", "score"), ["rider_id", "zone_code"])
+            cand = offers.where(F.col("zone_pos") == zone_pos).join(placed.select("rider_id"), "rider_id", "left_anti")
             new = top_k_per_group(cand, ["_market"], order, F.col("_k")).select("rider_id", "cluster", "zone_code")
             placed = cut_lineage(placed.unionByName(new))
     return placed
