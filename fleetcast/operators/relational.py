@@ -71,3 +71,13 @@ def left_join_all(base: DataFrame, *tables: tuple[DataFrame, Sequence[str]]) ->
     for table, keys in tables:
         out = out.join(table, list(keys), "left")
     return out
+
+
+def apply_changes(df: DataFrame, changes: DataFrame, key: str, col: str) -> DataFrame:
+    """Keyed update: ``col`` takes the value of ``changes`` where a change is given.
+
+    ``changes`` holds at most one row per key with the new value in ``col``;
+    a NULL new value leaves the old one.
+    """
+    new = changes.select(key, F.col(col).alias("_new"))
+    return df.join(new, key, "left").withColumn(col, F.coalesce(F.col("_new"), F.col(col))).drop("_new")

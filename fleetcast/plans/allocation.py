@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from fleetcast.functions import first_token
 from fleetcast.operators.ranking import top_k_per_group
+from fleetcast.operators.relational import apply_changes
 from fleetcast.plans.demand import by_cluster, market_demand, write_extracts
 from fleetcast.plans.runs import PORT_SARVEL, MarketRun
 from fleetcast.session import cut_lineage, shared_dir
@@ -356,12 +357,10 @@ def repair(inputs: AllocationInputs, assignment: DataFrame) -> DataFrame:
     )
     rows = rows.join(zone_region(inputs.zone_regions).withColumnRenamed("zone_code", "previous_zone"), "previous_zone", "left")
     rows = rows.withColumn("flagged", outside_preferences(F.col("region")))
-    moves = best_ranked_zone(rows.where(F.col("flagged")), ranks)
-    out = rows.join(moves, "rider_id", "left")
-    final = F.when(F.col("flagged") & F.col("preference_zones").isNotNull(), F.col("best_zone")).otherwise(
-        F.col("previous_zone")
-    )
-    return out.select("rider_id", "previous_zone", final.alias("zone_code"), "flagged")
+    movers = rows.where(F.col("flagged") & F.col("preference_zones").isNotNull())
+    moves = best_ranked_zone(movers, ranks).select("rider_id", F.col("best_zone").alias("zone_code"))
+    out = apply_changes(rows.withColumn("zone_code", F.col("previous_zone")), moves, "rider_id", "zone_code")
+    return out.select("rider_id", "previous_zone", "zone_code", "flagged")
 
 
 # --- jobs ----------------------------------------------------------------------

@@ -1,6 +1,7 @@
 """The allocation worked by hand: one cluster A, B, C; five riders of 10 hours each.
 
 Regions: North = {A, B}, South = {C}, West = {D} (outside the cluster).
+Riders, zones, regions and the agency are made up for the test.
 Riders needed sum to 3, 3 and 4 with expected riders 2, 2 and 3, so the
 cluster budget is 50 hours and the zone budgets are 15, 15 and 20.
 """

@@ -1,4 +1,4 @@
-"""Operators on hand-worked examples and against brute force."""
+"""Operators on hand-worked examples and against brute force; all rows are made up for the tests."""
 
 from __future__ import annotations
 
