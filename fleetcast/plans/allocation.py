@@ -8,7 +8,8 @@
 3. Greedy passes, cluster by cluster in configured order: the best-scoring
    unplaced riders are admitted within the cluster budget, then placed zone
    by zone within each zone budget.  Every rider costs the same hours, so a
-   pass is an exact top-k per market; all markets run in the same round.
+   pass is an exact top-k within the market, ranked without gathering the
+   market's riders in one task.
 4. Riders left over go to their preferred zone with the largest staffing
    gap; riders placed outside both preferred regions are then moved.
 
@@ -260,7 +261,8 @@ def greedy_passes(inputs: AllocationInputs) -> DataFrame:
     """Cluster then zone passes; returns placed riders (rider_id, cluster, zone_code).
 
     Clusters run in ``cluster_pos`` order and zones in ``zone_pos`` order;
-    every round is an exact top-k per market and is checkpointed.
+    every round is an exact top-k within the market and its placements are
+    written to the shared folder before the next round starts.
     """
     run = inputs.run
     spark = inputs.preferences.sparkSession
