@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fleetcast.operators.stats import EPSILON, cap_by_group_quantile
 from fleetcast.plans.modelling_sets import MODEL_FEATURES, SLOT_KEYS, build_oot_set, build_scoring_set, build_training_set
-from fleetcast.session import shared_dir
+from fleetcast.session import cut_lineage, shared_dir
 from fleetcast.sources import read_table, stage_table
 
 LABEL = "ret_avg"
@@ -79,9 +79,7 @@ def _sets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """
     deliveries = read_table(spark, data_dir, "deliveries")
     zone_hourly = read_table(spark, data_dir, "zone_hourly")
-    train = stage_table(build_training_set(deliveries, zone_hourly), "ret_training_rows")
-    oot = stage_table(build_oot_set(deliveries, zone_hourly), "ret_oot_rows")
-    return train, oot
+    return cut_lineage(build_training_set(deliveries, zone_hourly)), cut_lineage(build_oot_set(deliveries, zone_hourly))
 
 
 def _train_and_save(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, DataFrame, DataFrame]:
