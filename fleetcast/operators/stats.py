@@ -19,6 +19,37 @@ from fleetcast.functions import clip
 EPSILON = 2.220446049250313e-16
 
 
+def exact_percentile(df: DataFrame, keys: Sequence[str], value: str, p: float, out: str) -> DataFrame:
+    """Exact ``p`` percentile of ``value`` per group, with linear interpolation.
+
+    Same result as ``percentile(value, p)``, computed from a value histogram:
+    rows are counted per (keys, value), which is pre-reduced in every task and
+    hashed on the value as well, so a group holding a large share of the rows
+    is spread over many reducers.  The interpolated percentile is then read
+    off a running count over the distinct values of each group, a window
+    whose size is bounded by the value's resolution.  NULL values are
+    skipped; a group without values has no row.
+    """
+    keys = list(keys)
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    by_key = Window.partitionBy(*keys)
+    running = by_key.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = counts.withColumns({"_cum": F.sum("_n").over(running), "_total": F.sum("_n").over(by_key)})
+    pos = F.lit(p) * (F.col("_total") - 1)
+    counts = counts.withColumns({"_pos": pos, "_lo": F.floor(pos), "_hi": F.ceil(pos)})
+    picked = counts.groupBy(*keys).agg(
+        F.min(F.when(F.col("_cum") > F.col("_lo"), F.col(value))).cast("double").alias("_v_lo"),
+        F.min(F.when(F.col("_cum") > F.col("_hi"), F.col(value))).cast("double").alias("_v_hi"),
+        F.max("_pos").alias("_pos"),
+        F.max("_lo").alias("_lo"),
+        F.max("_hi").alias("_hi"),
+    )
+    result = F.when(F.col("_lo") == F.col("_hi"), F.col("_v_lo")).otherwise(
+        (F.col("_hi") - F.col("_pos")) * F.col("_v_lo") + (F.col("_pos") - F.col("_lo")) * F.col("_v_hi")
+    )
+    return picked.select(*keys, result.alias(out))
+
+
 def group_quantiles(
     df: DataFrame, by: Sequence[str], col: str, levels: Sequence[float], prefix: str
 ) -> DataFrame:

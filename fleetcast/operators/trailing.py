@@ -10,9 +10,11 @@ statistic over ``when(age <= days, value)``.
 
 The plan is a narrow explode followed by one hash aggregation with map-side
 partial aggregation, so a hot zone is pre-reduced in every task before the
-shuffle.  Exact percentiles buffer the distinct values of a group, which is
-bounded by the measure's resolution (whole minutes, one-decimal durations),
-not by the number of orders.
+shuffle.  Exact percentiles come from value histograms
+(``stats.exact_percentile``): counts per (keys, anchor, value) are
+pre-reduced in every task and hashed on the value too, so a hot zone is
+spread over reducers; only the distinct values of a group (bounded by the
+measure's resolution) ever sit together.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetcast.operators.stats import exact_percentile
+
 
 @dataclass(frozen=True)
 class WindowStat:
@@ -45,6 +49,14 @@ class WindowStat:
             return f"{self.measure}_perc_last_{self.days}_dys{self.suffix}"
         return f"{self.stat}_{self.measure}_last_{self.days}_dys{self.suffix}"
 
+    @property
+    def is_percentile(self) -> bool:
+        return self.stat.startswith("p") and self.stat[1:].isdigit()
+
+    @property
+    def level(self) -> float:
+        return int(self.stat[1:]) / 100.0
+
     def aggregate(self, age: Column, id_col: str) -> Column:
         in_window = age <= self.days
         value = F.when(in_window, F.col(self.measure))
@@ -53,8 +65,8 @@ class WindowStat:
         if self.stat == "perc":
             orders = F.count_distinct(F.when(in_window, F.col(id_col)))
             return F.try_divide(F.sum(value).cast("double"), orders.cast("double"))
-        if self.stat.startswith("p") and self.stat[1:].isdigit():
-            return F.percentile(value, int(self.stat[1:]) / 100.0)
+        if self.is_percentile:
+            return F.percentile(value, self.level)
         raise ValueError(f"unknown statistic {self.stat!r}")
 
 
@@ -101,6 +113,13 @@ def trailing_window_stats(
         .withColumn("_age", F.datediff(F.col(anchor_col), d))
     )
     age = F.col("_age")
-    return reach.groupBy(*keys, anchor_col).agg(
-        *[s.aggregate(age, id_col).alias(s.name) for s in stats]
+    group = [*keys, anchor_col]
+    additive = [s for s in stats if not s.is_percentile]
+    out = reach.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("_facts"), *[s.aggregate(age, id_col).alias(s.name) for s in additive]
     )
+    for s in stats:
+        if s.is_percentile:
+            window_rows = reach.where(age <= s.days).select(*group, s.measure)
+            out = out.join(exact_percentile(window_rows, group, s.measure, s.level, s.name), group, "left")
+    return out.select(*group, *[s.name for s in stats])
