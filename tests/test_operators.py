@@ -115,3 +115,18 @@ def test_group_rank_matches_window_rank(spark):
     got = {r["id"]: r["rank"] for r in group_rank(df, ["g"], order).collect()}
     want = {r["id"]: r["rank"] for r in df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*order))).collect()}
     assert got == want
+
+
+def test_histogram_percentile_matches_builtin(spark):
+    from fleetcast.operators.stats import exact_percentile
+
+    rng = random.Random(11)
+    # one hot group with most rows, repeated values and some NULLs
+    rows = [("hot" if rng.random() < 0.7 else f"g{rng.randint(0, 4)}",
+             None if rng.random() < 0.05 else float(rng.randint(0, 40)) / 2) for _ in range(3000)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(9)
+    for p in (0.1, 0.5, 0.7, 0.9):
+        got = {r["g"]: r["q"] for r in exact_percentile(df, ["g"], "v", p, "q").collect()}
+        want = {r["g"]: r["q"] for r in df.groupBy("g").agg(F.percentile("v", p).alias("q")).collect()}
+        assert got.keys() == want.keys()
+        assert all(got[k] == pytest.approx(want[k]) for k in want), p

@@ -40,3 +40,22 @@ def test_features_do_not_depend_on_partitioning(spark, small_dir):
     many = features_for_run(deliveries.repartition(13, "order_id"), run, "weekday")
     keys = one.columns[:5]
     assert _rows(one, keys) == _rows(many, keys)
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, small_dir):
+    from fleetcast.plans import orders, targets
+
+    def run():
+        eligible = orders.eligible_orders(spark, small_dir)
+        base = targets.baseline_targets(spark, small_dir)
+        return (sorted(tuple(r) for r in eligible.collect()), sorted(tuple(r) for r in base.collect()))
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = run()
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+        far = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert utc == far
