@@ -71,28 +71,33 @@ def predict(model: PipelineModel, rows: DataFrame, keep) -> DataFrame:
     return model.transform(rows).select(*keep, PREDICTION)
 
 
-def _sets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The labelled training and held-out sets, written once and read back.
+def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled training set, written once and read back.
 
     The fit passes over its input several times; reading a written table
     keeps each pass to a scan instead of a replay of the feature plans.
     """
     deliveries = read_table(spark, data_dir, "deliveries")
-    zone_hourly = read_table(spark, data_dir, "zone_hourly")
-    return cut_lineage(build_training_set(deliveries, zone_hourly)), cut_lineage(build_oot_set(deliveries, zone_hourly))
+    return cut_lineage(build_training_set(deliveries, read_table(spark, data_dir, "zone_hourly")))
+
+
+def _held_out_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    deliveries = read_table(spark, data_dir, "deliveries")
+    return build_oot_set(deliveries, read_table(spark, data_dir, "zone_hourly"))
 
 
-def _train_and_save(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, DataFrame, DataFrame]:
-    train, oot = _sets(spark, data_dir)
+def _train_and_save(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, DataFrame]:
+    train = _training_rows(spark, data_dir)
     model = fit_ret_model(train)
     model.write().overwrite().save(model_path(spark))
-    return model, train, oot
+    return model, train
 
 
 def ret_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the model, write its held-out metrics, return held-out predictions."""
-    model, train, oot = _train_and_save(spark, data_dir)
-    predictions = stage_table(predict(model, oot, [*SLOT_KEYS, LABEL]), "ret_model_oot_predictions")
+    model, train = _train_and_save(spark, data_dir)
+    held_out = _held_out_rows(spark, data_dir)
+    predictions = stage_table(predict(model, held_out, [*SLOT_KEYS, LABEL]), "ret_model_oot_predictions")
     stage_table(held_out_metrics(_labelled(predictions), train), "ret_model_oot_metrics")
     return predictions
 
@@ -127,8 +132,8 @@ def ret_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ret_model_oot_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out MAE, MAPE, RMSE and R^2 of the model, with the mean-predictor MAE."""
-    model, train, oot = _train_and_save(spark, data_dir)
-    return held_out_metrics(_labelled(predict(model, oot, [*SLOT_KEYS, LABEL])), train)
+    model, train = _train_and_save(spark, data_dir)
+    return held_out_metrics(_labelled(predict(model, _held_out_rows(spark, data_dir), [*SLOT_KEYS, LABEL])), train)
 
 
 def held_out_metrics(rows: DataFrame, train: DataFrame) -> DataFrame:
@@ -165,7 +170,7 @@ def ret_model_feature_importance(spark: SparkSession, data_dir: str) -> DataFram
     importances (one number per input, normalised to sum to 1) become a
     25-row table for model sign-off.
     """
-    model, _, _ = _train_and_save(spark, data_dir)
+    model, _ = _train_and_save(spark, data_dir)
     importances = model.stages[-1].featureImportances.toArray().tolist()
     rows = [(i + 1, name, float(v)) for i, (name, v) in enumerate(zip(MODEL_FEATURES, importances))]
     df = spark.createDataFrame(rows, "position int, feature string, importance double")
