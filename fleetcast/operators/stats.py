@@ -125,15 +125,16 @@ def regression_metrics(df: DataFrame, by: Sequence[str], y: str, pred: str) -> D
     return agg.withColumn("r2", r2).drop("_sse", "_sst", "_all")
 
 
-def weighted_average(value: str, weight: str) -> Column:
+def weighted_average(value: str, weight: str, count_missing_weight: bool = True) -> Column:
     """Aggregate: ``sum(value * w) / sum(w)``.
 
-    A NULL value adds nothing to the numerator while its weight still counts;
-    a NULL weight counts nowhere.  NULL when the weight sum is 0 or NULL.
+    A NULL value adds nothing to the numerator while its weight still counts
+    (``count_missing_weight=False`` leaves that weight out too); a NULL
+    weight counts nowhere.  NULL when the weight sum is 0 or NULL.
     """
     w = F.col(weight)
     num = F.coalesce(F.sum(F.when(w.isNotNull(), F.col(value) * w)), F.lit(0.0))
-    den = F.sum(w)
+    den = F.sum(w) if count_missing_weight else F.sum(F.when(F.col(value).isNotNull(), w))
     return F.try_divide(num.cast("double"), F.nullif(den.cast("double"), F.lit(0.0)))
 
 

@@ -123,6 +123,8 @@ def build_preference_scores(preferences: DataFrame, topology: DataFrame, run: Ma
         .when(pos > 0, F.lit(TOP_PREFERENCE_SCORE + 1) - pos)
         .otherwise(F.lit(NOT_LISTED_SCORE))
     )
+    if not run.use_preferences:
+        score = F.lit(0)
     return pairs.select("rider_id", "zone_code", score.cast("int").alias("score"))
 
 

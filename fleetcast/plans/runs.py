@@ -92,6 +92,7 @@ class MarketRun:
     demand_end: dt.date
     fleet_size: int
     hours_per_rider: str  # decimal text, kept exact
+    use_preferences: bool = True  # False: riders are ranked by worked slots only
 
 
 # Contracted agencies whose riders are scheduled by the allocation.

@@ -16,7 +16,7 @@ from fleetcast.plans.runs import MarketRun
 RUN = MarketRun("M", "Land", ("Agency_FL",), dt.date(2024, 9, 1), dt.date(2024, 9, 15), 10, "10")
 
 
-def _inputs(spark):
+def _tables(spark):
     roster = spark.createDataFrame(
         [(1, "Agency_FL", "North", "South", "M"), (2, "Agency_FL", "North", "West", "M"),
          (3, "Agency_FL", "South", "North", "M"), (4, "Agency_FL", "North", "West", "M"),
@@ -45,7 +45,11 @@ def _inputs(spark):
         "zone_code string, day int, hour int, total_ov long, avg_worked_pct double, "
         "expected_rider_count long, riders_needed long",
     )
-    return AllocationInputs(roster, zone_regions, topology, past_shifts, demand, RUN)
+    return roster, zone_regions, topology, past_shifts, demand
+
+
+def _inputs(spark, run=RUN):
+    return AllocationInputs(*_tables(spark), run)
 
 
 def test_worked_example(spark):
@@ -66,3 +70,11 @@ def test_worked_example(spark):
     final = {r["rider_id"]: (r["zone_code"], r["flagged"]) for r in repair(inputs, assignment).collect()}
     assert {k: v[0] for k, v in final.items()} == {1: "B", 2: "B", 3: "A", 4: "A", 5: "C"}
     assert [k for k, v in final.items() if v[1]] == [2]
+
+
+def test_without_preferences_history_decides(spark):
+    from dataclasses import replace
+
+    plain = _inputs(spark, replace(RUN, use_preferences=False))
+    scores = {(r["rider_id"], r["zone_code"]): r["score"] for r in plain.zone_scores.collect()}
+    assert scores[(1, "B")] == 5 and scores[(3, "A")] == 3 and scores[(2, "A")] == 0

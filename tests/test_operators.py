@@ -92,6 +92,7 @@ def test_parse_equations(spark):
 def test_weighted_average_counts_weight_of_missing_value(spark):
     df = spark.createDataFrame([(2.0, 1.0), (None, 3.0), (5.0, None)], "v double, w double")
     assert df.agg(weighted_average("v", "w")).collect()[0][0] == pytest.approx(0.5)
+    assert df.agg(weighted_average("v", "w", count_missing_weight=False)).collect()[0][0] == pytest.approx(2.0)
 
 
 def test_overrides_follow_dinner_then_copy_day(spark):
