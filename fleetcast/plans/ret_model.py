@@ -10,6 +10,8 @@ the held-out month never feeds the fit.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
@@ -30,8 +32,10 @@ CAP_QUANTILE = 0.999
 RET_FLOOR = 5.0
 
 
-def model_path(spark: SparkSession) -> str:
-    return shared_dir(spark, "models", "ret_model")
+def model_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the model trained on ``data_dir`` is saved; one model per input folder."""
+    source = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return shared_dir(spark, "models", "ret_model", source)
 
 
 def fit_ret_model(train: DataFrame, features=MODEL_FEATURES) -> PipelineModel:
@@ -89,7 +93,7 @@ def _held_out_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def _train_and_save(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, DataFrame]:
     train = _training_rows(spark, data_dir)
     model = fit_ret_model(train)
-    model.write().overwrite().save(model_path(spark))
+    model.write().overwrite().save(model_path(spark, data_dir))
     return model, train
 
 
@@ -108,7 +112,7 @@ def _labelled(predictions: DataFrame) -> DataFrame:
 
 def load_or_train(spark: SparkSession, data_dir: str) -> PipelineModel:
     try:
-        return PipelineModel.load(model_path(spark))
+        return PipelineModel.load(model_path(spark, data_dir))
     except Exception:  # no saved model yet in this working folder
         return _train_and_save(spark, data_dir)[0]
 
