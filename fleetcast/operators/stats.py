@@ -19,7 +19,7 @@ from fleetcast.functions import clip
 EPSILON = 2.220446049250313e-16
 
 
-def exact_percentile(df: DataFrame, keys: Sequence[str], value: str, p: float, out: str) -> DataFrame:
+def exact_percentile(df: DataFrame, keys: Sequence[str], value: str, p: float | Column, out: str) -> DataFrame:
     """Exact ``p`` percentile of ``value`` per group, with linear interpolation.
 
     Same result as ``percentile(value, p)``, computed from a value histogram:
@@ -28,14 +28,20 @@ def exact_percentile(df: DataFrame, keys: Sequence[str], value: str, p: float, o
     is spread over many reducers.  The interpolated percentile is then read
     off a running count over the distinct values of each group, a window
     whose size is bounded by the value's resolution.  NULL values are
-    skipped; a group without values has no row.
+    skipped; a group without values has no row.  ``p`` may be a column that
+    is constant within a group (several percentiles in one pass).
     """
     keys = list(keys)
-    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    level = p if isinstance(p, Column) else F.lit(p)
+    counts = (
+        df.where(F.col(value).isNotNull())
+        .groupBy(*keys, value)
+        .agg(F.count(F.lit(1)).alias("_n"), F.max(level).alias("_p"))
+    )
     by_key = Window.partitionBy(*keys)
     running = by_key.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     counts = counts.withColumns({"_cum": F.sum("_n").over(running), "_total": F.sum("_n").over(by_key)})
-    pos = F.lit(p) * (F.col("_total") - 1)
+    pos = F.col("_p") * (F.col("_total") - 1)
     counts = counts.withColumns({"_pos": pos, "_lo": F.floor(pos), "_hi": F.ceil(pos)})
     picked = counts.groupBy(*keys).agg(
         F.min(F.when(F.col("_cum") > F.col("_lo"), F.col(value))).cast("double").alias("_v_lo"),

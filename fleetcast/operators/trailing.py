@@ -10,8 +10,8 @@ statistic over ``when(age <= days, value)``.
 
 The plan is a narrow explode followed by one hash aggregation with map-side
 partial aggregation, so a hot zone is pre-reduced in every task before the
-shuffle.  Exact percentiles come from value histograms
-(``stats.exact_percentile``): counts per (keys, anchor, value) are
+shuffle.  Exact percentiles come from one value-histogram pass per grain
+(``stats.exact_percentile``): counts per (keys, anchor, statistic, value) are
 pre-reduced in every task and hashed on the value too, so a hot zone is
 spread over reducers; only the distinct values of a group (bounded by the
 measure's resolution) ever sit together.
@@ -118,8 +118,32 @@ def trailing_window_stats(
     out = reach.groupBy(*group).agg(
         F.count(F.lit(1)).alias("_facts"), *[s.aggregate(age, id_col).alias(s.name) for s in additive]
     )
-    for s in stats:
-        if s.is_percentile:
-            window_rows = reach.where(age <= s.days).select(*group, s.measure)
-            out = out.join(exact_percentile(window_rows, group, s.measure, s.level, s.name), group, "left")
+    percentiles = [s for s in stats if s.is_percentile]
+    if percentiles:
+        out = out.join(_percentile_pass(reach, group, percentiles), group, "left")
     return out.select(*group, *[s.name for s in stats])
+
+
+def _percentile_pass(reach: DataFrame, group: list[str], stats: Sequence[WindowStat]) -> DataFrame:
+    """All percentile statistics of a grain from one scan.
+
+    Every row emits one (statistic, value) record per percentile statistic
+    whose window holds it; one value histogram per (group, statistic) gives
+    the percentiles, which are then turned back into one column each.
+    """
+    records = F.array(
+        *[
+            F.struct(F.lit(i).alias("stat"), F.lit(s.days).alias("days"), F.lit(s.level).alias("level"),
+                     F.col(s.measure).cast("double").alias("value"))
+            for i, s in enumerate(stats)
+        ]
+    )
+    long = (
+        reach.select(*group, "_age", F.explode(records).alias("_r"))
+        .where(F.col("_age") <= F.col("_r.days"))
+        .select(*group, F.col("_r.stat").alias("_stat"), F.col("_r.level").alias("_level"), F.col("_r.value").alias("_value"))
+    )
+    values = exact_percentile(long, [*group, "_stat"], "_value", F.col("_level"), "_q")
+    return values.groupBy(*group).agg(
+        *[F.max(F.when(F.col("_stat") == i, F.col("_q"))).alias(s.name) for i, s in enumerate(stats)]
+    )
