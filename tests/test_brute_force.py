@@ -91,13 +91,25 @@ def test_allocation_matches_sequential_version(inputs):
     assert {r["rider_id"]: r["zone_code"] for r in _rows(repair(inputs, spark_assigned))} == final
 
 
-def test_allocation_laws(spark, medium_dir):
+def test_allocation_laws(spark, medium_dir, inputs):
+    # every active rider exactly once
     final = _rows(allocation.allocate_riders(spark, medium_dir))
-    riders = [r["rider_id"] for r in final]
-    prefs = _rows(allocation.rider_preferences(spark, medium_dir))
-    assert sorted(riders) == sorted(r["rider_id"] for r in prefs)
-    summary = _rows(allocation.zone_hour_budgets(spark, medium_dir))
-    assert summary
+    prefs = {r["rider_id"]: r for r in _rows(inputs.preferences)}
+    assert sorted(r["rider_id"] for r in final) == sorted(prefs)
+    # pass placements stay within every cluster and zone budget
+    placed = _rows(greedy_passes(inputs))
+    zone_budget = {r["zone_code"]: r["zone_budget"] for r in _rows(inputs.zone_budgets)}
+    cluster_budget = {r["cluster"]: r["cluster_budget"] for r in _rows(inputs.cluster_budgets)}
+    for zone, budget in zone_budget.items():
+        assert sum(1 for r in placed if r["zone_code"] == zone) * HOURS <= Fraction(budget) + Fraction(1, 10**9)
+    for cluster, budget in cluster_budget.items():
+        assert sum(1 for r in placed if r["cluster"] == cluster) * HOURS <= budget
+    # after repair, nobody with a preference list sits outside both regions
+    region = {r["zone_code"]: r["region"] for r in _rows(inputs.zone_regions)}
+    for r in final:
+        p = prefs[r["rider_id"]]
+        if p["preference_zones"] is not None:
+            assert region.get(r["zone_code"]) in (p["first_region"], p["second_region"])
 
 
 def test_sample_is_seeded_uniform_subset(spark, small_dir):

@@ -59,3 +59,10 @@ def test_results_do_not_depend_on_session_time_zone(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert utc == far
+
+
+def test_created_tables_hold_one_row_per_key(spark, small_dir):
+    from fleetcast.plans import quality
+
+    for r in quality.feature_key_check(spark, small_dir).collect():
+        assert r["row_count"] == r["key_count"] and r["repeated_keys"] == 0, r["table_name"]
