@@ -157,7 +157,9 @@ def weighted_target_summary(spark: SparkSession, data_dir: str, as_of: dt.date =
     return weighted_summary(aligned_targets(read_table(spark, data_dir, "zone_hourly"), as_of), ["city_name", "shift"])
 
 
-def refreshed_targets(spark: SparkSession, data_dir: str, as_of: dt.date = SCORING_AS_OF) -> DataFrame:
+def refreshed_targets(
+    spark: SparkSession, data_dir: str, as_of: dt.date = SCORING_AS_OF, legacy_weekday_join: bool = False
+) -> DataFrame:
     """New targets ``UR x 60 / capped RET`` aligned to the current row set.
 
     Steps: score RET for the recently open slots and cap it per city; predict
@@ -165,12 +167,25 @@ def refreshed_targets(spark: SparkSession, data_dir: str, as_of: dt.date = SCORI
     the current targets; fill missing shifts from peers and missing targets
     with the city-weekday-shift mean (rounded half to even, 2 dp); apply the
     override rules.
+
+    New and current targets meet on the weekday itself.  With
+    ``legacy_weekday_join`` the new targets are numbered in each market's own
+    week (Monday = 1 outside the Sunday-first countries) before being joined
+    to the Sunday-first numbers of the current targets, which reproduces the
+    one-day offset of the older planning notebooks for Monday-first markets.
     """
     zone_hourly = read_table(spark, data_dir, "zone_hourly")
     scored = score_slots(spark, data_dir)
     weekday = F.create_map(*[x for k, v in WEEKDAY_NUMBER.items() for x in (F.lit(k), F.lit(v))])
     scored = scored.withColumn("day_of_week", weekday[F.col("week_of_day")])
     scored = with_shift(scored)
+    if legacy_weekday_join:
+        countries = zone_hourly.select("zone_code", norm_upper("country_name").alias("_country")).distinct()
+        countries = countries.groupBy("zone_code").agg(F.max("_country").alias("_country"))
+        sunday_first = F.coalesce(F.col("_country").isin(*SUNDAY_FIRST_COUNTRIES), F.lit(False))
+        scored = scored.join(countries, "zone_code", "left").withColumn(
+            "day_of_week", local_weekday("day_of_week", sunday_first)
+        )
     util = build_zone_utilisation(
         zone_hourly, read_table(spark, data_dir, "zone_clusters"), read_table(spark, data_dir, "blackouts"), as_of
     ).groupBy("zone_code", "shift").agg(F.avg("ur").alias("ur"))
