@@ -6,7 +6,6 @@ import datetime as dt
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-
 from pyspark.sql import functions as F
 
 from fleetcast.functions import business_day, local_weekday, minutes_between, shift_label
@@ -52,4 +51,3 @@ def test_calendar_functions(spark, rows):
         d = a.date() - dt.timedelta(days=1) if early else a.date()
         assert (r["bdate"], r["bhour"], r["bwd"]) == (d, a.hour + 24 if early else a.hour, _sunday_first(d))
         assert r["local"] == (_sunday_first(a.date()) if sun else a.isoweekday())
-
