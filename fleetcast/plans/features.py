@@ -29,6 +29,7 @@ from fleetcast.plans.runs import (
     month_start,
     single_anchor_run,
 )
+from fleetcast.session import cut_lineage
 from fleetcast.sources import read_table, stage_table
 
 ZONE_KEYS = ("city", "zone_code")
@@ -94,14 +95,20 @@ def zone_month_spine(orders: DataFrame, run: FeatureRun) -> DataFrame:
 
 
 def feature_spine(orders: DataFrame, run: FeatureRun, slot_cols: tuple[str, ...]) -> DataFrame:
-    """Zone-months crossed with every hour (or hour-weekday pair) seen in the orders."""
-    spine = zone_month_spine(orders, run)
+    """Zone-months crossed with every hour (or hour-weekday pair) seen in the orders.
+
+    Both the zone-months and the slots seen come from one small written table
+    of distinct (zone, month, slot) tuples, so the order base is scanned once
+    for the spine.
+    """
+    if not slot_cols:
+        return zone_month_spine(orders, run)
+    seen = cut_lineage(orders.select(*ZONE_KEYS, "order_month", *slot_cols).distinct())
+    spine = zone_month_spine(seen, run)
     if slot_cols == (HOUR,):
-        return expand_over_axis(spine, orders, slot_cols, [(h,) for h in range(24)])
-    if slot_cols == (HOUR, WEEKDAY):
-        domain = [(h, w) for h in range(24) for w in WEEKDAYS]
-        return expand_over_axis(spine, orders, slot_cols, domain)
-    return spine
+        return expand_over_axis(spine, seen, slot_cols, [(h,) for h in range(24)])
+    domain = [(h, w) for h in range(24) for w in WEEKDAYS]
+    return expand_over_axis(spine, seen, slot_cols, domain)
 
 
 def build_features(orders: DataFrame, run: FeatureRun, grain: str) -> DataFrame:
