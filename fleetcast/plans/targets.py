@@ -213,7 +213,10 @@ def throughput_targets(spark: SparkSession, data_dir: str, as_of: dt.date = SCOR
 
 
 def targets_export(spark: SparkSession, data_dir: str, as_of: dt.date = SCORING_AS_OF) -> DataFrame:
-    """Write the refreshed targets as one CSV named after the month; return what was written.
+    """Write the refreshed targets as one CSV dataset named after the month; return what was written.
+
+    The dataset is a folder of CSV part files written in parallel, so no
+    single task carries the whole table.
 
     Beside the Sunday-first weekday number the file carries the weekday in
     the market's own week (``local_weekday``), since most markets count from
@@ -227,5 +230,5 @@ def targets_export(spark: SparkSession, data_dir: str, as_of: dt.date = SCORING_
         "hour_of_day", "shift", "throughput_target", "old_target", "orders_delivered",
     )
     path = shared_dir(spark, "exports", f"throughput_targets_{as_of.strftime('%B_%Y')}")
-    write_csv(rows.coalesce(1), path)
+    write_csv(rows, path)
     return spark.read.schema(rows.schema).option("header", True).csv(path)
