@@ -112,8 +112,9 @@ def regression_metrics(df: DataFrame, by: Sequence[str], y: str, pred: str) -> D
     if not keys:
         keys = ["_all"]
         rows = rows.withColumn("_all", F.lit(1))
+    # one row per group (clusters, or a single row): broadcast beside the rows
     mean_tbl = rows.groupBy(*keys).agg(F.avg(y).alias("_mean_y"))
-    rows = rows.join(mean_tbl, keys, "inner")
+    rows = rows.join(F.broadcast(mean_tbl), keys, "inner")
     agg = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.avg(F.abs(e)).alias("mae"),

@@ -115,7 +115,8 @@ def build_preference_scores(preferences: DataFrame, topology: DataFrame, run: Ma
         .groupBy(F.lit(run.market).alias("_m"))
         .agg(F.array_sort(F.collect_set("zone_code")).alias("_zones"))
     )
-    riders = preferences.withColumn("_m", F.lit(run.market)).join(zone_list, "_m")
+    # one row per market: broadcast, so the riders are not gathered on one key
+    riders = preferences.withColumn("_m", F.lit(run.market)).join(F.broadcast(zone_list), "_m")
     pairs = riders.select("rider_id", "first_zones", "second_zones", "preference_zones", F.explode("_zones").alias("zone_code"))
     pos = F.array_position("preference_zones", F.col("zone_code"))
     score = (
@@ -191,7 +192,7 @@ def build_cluster_budgets(needed_by_cluster: DataFrame, capacity: DataFrame, top
     out = out.withColumn("_market", F.lit(run.market))
     out = out.withColumn("_all", F.sum("needed").over(Window.partitionBy("_market")))
     riders = capacity.where(F.col("market") == run.market).select(F.col("riders").alias("_riders"))
-    out = out.join(riders.withColumn("_market", F.lit(run.market)), "_market", "left").fillna({"_riders": 0})
+    out = out.join(F.broadcast(riders.withColumn("_market", F.lit(run.market))), "_market", "left").fillna({"_riders": 0})
     num = F.col("_riders").cast("decimal(38,0)") * F.lit(p) * F.col("needed").cast("decimal(38,0)")
     den = F.lit(q) * F.col("_all").cast("decimal(38,0)")
     budget = F.when(F.col("_all") > 0, F.floor(num / den)).otherwise(F.lit(0))

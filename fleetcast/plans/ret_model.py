@@ -152,10 +152,10 @@ def held_out_metrics(rows: DataFrame, train: DataFrame) -> DataFrame:
         F.sum((y - p) ** 2).alias("_sse"),
         F.avg(y).alias("_my"),
     )
-    # one-row frames: joined on a constant key
+    # one-row frames, broadcast beside the rows on a constant key
     stats = stats.withColumn("_k", F.lit(1))
-    spread = rows.withColumn("_k", F.lit(1)).join(stats.select("_k", "_my"), "_k").join(
-        train_mean.withColumn("_k", F.lit(1)), "_k"
+    spread = rows.withColumn("_k", F.lit(1)).join(F.broadcast(stats.select("_k", "_my")), "_k").join(
+        F.broadcast(train_mean.withColumn("_k", F.lit(1))), "_k"
     ).groupBy("_k").agg(
         F.sum((y - F.col("_my")) ** 2).alias("_sst"),
         F.avg(F.abs(y - F.col("_m"))).alias("baseline_mae"),
