@@ -165,3 +165,14 @@ def test_feature_importances_cover_all_inputs(spark, medium_dir):
     assert len(rows) == 25
     assert sum(r["importance"] for r in rows) == pytest.approx(1.0)
     assert sorted(r["importance_rank"] for r in rows) == list(range(1, 26))
+
+
+def test_staged_table_is_replaced_or_refused(spark):
+    from fleetcast.sources import stage_table
+
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
+    stage_table(rows, "rerun_check")
+    again = stage_table(rows, "rerun_check")
+    assert sorted(tuple(r) for r in again.collect()) == [(1, "a"), (2, "b")]
+    with pytest.raises(Exception):
+        stage_table(rows, "rerun_check", mode="error")
