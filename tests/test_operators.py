@@ -111,11 +111,12 @@ def test_group_rank_matches_window_rank(spark):
     rng = random.Random(7)
     # one hot group holds most rows; scores repeat so the id breaks ties
     rows = [("hot" if rng.random() < 0.6 else f"g{rng.randint(0, 5)}", rng.randint(-3, 3), i) for i in range(600)]
-    df = spark.createDataFrame(rows, "g string, score int, id long").repartition(7)
+    df = spark.createDataFrame(rows, "g string, score int, id long")
     order = [F.col("score").desc(), F.col("id").asc()]
-    got = {r["id"]: r["rank"] for r in group_rank(df, ["g"], order).collect()}
     want = {r["id"]: r["rank"] for r in df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*order))).collect()}
-    assert got == want
+    for parts in (1, 3, 7):
+        got = {r["id"]: r["rank"] for r in group_rank(df.repartition(parts), ["g"], order).collect()}
+        assert got == want, parts
 
 
 def test_histogram_percentile_matches_builtin(spark):
