@@ -47,7 +47,7 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     in the session, so that later calls and ``DataFrame.checkpoint`` agree.
     """
     sc = spark.sparkContext
-    base = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getCheckpointDir()
+    base = sc.getCheckpointDir() or spark.conf.get(_CHECKPOINT_KEY, None)
     if not base:
         if not sc.master.startswith("local"):
             raise RuntimeError(
