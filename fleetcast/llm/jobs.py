@@ -7,11 +7,13 @@ Tokenizer files are read from the folder that ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcast.llm import byte_bpe, decontaminate, language_id, secret_scan, sharding, token_counts
+from fleetcast.llm import byte_bpe, decontaminate, language_id, near_text, secret_scan, sharding, token_counts, warc
+from fleetcast.session import shared_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,3 +63,17 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials in every document: counts, spans and a digest of the pattern spans."""
     return secret_scan.find_secrets(_table(spark, data_dir, "documents"))
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that share 85 % of their three-word shingles, grouped under the smallest id."""
+    return near_text.near_duplicates(_table(spark, data_dir, "documents"), words=3, percent=85)
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page written to dictionary-compressed WARC files and read back from them."""
+    folder = shared_dir(spark, "archives", uuid.uuid4().hex)
+    files = warc.write_archives(_table(spark, data_dir, "pages"), folder)
+    return warc.read_archives(spark, folder, files).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
