@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcast.llm import byte_bpe, decontaminate, language_id, near_text, secret_scan, sharding, token_counts, warc
+from fleetcast.llm import byte_bpe, decontaminate, language_id, near_text, near_vectors, secret_scan, sharding, token_counts, warc
 from fleetcast.session import shared_dir
 
 
@@ -77,3 +77,8 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.read_archives(spark, folder, files).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
+
+
+def group_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings with a cosine of at least 0.95, grouped under the smallest id."""
+    return near_vectors.near_duplicates(_table(spark, data_dir, "embeddings"))
