@@ -122,12 +122,13 @@ def find_passages(
     spark = docs.sparkSession
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text")).dropna().distinct()
     shared = [spark.sparkContext.broadcast(block) for block in _blocks(items, block_bytes)]
-    picked = docs.select(*[F.col(name).alias(f"k{i}") for i, name in enumerate(keep)], F.col(text_col).alias("text"))
+    sent = keep if text_col in keep else (*keep, text_col)
+    picked = docs.select(*[F.col(name).alias(f"k{i}") for i, name in enumerate(sent)])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for value in batch.column(batch.num_columns - 1):
+            for value in batch.column(sent.index(text_col)):
                 text, runs, found, n_words = value.as_py() or "", [], set(), 0
                 for block in shared:
                     n_words, more, names = _finder(block.value, window).find(text)
@@ -140,11 +141,11 @@ def find_passages(
                 )
             made = pa.Table.from_pylist([dict(zip(_RESULT.names, row)) for row in rows], schema=_RESULT)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], *(column.combine_chunks() for column in made.columns)],
-                names=[*batch.schema.names[:-1], *_RESULT.names],
+                [*batch.columns[: len(keep)], *(column.combine_chunks() for column in made.columns)],
+                names=[*batch.schema.names[: len(keep)], *_RESULT.names],
             )
 
-    kept = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in picked.schema[:-1])
+    kept = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in picked.schema[: len(keep)])
     result = picked.mapInArrow(
         scan,
         f"{kept}, n_words long, n_hit long, n_items long, items_sha256 string, spans array<struct<start: int, end: int>>",

@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcast.llm import byte_bpe, decontaminate, language_id, near_text, near_vectors, secret_scan, sharding, token_counts, warc
+from fleetcast.llm import byte_bpe, decontaminate, language_id, line_templates, near_text, near_vectors, secret_scan, sharding, token_counts, warc
 from fleetcast.session import shared_dir
 
 
@@ -82,3 +82,9 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embeddings with a cosine of at least 0.95, grouped under the smallest id."""
     return near_vectors.near_duplicates(_table(spark, data_dir, "embeddings"))
+
+
+def clean_recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the boilerplate lines that it shares with others."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_templates.drop_recurring_lines(docs)

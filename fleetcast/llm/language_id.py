@@ -135,19 +135,20 @@ def identify(
     0 and not ambiguous; so is every text under a model without languages.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    picked = docs.select(*[F.col(name).alias(f"k{i}") for i, name in enumerate(keep)], F.col(text_col).alias("text"))
+    sent = keep if text_col in keep else (*keep, text_col)
+    picked = docs.select(*[F.col(name).alias(f"k{i}") for i, name in enumerate(sent)])
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
                 part = batch.slice(start, 512)
-                labels, score, lead = shared.value.predict(part.column(part.num_columns - 1).to_pylist())
+                labels, score, lead = shared.value.predict(part.column(sent.index(text_col)).to_pylist())
                 ambiguous = [label != UNDETERMINED and bool(x < min_lead) for label, x in zip(labels, lead)]
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns[:-1], pa.array(labels, pa.string()), pa.array(score, pa.float64()), pa.array(ambiguous, pa.bool_())],
-                    names=[*part.schema.names[:-1], "lang_pred", "score", "ambiguous"],
+                    [*part.columns[: len(keep)], pa.array(labels, pa.string()), pa.array(score, pa.float64()), pa.array(ambiguous, pa.bool_())],
+                    names=[*part.schema.names[: len(keep)], "lang_pred", "score", "ambiguous"],
                 )
 
-    kept = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in picked.schema[:-1])
+    kept = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in picked.schema[: len(keep)])
     result = picked.mapInArrow(predict, f"{kept}, lang_pred string, score double, ambiguous boolean")
     return result.withColumnsRenamed({f"k{i}": name for i, name in enumerate(keep)})
