@@ -17,20 +17,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Every round links each node's larger neighbours to its smallest one, then
     each node and its smaller neighbours to the smallest of these.  Trees
     shrink to stars in a number of rounds that grows with the logarithm of the
-    longest path.  Each round is written to shared storage; only a checksum
-    reaches the Spark driver.
+    longest path.  Each round is written to shared storage.
     """
-    links = edges.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct()
-    before = None
+    links = edges.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
     while True:
         both = links.union(links.select("root", "node"))
         lowest = both.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("low"))
         outer = both.join(lowest, "node").where("root > node").select(F.col("root").alias("node"), F.col("low").alias("root"))
-        outer = outer.distinct()
         lowest = outer.groupBy("node").agg(F.min("root").alias("low"))
         inner = outer.join(lowest, "node").where("root <> low").select(F.col("root").alias("node"), F.col("low").alias("root"))
         links = cut_lineage(inner.union(lowest.select("node", "low")).distinct())
-        after = links.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
-        if after == before:
+        # done when all are stars: every node has one root, which has none itself
+        ends = links.select(F.col("node").alias("x"), F.lit(2).alias("n")).union(links.select("root", F.lit(1)).distinct())
+        if ends.groupBy("x").agg(F.sum("n").alias("n")).where("n > 2").isEmpty():
             return links
-        before = after

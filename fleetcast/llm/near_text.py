@@ -27,8 +27,8 @@ from fleetcast.session import cut_lineage
 #: Trees, and MinHash values in a tree's shallowest prefix.
 TREES, DEPTH = 16, 4
 _VALUES = TREES * DEPTH
-#: Prefix lengths that crowded regions go through.
-DEPTHS = (4, 8, 16, 32, 64)
+#: Longer prefixes that crowded regions are split by.
+DEEPER = (12, 36)
 #: Members up to which a region compares all pairs.
 SMALL_REGION = 8
 
@@ -128,6 +128,11 @@ def _small_region_pairs(crowds: DataFrame) -> DataFrame:
     )
 
 
+def _candidates(crowds: DataFrame) -> DataFrame:
+    """Pairs to compare: all of small regions, those with the centre of others."""
+    return _small_region_pairs(crowds).union(_central_pairs(crowds.where(F.col("members") > SMALL_REGION))).distinct()
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs whose full sets are similar enough."""
     left = sets.select(F.col("doc").alias("a"), F.col("shingles").alias("set_a"))
@@ -161,25 +166,23 @@ def near_duplicates(
     firsts = signed.join(classes.select(F.col("first").alias("doc")), "doc", "left_semi").where("size > 0").dropDuplicates(["doc", *same])
 
     trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
-    crowds = _crowds(_regions(firsts.select("doc", "sign", trees), DEPTHS[0]), None)
+    crowds = _crowds(_regions(firsts.select("doc", "sign", trees), DEPTH), None)
     sets = cut_lineage(_sets(texts.join(crowds.select("doc").distinct(), "doc", "left_semi"), words))
-
-    links = cut_lineage(_confirmed(_central_pairs(crowds).distinct(), sets, percent))
+    links = cut_lineage(_confirmed(_candidates(crowds), sets, percent))
     roots = connected_components(links)
-    for depth, deeper in zip(DEPTHS, (*DEPTHS[1:], None)):
-        # what is left: regions with members of several components
-        crowds = _crowds(crowds.select("doc", "tree", "region"), roots)
-        pairs = _small_region_pairs(crowds)
-        if depth > DEPTHS[0]:
-            pairs = pairs.union(_central_pairs(crowds.where(F.col("members") > SMALL_REGION)))
-        found = cut_lineage(_confirmed(pairs.distinct(), sets, percent))
-        if not found.isEmpty():
-            links = links.union(found)
-            roots = connected_components(links)
+
+    more = []
+    for depth in DEEPER:
         crowded = crowds.where(F.col("members") > SMALL_REGION)
-        if deeper is None or crowded.isEmpty():
+        if crowded.isEmpty():
             break
-        crowds = _regions(crowded.select("doc", "tree").join(firsts.select("doc", "sign"), "doc"), deeper)
+        crowds = _crowds(_regions(crowded.select("doc", "tree").join(firsts.select("doc", "sign"), "doc"), depth), roots)
+        more.append(cut_lineage(_confirmed(_candidates(crowds), sets, percent)))
+    if any(not found.isEmpty() for found in more):
+        edges = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
+        for found in more:
+            edges = edges.union(found)
+        roots = connected_components(edges)
 
     named = classes.join(roots.select(F.col("node").alias("first"), "root"), "first", "left").select(
         *same, F.coalesce("root", "first").alias("root")
