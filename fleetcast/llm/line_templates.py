@@ -18,39 +18,50 @@ from pyspark.sql import functions as F
 from fleetcast.session import cut_lineage
 
 VARIABLE = "<*>"
+#: Rows of three numbers up to which a join sends them to all executors (12 MB).
+BROADCAST_ROWS = 500_000
 #: Share of a leaf's documents that must have a token for it to be constant.
 _COMMON_SHARE = 0.2
 
 
 def _lines(docs: DataFrame, min_tokens: int, depth: int) -> DataFrame:
     """Lines of at least ``min_tokens`` tokens, with their leaf in the tree."""
-    # only the start of a token can begin a match, so long tokens are read once
-    masked = F.regexp_replace("text", r"(?<!\S)[^\s\d]*+\d\S*+", VARIABLE)
     split = docs.select(
-        "doc", F.xxhash64("text").alias("version"), F.length("text").alias("chars"), F.posexplode(F.split(masked, "\n")).alias("pos", "line")
+        "doc", F.xxhash64("text").alias("version"), F.length("text").alias("chars"), F.posexplode(F.split("text", "\n")).alias("pos", "raw")
     )
-    tokens = F.split(F.trim(F.regexp_replace("line", r"\s+", " ")), " ")
+    # only the start of a token can begin a match, so long tokens are read once
+    masked = F.regexp_replace("raw", r"(?<!\S)[^\s\d]*+\d\S*+", VARIABLE)
+    line = F.trim(F.when(F.col("raw").rlike("[0-9]"), masked).otherwise(F.col("raw")))
     return (
-        split.select("doc", "version", "chars", "pos", F.length("line").alias("length"), tokens.alias("tokens"))
-        .where(F.size("tokens") >= min_tokens)
-        .withColumn("leaf", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, depth)))
-        .withColumn("line", F.xxhash64("tokens"))
+        split.withColumn("tokens", line)
+        .withColumn("size", F.length("tokens") - F.length(F.replace("tokens", F.lit(" "), F.lit(""))) + 1)
+        .where(F.col("size") >= min_tokens)
+        .select(
+            "doc", "version", "chars", "pos", "size", F.length("raw").alias("length"), "tokens",
+            F.xxhash64("size", F.substring_index("tokens", " ", depth)).alias("leaf"), F.xxhash64("tokens").alias("line"),
+        )
     )
 
 
+def _sized(table: DataFrame) -> DataFrame:
+    """Written table, to be broadcast if its rows of a few numbers are few."""
+    table = cut_lineage(table)
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def _document_counts(lines: DataFrame, *keys: str) -> DataFrame:
     """Documents in which each key occurs; repeats within one count once."""
     return lines.select(*keys, "doc").distinct().groupBy(*keys).agg(F.count("*").alias("docs"))
 
 
-def _templates(lines: DataFrame, counts: DataFrame, min_docs: int, min_constant: float, min_tokens: int) -> DataFrame:
+def _templates(lines: DataFrame, counts: DataFrame, min_docs: int, min_constant: float) -> DataFrame:
     """Template of each line (``leaf``, ``line``) that is mostly constant in its leaf."""
     leaves = counts.groupBy("leaf").agg(F.sum("docs").alias("docs"), F.count("*").alias("lines"))
-    varied = leaves.where((F.col("docs") >= min_docs) & (F.col("lines") > 1)).select("leaf", F.col("docs").alias("leaf_docs"))
-    known = lines.where(F.size("tokens") >= min_tokens).join(varied, "leaf", "left_semi")
+    varied = _sized(leaves.where((F.col("docs") >= min_docs) & (F.col("lines") > 1)).select("leaf", F.col("docs").alias("leaf_docs")))
+    known = lines.join(varied, "leaf", "left_semi")
     # each different line once, weighted by its documents
     distinct = known.dropDuplicates(["leaf", "line"]).select("leaf", "line", "tokens").join(counts, ["leaf", "line"])
-    tokens = cut_lineage(distinct.select("leaf", "line", "docs", F.posexplode("tokens").alias("at", "token")))
+    tokens = cut_lineage(distinct.select("leaf", "line", "docs", F.posexplode(F.split("tokens", " ")).alias("at", "token")))
     common = F.greatest(F.lit(min_docs), F.col("leaf_docs") * _COMMON_SHARE)
     seen = tokens.groupBy("leaf", "at", "token").agg(F.sum("docs").alias("seen"))
     constant = seen.join(varied, "leaf").where(F.col("seen") >= common).drop("leaf_docs")
@@ -90,8 +101,9 @@ def drop_recurring_lines(
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).where("text is not null")
     lines = _lines(texts, min_tokens, depth)
     found = cut_lineage(lines.drop("tokens"))
-    counts = _document_counts(found.where("doc is not null"), "leaf", "line")
-    templates = cut_lineage(_templates(lines, counts, min_docs, min_constant, min_varied_tokens))
+    long = F.col("size") >= min_varied_tokens
+    counts = _document_counts(found.where(long & F.col("doc").isNotNull()), "leaf", "line")
+    templates = cut_lineage(_templates(lines.where(long), counts, min_docs, min_constant))
 
     named = found.join(templates, ["leaf", "line"], "left").withColumn("template", F.coalesce("template", "line")).drop("line")
     keys = ["leaf", "template"]
@@ -103,12 +115,12 @@ def drop_recurring_lines(
     )
     boilerplate = _document_counts(recurring.join(own, ["doc", "version"], "left_semi"), *keys).where(F.col("docs") >= min_docs)
     first = recurring.where("doc is not null").groupBy(*keys).agg(F.min(F.struct("doc", "version", "pos")).alias("first"))
-    dropped = (
-        recurring.join(boilerplate.join(first, keys), keys)
-        .where(~F.struct("doc", "version", "pos").eqNullSafe(F.col("first")))
-        .groupBy("doc", "version").agg(F.collect_set("pos").alias("gone"))
-        .select(F.col("doc").alias("gone_doc"), F.col("version").alias("gone_version"), "gone")
+    lost = recurring.join(boilerplate.join(first, keys), keys).where(~F.struct("doc", "version", "pos").eqNullSafe(F.col("first")))
+    dropped = cut_lineage(
+        lost.groupBy(F.col("doc").alias("gone_doc"), F.col("version").alias("gone_version")).agg(F.collect_set("pos").alias("gone"))
     )
+    if (dropped.agg(F.sum(F.size("gone"))).first()[0] or 0) <= BROADCAST_ROWS:
+        dropped = F.broadcast(dropped)
 
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("doc"), F.xxhash64(text_col).alias("version"))
     joined = rows.join(dropped, F.col("doc").eqNullSafe(F.col("gone_doc")) & (F.col("version") == F.col("gone_version")), "left")
