@@ -2,9 +2,10 @@
 
 Lines are parsed with a fixed-depth template tree, as log messages are: the
 first level is the number of tokens, the next ones are the leading tokens, and
-tokens with digits count as variable from the start.  Within a leaf a token that
+what follows the first digit of a token is variable.  Within a leaf a token that
 a good part of the documents has at the same position belongs to the template;
-the others are variable.  A line that is mostly template is known by it, any other by itself.
+the others are variable.  A line that is mostly template is known by it, any
+other by itself.
 
 Copies of a whole document repeat all their lines, but that makes no boilerplate
 of them: templates count only in documents that also have content of their own.
@@ -27,17 +28,16 @@ _COMMON_SHARE = 0.2
 def _lines(docs: DataFrame, min_tokens: int, depth: int) -> DataFrame:
     """Lines of at least ``min_tokens`` tokens, with their leaf in the tree."""
     split = docs.select(
-        "doc", F.xxhash64("text").alias("version"), F.length("text").alias("chars"), F.posexplode(F.split("text", "\n")).alias("pos", "raw")
+        "doc", F.xxhash64("text").alias("version"), F.octet_length("text").alias("chars"), F.posexplode(F.split("text", "\n")).alias("pos", "raw")
     )
-    # only the start of a token can begin a match, so long tokens are read once
-    masked = F.regexp_replace("raw", r"(?<!\S)[^\s\d]*+\d\S*+", VARIABLE)
-    line = F.trim(F.when(F.col("raw").rlike("[0-9]"), masked).otherwise(F.col("raw")))
+    # counted before masking, so that the filter does not need the pattern
+    line = F.trim("raw")
+    size = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
     return (
-        split.withColumn("tokens", line)
-        .withColumn("size", F.length("tokens") - F.length(F.replace("tokens", F.lit(" "), F.lit(""))) + 1)
-        .where(F.col("size") >= min_tokens)
+        split.where(size >= min_tokens)
+        .select("*", size.alias("size"), F.regexp_replace(line, r"[0-9][^ ]*+", VARIABLE).alias("tokens"))
         .select(
-            "doc", "version", "chars", "pos", "size", F.length("raw").alias("length"), "tokens",
+            "doc", "version", "chars", "pos", "size", F.octet_length("raw").alias("length"), "tokens",
             F.xxhash64("size", F.substring_index("tokens", " ", depth)).alias("leaf"), F.xxhash64("tokens").alias("line"),
         )
     )
@@ -66,7 +66,7 @@ def _templates(lines: DataFrame, counts: DataFrame, min_docs: int, min_constant:
     seen = tokens.groupBy("leaf", "at", "token").agg(F.sum("docs").alias("seen"))
     constant = seen.join(varied, "leaf").where(F.col("seen") >= common).drop("leaf_docs")
     parsed = tokens.join(constant, ["leaf", "at", "token"], "left")
-    fixed: Column = F.col("seen").isNotNull() & (F.col("token") != VARIABLE)
+    fixed: Column = F.col("seen").isNotNull() & ~F.col("token").endswith(VARIABLE)
     template = F.sum(F.when(F.col("seen").isNotNull(), F.xxhash64("at", "token")).otherwise(0).cast("decimal(38,0)"))
     return (
         parsed.groupBy("leaf", "line").agg(F.avg(fixed.cast("int")).alias("share"), F.xxhash64(template).alias("template"))
