@@ -30,7 +30,7 @@ SPLIT_PATTERN = (
 )
 
 #: Entries that each Python worker remembers of encoded pieces and token pairs.
-MEMO_SIZE = 1_000_000
+MEMO_SIZE = 500_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -49,7 +49,7 @@ class ByteBpe:
         self._ranks = ranks
         self._bytes = {rank: token for token, rank in ranks.items()}
         self._split = regex.compile(pattern).findall
-        self._pairs: dict[tuple[int, int], bool] = {}
+        self._pairs: dict[int, bool] = {}
         self._pieces: dict[str, bytes] = {}
         self._automaton = ahocorasick.Automaton()
         for token, rank in ranks.items():
@@ -71,7 +71,7 @@ class ByteBpe:
         return parts
 
     def _adjacent(self, left: int, right: int) -> bool:
-        key = (left, right)
+        key = left << 32 | right
         known = self._pairs.get(key)
         if known is None:
             if len(self._pairs) >= MEMO_SIZE:

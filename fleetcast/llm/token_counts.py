@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 #: Characters of one chunk, and from which a text counts as huge.
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 256
-MEMO_SIZE = 1_000_000
+MEMO_SIZE = 700_000
 
 
 class TokenCounter:
