@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetcast.session import cut_lineage
+
 
 def group_rank(
     df: DataFrame,
@@ -26,10 +28,8 @@ def group_rank(
 
     ``order`` must be a total order inside a group (end it with a unique
     key) so that the ranks are deterministic.  Group keys must not be NULL.
-    The numbered rows are persisted, so both uses of the row numbers read the
-    same values; a recomputed partition is renumbered identically, because
-    its rows come from the same range-partitioned shuffle output in a total
-    order.
+    The numbered rows are written to the shared folder, so both uses of the row
+    numbers read the same values.
     """
     groups = list(group_cols)
     ordered = df.orderBy(*[F.col(g) for g in groups], *order)
@@ -38,7 +38,7 @@ def group_rank(
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_pos"),
     )
-    tagged = tagged.persist()
+    tagged = cut_lineage(tagged)
     runs = tagged.groupBy(*groups, "_part").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")
     )

@@ -122,14 +122,15 @@ def regression_metrics(df: DataFrame, by: Sequence[str], y: str, pred: str) -> D
         F.sum(e * e).alias("_sse"),
         F.sum((F.col(y) - F.col("_mean_y")) ** 2).alias("_sst"),
         F.sqrt(F.avg(e * e)).alias("rmse"),
+        (F.min(y) == F.max(y)).alias("_flat"),
         (100.0 * F.avg(F.when(F.col(pred) >= F.col(y), 1.0).otherwise(0.0))).alias("over_pct"),
         (100.0 * F.avg(F.when(F.col(pred) < F.col(y), 1.0).otherwise(0.0))).alias("under_pct"),
     )
     r2 = (
-        F.when(F.col("_sst") == 0, F.when(F.col("_sse") == 0, 1.0).otherwise(0.0))
+        F.when(F.col("_flat"), F.when(F.col("_sse") == 0, 1.0).otherwise(0.0))
         .otherwise(1.0 - F.col("_sse") / F.col("_sst"))
     )
-    return agg.withColumn("r2", r2).drop("_sse", "_sst", "_all")
+    return agg.withColumn("r2", r2).drop("_sse", "_sst", "_flat", "_all")
 
 
 def weighted_average(value: str, weight: str, count_missing_weight: bool = True) -> Column:

@@ -89,7 +89,7 @@ def trailing_window_stats(
     """Every statistic of ``stats`` per ``keys`` and month anchor.
 
     Rows are produced only for (keys, anchor) pairs with at least one fact in
-    the longest window; join the result to a spine to keep empty windows as
+    the longest window (with a value, if all statistics are percentiles); join the result to a spine to keep empty windows as
     NULL rows.  Anchors run from ``first_anchor`` to ``last_anchor``
     (inclusive, month starts); facts dated on or after an anchor never reach
     it.
@@ -115,10 +115,10 @@ def trailing_window_stats(
     age = F.col("_age")
     group = [*keys, anchor_col]
     additive = [s for s in stats if not s.is_percentile]
-    out = reach.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("_facts"), *[s.aggregate(age, id_col).alias(s.name) for s in additive]
-    )
     percentiles = [s for s in stats if s.is_percentile]
+    if not additive:
+        return _percentile_pass(reach, group, percentiles).select(*group, *[s.name for s in stats])
+    out = reach.groupBy(*group).agg(*[s.aggregate(age, id_col).alias(s.name) for s in additive])
     if percentiles:
         out = out.join(_percentile_pass(reach, group, percentiles), group, "left")
     return out.select(*group, *[s.name for s in stats])

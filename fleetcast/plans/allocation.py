@@ -195,7 +195,7 @@ def build_cluster_budgets(needed_by_cluster: DataFrame, capacity: DataFrame, top
     out = out.join(F.broadcast(riders.withColumn("_market", F.lit(run.market))), "_market", "left").fillna({"_riders": 0})
     num = F.col("_riders").cast("decimal(38,0)") * F.lit(p) * F.col("needed").cast("decimal(38,0)")
     den = F.lit(q) * F.col("_all").cast("decimal(38,0)")
-    budget = F.when(F.col("_all") > 0, F.floor(num / den)).otherwise(F.lit(0))
+    budget = F.when(F.col("_all") > 0, F.call_function("div", num, den)).otherwise(F.lit(0))
     return out.select("cluster", "cluster_pos", F.col("needed").cast("bigint"), budget.cast("bigint").alias("cluster_budget"))
 
 
@@ -225,8 +225,10 @@ class AllocationInputs:
         past_shifts: DataFrame,
         demand: DataFrame,
         run: MarketRun = PORT_SARVEL,
+        source: str = "",
     ):
         self.run = run
+        self.source = source
         self.topology = topology
         self.zone_regions = zone_regions
         self.preferences = cut_lineage(build_rider_preferences(roster, zone_regions, run))
@@ -250,13 +252,14 @@ class AllocationInputs:
             read_table(spark, data_dir, "past_shifts"),
             market_demand(spark, data_dir, run),
             run,
+            data_dir,
         )
 
 
 def _riders_within(budget: Column, run: MarketRun) -> Column:
     """Largest n with ``n x hours per rider <= budget``, in exact arithmetic."""
     p, q = _hours_ratio(run)
-    exact = F.floor(budget.cast("decimal(38,10)") * F.lit(q) / F.lit(p))
+    exact = F.call_function("div", budget.cast("decimal(28,6)") * F.lit(q), F.lit(p).cast("decimal(10,0)"))
     return F.greatest(exact, F.lit(0)).cast("bigint")
 
 
@@ -279,9 +282,10 @@ def greedy_passes(inputs: AllocationInputs) -> DataFrame:
             "_k",
             F.when(
                 F.col("_cn") > 0,
-                F.floor(
-                    F.col("cluster_budget").cast("decimal(38,0)") * F.col("needed").cast("decimal(38,0)") * F.lit(q)
-                    / (F.col("_cn").cast("decimal(38,0)") * F.lit(p))
+                F.call_function(
+                    "div",
+                    F.col("cluster_budget").cast("decimal(38,0)") * F.col("needed").cast("decimal(38,0)") * F.lit(q),
+                    F.col("_cn").cast("decimal(38,0)") * F.lit(p),
                 ),
             ).otherwise(F.lit(0)).cast("bigint"),
         )
@@ -308,7 +312,7 @@ def greedy_passes(inputs: AllocationInputs) -> DataFrame:
         for zone_pos in range(last_zone + 1):
             cand = offers.where(F.col("zone_pos") == zone_pos).join(placed.select("rider_id"), "rider_id", "left_anti")
             new = top_k_per_group(cand, ["_market"], order, F.col("_k")).select("rider_id", "cluster", "zone_code")
-            placed = cut_lineage(placed.unionByName(new))
+            placed = placed.unionByName(cut_lineage(new))
     return placed
 
 
@@ -476,15 +480,20 @@ def check_unique_riders(allocation: DataFrame) -> None:
         raise ValueError(f"riders assigned more than once: {[r['rider_id'] for r in repeated]}")
 
 
+def final_allocation(inputs: AllocationInputs) -> DataFrame:
+    """Passes, leftovers and repair; stores no table, so reports can use it."""
+    assignment = cut_lineage(assign_leftovers(inputs, greedy_passes(inputs)))
+    return cut_lineage(repair(inputs, assignment).select("rider_id", "zone_code"))
+
+
 def allocate(inputs: AllocationInputs, mode: str = "overwrite") -> DataFrame:
     spark = inputs.preferences.sparkSession
-    write_extracts(inputs.needed_by_cluster, spark, inputs.run.market)
-    assignment = cut_lineage(assign_leftovers(inputs, greedy_passes(inputs)))
-    final = repair(inputs, assignment).select("rider_id", "zone_code")
+    write_extracts(inputs.needed_by_cluster, spark, inputs.run.market, inputs.source)
+    final = final_allocation(inputs)
     name = "allocation_" + inputs.run.market.replace(" ", "_").lower()
-    table = stage_table(final, name, mode)
+    table = stage_table(final, name, mode, inputs.source)
     check_unique_riders(table)
-    stage_table(build_allocation_summary(inputs, table), name + "_summary", mode)
+    stage_table(build_allocation_summary(inputs, table), name + "_summary", mode, inputs.source)
     return table
 
 
@@ -525,7 +534,7 @@ def build_allocation_summary(inputs: AllocationInputs, allocation: DataFrame) ->
 def allocation_summary(spark: SparkSession, data_dir: str, run: MarketRun = PORT_SARVEL) -> DataFrame:
     """Riders and hours against budgets for the final allocation (the report ``allocate`` writes)."""
     inputs = AllocationInputs.read(spark, data_dir, run)
-    return build_allocation_summary(inputs, allocate(inputs))
+    return build_allocation_summary(inputs, final_allocation(inputs))
 
 
 # --- audits of the current schedule ---------------------------------------------
@@ -564,4 +573,26 @@ def allocation_zone_gaps(spark: SparkSession, data_dir: str, run: MarketRun = PO
     allocation they produce, to show where riders are still missing.
     """
     inputs = AllocationInputs.read(spark, data_dir, run)
-    return gap_ranks(inputs.demand, allocate(inputs), run.market)
+    return gap_ranks(inputs.demand, final_allocation(inputs), run.market)
+
+
+def allocation_preference_audit(spark: SparkSession, data_dir: str, run: MarketRun = PORT_SARVEL) -> DataFrame:
+    """Check every rider's final zone against both preferred regions.
+
+    Only riders without a list of preferred zones may be flagged; any other
+    flagged rider is an error of the repair.
+    """
+    inputs = AllocationInputs.read(spark, data_dir, run)
+    audited = final_allocation(inputs).join(inputs.preferences, "rider_id").join(zone_region(inputs.zone_regions), "zone_code", "left")
+    return audited.select(
+        "rider_id", "zone_code", "region", "first_region", "second_region",
+        F.col("preference_zones").isNotNull().alias("has_preference_zones"),
+        outside_preferences(F.col("region")).alias("flagged"),
+    )
+
+
+def zone_regions_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zones of the topology without a region, which can never match a preference."""
+    mapped = read_table(spark, data_dir, "zone_regions").where(F.trim("region") != "").select("zone_code")
+    zones = read_table(spark, data_dir, "topology").join(mapped, "zone_code", "left_anti")
+    return zones.select("market", "cluster", "cluster_pos", "zone_code", "zone_pos")

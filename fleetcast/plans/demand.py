@@ -15,6 +15,7 @@ from fleetcast.operators.relational import expand_over_axis
 from fleetcast.plans.runs import PORT_SARVEL, MarketRun
 from fleetcast.session import shared_dir
 from fleetcast.sources import read_table, stage_table, write_partitioned
+from fleetcast.sources.tables import run_id
 
 # Business hours run from 07 to 30 (06 of the next calendar day).
 BUSINESS_HOURS = tuple(range(7, 31))
@@ -28,7 +29,7 @@ def build_attendance_profile(contracts: DataFrame, run: MarketRun) -> DataFrame:
         & (F.col("is_cancelled") == F.lit(False))
         & F.col("agency").isin(*run.agencies)
         & F.to_date("starts_at").between(F.lit(run.demand_start), F.lit(run.demand_end))
-    ).distinct()
+    ).select("contract_id", "zone_code", "starts_at", "worked_mins", "booked_mins", "rider_id").distinct()
     slots = rows.groupBy(
         "zone_code", F.to_date("starts_at").alias("_date"), F.hour("starts_at").alias("_hour")
     ).agg(
@@ -119,7 +120,7 @@ def order_volume_profile(spark: SparkSession, data_dir: str, run: MarketRun = PO
 
 def rider_demand(spark: SparkSession, data_dir: str, run: MarketRun = PORT_SARVEL) -> DataFrame:
     """Riders needed per zone, weekday and hour, written as the consolidated table."""
-    return stage_table(market_demand(spark, data_dir, run), "riders_needed")
+    return stage_table(market_demand(spark, data_dir, run), "riders_needed", source=data_dir)
 
 
 def by_cluster(demand: DataFrame, topology: DataFrame, market: str) -> DataFrame:
@@ -133,13 +134,13 @@ def by_cluster(demand: DataFrame, topology: DataFrame, market: str) -> DataFrame
 def riders_needed_by_cluster(spark: SparkSession, data_dir: str, run: MarketRun = PORT_SARVEL) -> DataFrame:
     """Riders-needed rows per allocation cluster, written as one extract per cluster."""
     rows = by_cluster(market_demand(spark, data_dir, run), read_table(spark, data_dir, "topology"), run.market)
-    path = write_extracts(rows, spark, run.market)
-    return spark.read.parquet(path).select(*rows.columns)
+    path = write_extracts(rows, spark, run.market, data_dir)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def write_extracts(rows: DataFrame, spark: SparkSession, market: str) -> str:
+def write_extracts(rows: DataFrame, spark: SparkSession, market: str, source: str) -> str:
     """One folder of riders-needed rows per cluster of the market."""
-    path = shared_dir(spark, "extracts", "riders_needed_" + market.replace(" ", "_").lower())
+    path = shared_dir(spark, "extracts", run_id(source), "riders_needed_" + market.replace(" ", "_").lower())
     write_partitioned(rows, path, "cluster")
     return path
 

@@ -155,7 +155,7 @@ def scoring_run(grain: str, as_of: dt.date = SCORING_AS_OF) -> FeatureRun:
 
 def _job(spark: SparkSession, data_dir: str, run: FeatureRun, grain: str, table: str, mode: str) -> DataFrame:
     deliveries = read_table(spark, data_dir, "deliveries")
-    return stage_table(features_for_run(deliveries, run, grain), table, mode)
+    return stage_table(features_for_run(deliveries, run, grain), table, mode, source=data_dir)
 
 
 def daily_features_train(spark: SparkSession, data_dir: str, mode: str = "overwrite") -> DataFrame:

@@ -82,7 +82,7 @@ def labelled_slots(zone_hourly: DataFrame, window: LabelWindow, with_month: bool
             & (F.col("is_within_zone_hours") == F.lit(True))
             & (F.col("cnt_erat") > 0)
         )
-        .distinct()
+        .select("period_start", "zone_id", "zone_code", "city_name", "ret_mins_sum", "ret_mins_cnt").distinct()
     )
     keys = ["zone_code", "city", *(["order_month"] if with_month else []), "hour_of_day", "week_of_day"]
     ret = ratio_of_sums(F.sum("ret_mins_sum"), F.sum("ret_mins_cnt"))
@@ -141,16 +141,16 @@ def build_scoring_set(
 def training_set(spark: SparkSession, data_dir: str, mode: str = "overwrite") -> DataFrame:
     """Labelled training rows per zone, month, hour and weekday, written as a table."""
     df = build_training_set(read_table(spark, data_dir, "deliveries"), read_table(spark, data_dir, "zone_hourly"))
-    return stage_table(df, "training_set", mode)
+    return stage_table(df, "training_set", mode, source=data_dir)
 
 
 def oot_set(spark: SparkSession, data_dir: str, mode: str = "overwrite") -> DataFrame:
     """Labelled held-out rows for the held-out month, written as a table."""
     df = build_oot_set(read_table(spark, data_dir, "deliveries"), read_table(spark, data_dir, "zone_hourly"))
-    return stage_table(df, "oot_set", mode)
+    return stage_table(df, "oot_set", mode, source=data_dir)
 
 
 def scoring_set(spark: SparkSession, data_dir: str, mode: str = "overwrite") -> DataFrame:
     """Unlabelled rows to score, written as a table."""
     df = build_scoring_set(read_table(spark, data_dir, "deliveries"), read_table(spark, data_dir, "zone_hourly"))
-    return stage_table(df, "scoring_set", mode)
+    return stage_table(df, "scoring_set", mode, source=data_dir)

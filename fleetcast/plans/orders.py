@@ -133,4 +133,4 @@ def eligible_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_deliveries(spark: SparkSession, data_dir: str, mode: str = "overwrite") -> DataFrame:
     """Write the order feed without exact copies and return the written table."""
     deliveries = read_table(spark, data_dir, "deliveries")
-    return stage_table(dedupe_rows(deliveries), "deliveries_deduplicated", mode)
+    return stage_table(dedupe_rows(deliveries), "deliveries_deduplicated", mode, source=data_dir)

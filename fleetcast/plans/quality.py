@@ -30,7 +30,7 @@ def build_control_totals(zone_hourly: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("row_count"),
         F.count_distinct("zone_id", "period_start").alias("key_count"),
     )
-    sums = zone_hourly.distinct().groupBy(month).agg(
+    sums = zone_hourly.select("zone_id", "period_start", *CONTROL_COUNTS, *CONTROL_SUMS).distinct().groupBy(month).agg(
         *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in CONTROL_COUNTS],
         *[F.coalesce(F.sum(c), F.lit(0.0)).cast("double").alias(c) for c in CONTROL_SUMS],
     )

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
@@ -26,6 +27,7 @@ from fleetcast.sources import read_table, stage_table
 LABEL = "ret_avg"
 PREDICTION = "predicted_ret"
 SEED = 20240601
+TRAINING_PARTITIONS = 64
 
 # Predictions are capped at the city's 0.999 quantile and floored at 5 minutes.
 CAP_QUANTILE = 0.999
@@ -44,10 +46,10 @@ def fit_ret_model(train: DataFrame, features=MODEL_FEATURES) -> PipelineModel:
     Training means of the features (one aggregate row) become the fill
     values of the saved pipeline, so scoring applies the same fill.
     """
-    # a total order on the slot key fixes the partitioning the forest's
-    # bootstrap samples from, so the same rows and seed give the same model
+    # the forest's bootstrap follows partitions and row order: hashing and
+    # sorting by the slot key fixes both, so the same rows give the same model
     keys = [c for c in ("zone_code", "city", "order_month", "hour_of_day", "week_of_day") if c in train.columns]
-    rows = train.where(F.col(LABEL).isNotNull()).orderBy(*keys)
+    rows = train.where(F.col(LABEL).isNotNull()).repartition(TRAINING_PARTITIONS, *keys).sortWithinPartitions(*keys)
     means = rows.agg(*[F.avg(c).alias(c) for c in features]).first().asDict()
     fills = ", ".join(
         f"coalesce(`{c}`, CAST({float(means[c]) if means[c] is not None else 0.0!r} AS DOUBLE)) AS `{c}__filled`"
@@ -101,8 +103,8 @@ def ret_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the model, write its held-out metrics, return held-out predictions."""
     model, train = _train_and_save(spark, data_dir)
     held_out = _held_out_rows(spark, data_dir)
-    predictions = stage_table(predict(model, held_out, [*SLOT_KEYS, LABEL]), "ret_model_oot_predictions")
-    stage_table(held_out_metrics(_labelled(predictions), train), "ret_model_oot_metrics")
+    predictions = stage_table(predict(model, held_out, [*SLOT_KEYS, LABEL]), "ret_model_oot_predictions", source=data_dir)
+    stage_table(held_out_metrics(_labelled(predictions), train), "ret_model_oot_metrics", source=data_dir)
     return predictions
 
 
@@ -111,10 +113,19 @@ def _labelled(predictions: DataFrame) -> DataFrame:
 
 
 def load_or_train(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """The saved model; one is trained only where none was saved."""
+    return _saved_model(spark, data_dir) or _train_and_save(spark, data_dir)[0]
+
+
+def _saved_model(spark: SparkSession, data_dir: str) -> PipelineModel | None:
+    path = model_path(spark, data_dir)
     try:
-        return PipelineModel.load(model_path(spark, data_dir))
-    except Exception:  # no saved model yet in this working folder
-        return _train_and_save(spark, data_dir)[0]
+        spark.read.text(f"{path}/metadata")
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    return PipelineModel.load(path)
 
 
 def cap_predictions(scored: DataFrame) -> DataFrame:
@@ -136,7 +147,8 @@ def ret_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ret_model_oot_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out MAE, MAPE, RMSE and R^2 of the model, with the mean-predictor MAE."""
-    model, train = _train_and_save(spark, data_dir)
+    train = _training_rows(spark, data_dir)
+    model = _saved_model(spark, data_dir) or fit_ret_model(train)
     return held_out_metrics(_labelled(predict(model, _held_out_rows(spark, data_dir), [*SLOT_KEYS, LABEL])), train)
 
 
@@ -151,6 +163,7 @@ def held_out_metrics(rows: DataFrame, train: DataFrame) -> DataFrame:
         F.sqrt(F.avg((y - p) ** 2)).alias("rmse"),
         F.sum((y - p) ** 2).alias("_sse"),
         F.avg(y).alias("_my"),
+        (F.min(y) == F.max(y)).alias("_flat"),
     )
     # one-row frames, broadcast beside the rows on a constant key
     stats = stats.withColumn("_k", F.lit(1))
@@ -161,7 +174,7 @@ def held_out_metrics(rows: DataFrame, train: DataFrame) -> DataFrame:
         F.avg(F.abs(y - F.col("_m"))).alias("baseline_mae"),
     )
     out = stats.join(spread, "_k", "left")
-    r2 = F.when(F.col("_sst") == 0, F.when(F.col("_sse") == 0, 1.0).otherwise(0.0)).otherwise(
+    r2 = F.when(F.col("_flat"), F.when(F.col("_sse") == 0, 1.0).otherwise(0.0)).otherwise(
         1.0 - F.col("_sse") / F.col("_sst")
     )
     return out.select("n_rows", "mae", "mape", "rmse", r2.alias("r2"), "baseline_mae")
@@ -170,11 +183,11 @@ def held_out_metrics(rows: DataFrame, train: DataFrame) -> DataFrame:
 def ret_model_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Importance of each of the 25 inputs in the trained forest, highest first.
 
-    Trains and saves the model as ``ret_model_training`` does; the forest's
+    Reads the saved model, or fits one without saving it; the forest's
     importances (one number per input, normalised to sum to 1) become a
     25-row table for model sign-off.
     """
-    model, _ = _train_and_save(spark, data_dir)
+    model = _saved_model(spark, data_dir) or fit_ret_model(_training_rows(spark, data_dir))
     importances = model.stages[-1].featureImportances.toArray().tolist()
     rows = [(i + 1, name, float(v)) for i, (name, v) in enumerate(zip(MODEL_FEATURES, importances))]
     df = spark.createDataFrame(rows, "position int, feature string, importance double")

@@ -59,7 +59,7 @@ def build_baseline_targets(zone_hourly: DataFrame, as_of: dt.date, days: int = B
     rows = zone_hourly.where(
         on_dates("period_start", as_of - dt.timedelta(days=days), as_of)
         & (F.col("is_within_zone_hours") == F.lit(True))
-    ).distinct()
+    ).select("zone_id", "zone_code", "country_name", "city_name", "period_start", "v_hat", "r_star", "orders_delivered").distinct()
     rows = rows.withColumns(
         {"hour_of_day": F.hour("period_start"), "day_of_week": F.dayofweek("period_start")}
     )

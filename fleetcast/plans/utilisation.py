@@ -56,6 +56,11 @@ def build_history(
     """Daily utilisation, RET, AOD and throughput per city, cluster and shift."""
     rows = (
         zone_hourly.where(on_dates("period_start", start, end) & (F.col("cnt_erat") > 0))
+        .select(
+            "zone_id", "zone_code", "country_name", "city_name", "period_start", "orders_delivered", "orders_asap",
+            "ret_mins_sum", "ret_mins_cnt", "aod_mins_sum", "aod_mins_cnt", "riders_available", "rider_hours_on_orders",
+            "rider_hours_worked", "zone_order_hours", "zone_total_hours",
+        )
         .distinct()
         .withColumn("dt", F.to_date("period_start"))
     )
@@ -166,12 +171,12 @@ def build_models(history: DataFrame) -> DataFrame:
 
 def utilisation_history(spark: SparkSession, data_dir: str, mode: str = "overwrite") -> DataFrame:
     """Daily utilisation history per city, cluster and shift, written as a table."""
-    return stage_table(_history(spark, data_dir), "utilisation_history", mode)
+    return stage_table(_history(spark, data_dir), "utilisation_history", mode, source=data_dir)
 
 
 def utilisation_models(spark: SparkSession, data_dir: str, mode: str = "overwrite") -> DataFrame:
     """One winsorised utilisation-on-AOD line per cluster, written as the equations table."""
-    return stage_table(build_models(_history(spark, data_dir)), "utilisation_models", mode)
+    return stage_table(build_models(_history(spark, data_dir)), "utilisation_models", mode, source=data_dir)
 
 
 def utilisation_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,7 +204,7 @@ def build_zone_shift_aod(zone_hourly: DataFrame, zone_clusters: DataFrame, as_of
     last = month_start(as_of) - dt.timedelta(days=1)
     rows = zone_hourly.where(
         on_dates("period_start", first, last) & (F.col("is_within_zone_hours") == F.lit(True))
-    ).distinct()
+    ).select("zone_id", "zone_code", "city_name", "period_start", "aod_mins_sum", "aod_mins_cnt").distinct()
     rows = with_cluster(rows, zone_clusters).select(
         "*", F.lower("city_name").alias("city"), shift_of_timestamp("period_start").alias("shift")
     )

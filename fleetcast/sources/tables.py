@@ -7,6 +7,7 @@ the hand-kept tables can be read with the same schemas.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,13 +61,19 @@ def write_partitioned(df: DataFrame, path: str, by: str, mode: str = "overwrite"
     df.write.mode(mode).partitionBy(by).parquet(path)
 
 
-def stage_table(df: DataFrame, name: str, mode: str = "overwrite") -> DataFrame:
+def run_id(source: str) -> str:
+    """Short name of the input folder a run reads."""
+    return hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:16]
+
+
+def stage_table(df: DataFrame, name: str, mode: str = "overwrite", source: str = "") -> DataFrame:
     """Write a created table to the shared folder and return it read back.
 
-    A rerun replaces the table (``overwrite``) or fails (``error``); it never
-    appends.  Reading the written table back gives later stages a short plan.
+    A rerun on the same input folder ``source`` replaces the table
+    (``overwrite``) or fails (``error``); it never appends.  Runs on other
+    folders have tables of their own.  Reading the written table back gives later stages a short plan.
     """
     spark = df.sparkSession
-    path = shared_dir(spark, "tables", name)
+    path = shared_dir(spark, "tables", run_id(source), name)
     write_table(df, path, mode)
     return spark.read.parquet(path)

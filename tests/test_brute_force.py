@@ -12,6 +12,7 @@ from fleetcast.plans import allocation, demand, ret_model
 from fleetcast.plans.allocation import AllocationInputs, assign_leftovers, greedy_passes, repair
 from fleetcast.session import shared_dir
 from fleetcast.sources import read_csv, write_csv
+from fleetcast.sources.tables import run_id
 
 HOURS = Fraction(Decimal("47.04"))
 
@@ -133,7 +134,7 @@ def test_ret_model_is_reproducible_and_beats_mean_on_held_out_month(spark, mediu
     second = sorted(tuple(r) for r in ret_model.ret_model_training(spark, medium_dir).collect())
     assert first == second
     assert all(p is not None and math.isfinite(p) for *_, p in first)
-    m = _rows(spark.read.parquet(shared_dir(spark, "tables", "ret_model_oot_metrics")))[0]
+    m = _rows(spark.read.parquet(shared_dir(spark, "tables", run_id(medium_dir), "ret_model_oot_metrics")))[0]
     assert m["n_rows"] > 0 and m["mae"] < m["baseline_mae"]
 
 
@@ -152,7 +153,7 @@ def test_csv_sink_round_trip(spark, tmp_path):
 
 def test_allocation_gaps_rank_final_allocation(spark, small_dir):
     gaps = _rows(allocation.allocation_zone_gaps(spark, small_dir))
-    final = _rows(spark.read.parquet(shared_dir(spark, "tables", "allocation_port_sarvel")))
+    final = _rows(allocation.allocate_riders(spark, small_dir))
     for g in gaps:
         assert g["assigned"] == sum(1 for r in final if r["zone_code"] == g["zone_code"])
         assert g["gap"] == g["expected"] - g["assigned"]
