@@ -212,8 +212,9 @@ def build_zone_shift_aod(zone_hourly: DataFrame, zone_clusters: DataFrame, as_of
         F.sum("aod_mins_sum").alias("_s"), F.sum("aod_mins_cnt").alias("_n")
     )
     w = Window.partitionBy("city", "cluster", "shift")
-    aod = ratio_of_sums(F.sum("_s").over(w), F.sum("_n").over(w))
-    return per_zone.select("zone_code", "city", "cluster", "shift", round_half_up(aod, 2).alias("aod_avg"))
+    # sums in another order differ in their last digits, which must not tip a tie
+    aod = ratio_of_sums(F.sum("_s").over(w), F.sum("_n").over(w)).cast("decimal(38,12)")
+    return per_zone.select("zone_code", "city", "cluster", "shift", round_half_up(aod, 2).cast("double").alias("aod_avg"))
 
 
 def zone_shift_aod(spark: SparkSession, data_dir: str, as_of: dt.date = SCORING_AS_OF) -> DataFrame:
