@@ -8,7 +8,9 @@ member with one central document and are then split by longer prefixes, each
 region as deep as it needs.  Documents already in one component are not compared
 again, so work grows with the number of documents, not of pairs.
 
-Every candidate pair is confirmed on the full shingle sets.
+Crowded regions that still hold several components then get an exact search:
+every pair of different components whose rarest shingles allow a link.  Every
+candidate pair is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcast.llm.components import connected_components
@@ -27,8 +29,8 @@ from fleetcast.session import cut_lineage
 #: Trees, and MinHash values in a tree's shallowest prefix.
 TREES, DEPTH = 16, 4
 _VALUES = TREES * DEPTH
-#: Longer prefixes that crowded regions are split by.
-DEEPER = (12, 36)
+#: Longer prefix that crowded regions are split by.
+DEEPER = 12
 #: Members up to which a region compares all pairs.
 SMALL_REGION = 8
 
@@ -133,6 +135,28 @@ def _candidates(crowds: DataFrame) -> DataFrame:
     return _small_region_pairs(crowds).union(_central_pairs(crowds.where(F.col("members") > SMALL_REGION))).distinct()
 
 
+def _remaining_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs of different components that can be similar enough.
+
+    Shingles are put in one order, those of a single component first, then from
+    rare to common.  The first shingle that two sets share bounds what they can
+    share in all, so only the start of each set has to be joined.
+    """
+    shingles = members.join(sets, "doc").select("doc", "root", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    spread = shingles.groupBy("shingle").agg(F.count("*").alias("docs"), F.min("root").alias("low"), F.max("root").alias("high"))
+    held = shingles.join(spread.where("low <> high").select("shingle", "docs"), "shingle")
+    of_doc = Window.partitionBy("doc")
+    # shingles from this one to the last; those of a single component come before
+    left = F.count("*").over(of_doc) - F.row_number().over(of_doc.orderBy("docs", "shingle")) + 1
+    starts = cut_lineage(held.select("doc", "root", "n", "shingle", left.alias("left")).where(100 * F.col("left") >= percent * F.col("n")))
+    smaller = starts.where((100 + percent) * F.col("left") >= 2 * percent * F.col("n")).alias("x")
+    ordered = F.struct("x.n", "x.doc") < F.struct("y.n", "y.doc")
+    enough = (100 + percent) * F.least("x.left", "y.left") >= percent * (F.col("x.n") + F.col("y.n"))
+    same = F.col("x.shingle") == F.col("y.shingle")
+    pairs = smaller.join(starts.alias("y"), same & ordered & (F.col("x.root") != F.col("y.root")) & enough)
+    return pairs.select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")).distinct()
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs whose full sets are similar enough."""
     left = sets.select(F.col("doc").alias("a"), F.col("shingles").alias("set_a"))
@@ -144,6 +168,14 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(F.when(fits, similar)).select("a", "b")
 
 
+def _joined(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """Components after more links were found."""
+    links = cut_lineage(links)
+    if links.isEmpty():
+        return roots
+    return connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(links))
+
+
 def near_duplicates(
     docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -171,18 +203,13 @@ def near_duplicates(
     links = cut_lineage(_confirmed(_candidates(crowds), sets, percent))
     roots = connected_components(links)
 
-    more = []
-    for depth in DEEPER:
-        crowded = crowds.where(F.col("members") > SMALL_REGION)
-        if crowded.isEmpty():
-            break
-        crowds = _crowds(_regions(crowded.select("doc", "tree").join(firsts.select("doc", "sign"), "doc"), depth), roots)
-        more.append(cut_lineage(_confirmed(_candidates(crowds), sets, percent)))
-    if any(not found.isEmpty() for found in more):
-        edges = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
-        for found in more:
-            edges = edges.union(found)
-        roots = connected_components(edges)
+    crowded = crowds.where(F.col("members") > SMALL_REGION).select("doc", "tree")
+    if not crowded.isEmpty():
+        members = cut_lineage(crowded.join(firsts.select("doc", "sign"), "doc"))
+        split = _crowds(_regions(members, DEEPER), roots)
+        roots = _joined(roots, _confirmed(_candidates(split), sets, percent))
+        apart = _crowds(_regions(members, DEPTH), roots).select("doc", "root").distinct()
+        roots = _joined(roots, _confirmed(_remaining_pairs(apart, sets, percent), sets, percent))
 
     named = classes.join(roots.select(F.col("node").alias("first"), "root"), "first", "left").select(
         *same, F.coalesce("root", "first").alias("root")

@@ -79,3 +79,15 @@ def test_groups_equal_brute_force(spark, words, percent):
             assert (row.n_shingles, row.component_id) == (len(sets[row.doc_id]), expected[row.doc_id])
             assert row.kept == (row.component_id == row.doc_id)
     assert near_duplicates(docs.limit(0), words, percent).count() == 0
+
+
+def test_copies_of_edited_copies_are_found_in_a_crowd(spark):
+    rng = random.Random(4)
+    hub = [f"h{i}" for i in range(300)]
+    copies = [edited(rng, hub, 6).split() for _ in range(200)]
+    # made-up texts close to one edited copy each, and to nothing else
+    texts = [" ".join(hub), *map(" ".join, copies), *(edited(rng, copy, 7) for copy in copies[:60])]
+    far = [text for text in texts[201:] if 100 * len(shingles(text, 3) & shingles(texts[0], 3)) < 85 * len(shingles(text, 3) | shingles(texts[0], 3))]
+    assert len(far) > 50
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {row.component_id for row in near_duplicates(docs, 3, 85).collect()} == {0}
