@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcast.functions import local_weekday, norm_upper, on_dates, round_half_up, shift_label
@@ -118,19 +118,26 @@ def aligned_targets(zone_hourly: DataFrame, as_of: dt.date, days: int = BASELINE
     return with_shift(aligned)
 
 
-def drift_report(aligned: DataFrame, by: list[str], threshold: float = DRIFT_THRESHOLD_PCT) -> DataFrame:
-    """Mean old and new target per group, percent change and a flag beyond the threshold."""
+def drift_report(
+    aligned: DataFrame, by: list[str], threshold: float = DRIFT_THRESHOLD_PCT, more: dict[str, Column] | None = None
+) -> DataFrame:
+    """Mean old and new target per group, percent change and a flag beyond the threshold.
+
+    ``more`` names further aggregates to report beside them.
+    """
+    more = more or {}
     agg = aligned.groupBy(*by).agg(
         F.avg("old_target").alias("old_mean"),
         F.avg("new_target").alias("new_mean"),
         F.count(F.lit(1)).alias("n_rows"),
+        *[value.alias(name) for name, value in more.items()],
     )
     pct = F.when(F.col("old_mean").isNull() | (F.col("old_mean") == 0), F.lit(None)).otherwise(
         100.0 * (F.col("new_mean") - F.col("old_mean")) / F.col("old_mean")
     )
     flagged = F.coalesce((F.col("pct_change") > threshold) | (F.col("pct_change") < -threshold), F.lit(False))
     return agg.withColumn("pct_change", pct).withColumn("flagged", flagged).select(
-        *by, "old_mean", "new_mean", "pct_change", "flagged", "n_rows"
+        *by, "old_mean", "new_mean", "pct_change", "flagged", "n_rows", *more
     )
 
 
@@ -188,14 +195,15 @@ def refreshed_targets(
         )
     util = build_zone_utilisation(
         zone_hourly, read_table(spark, data_dir, "zone_clusters"), read_table(spark, data_dir, "blackouts"), as_of
-    ).groupBy("zone_code", "shift").agg(F.avg("ur").alias("ur"))
-    new = scored.join(util, ["zone_code", "shift"], "left")
-    new = impute_group_mean(new, "ur", ["city", "shift"])
+    ).groupBy("zone_code", norm_upper("city").alias("_city"), "shift").agg(F.avg("ur").alias("ur"))
+    # a zone without predicted utilisation has no target of its own
+    new = scored.withColumn("_city", norm_upper("city")).join(util, ["zone_code", "_city", "shift"])
     new = new.withColumn("new_target", F.col("ur") * F.try_divide(F.lit(60.0), F.col("capped_ret")))
-    new = new.groupBy("zone_code", "day_of_week", "hour_of_day").agg(F.avg("new_target").alias("new_target"))
+    new = new.groupBy("zone_code", "_city", "day_of_week", "hour_of_day").agg(F.avg("new_target").alias("new_target"))
 
     current = build_baseline_targets(zone_hourly, as_of).withColumnRenamed("throughput_target", "old_target")
-    rows = current.join(new, ["zone_code", "day_of_week", "hour_of_day"], "left")
+    current = current.withColumn("_city", norm_upper("city_name"))
+    rows = current.join(new, ["zone_code", "_city", "day_of_week", "hour_of_day"], "left")
     # every row, predicted or not, takes the label of its weekday and hour,
     # which is the label its peers of the same city, weekday and hour carry
     rows = with_shift(rows)
