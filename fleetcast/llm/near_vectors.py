@@ -3,10 +3,11 @@
 Every vector keeps a list of its nearest neighbours found so far.  The lists
 start from the leaves of a few random-projection trees and are refined by
 comparing neighbours of neighbours.  Neighbours at or above the threshold link
-vectors into components.  Where duplicates are many a list is too short to hold
-them, so the lists are enlarged at the end: all members of a component are
-compared, in blocks of bounded size.  A sample of vectors compared with all
-others audits the recall, and refinement goes on until it is high enough.
+vectors into components.  Where duplicates are many a list fills up with them, so
+it is enlarged by the nearest vectors outside the component found so far, until
+the last of these is below the threshold.  Links are counted by comparing all
+members of a component, in blocks of bounded size.  A sample of vectors compared
+with all others audits the recall, and refinement goes on until it is high enough.
 """
 
 from __future__ import annotations
@@ -47,26 +48,32 @@ def _usable(vectors: DataFrame, dtype: str) -> DataFrame:
     return vectors.mapInArrow(pack, "vec long, raw binary")
 
 
-def _best(nodes: np.ndarray, sims: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ``size`` most similar other members of a group for each member."""
+def _best(nodes: np.ndarray, roots: np.ndarray, sims: np.ndarray, size: int) -> list[tuple[np.ndarray, ...]]:
+    """The ``size`` most similar members of a group for each member, within its component and outside."""
     np.fill_diagonal(sims, -np.inf)
-    size = min(size, len(nodes) - 1)
-    near = np.argpartition(-sims, size - 1, axis=1)[:, :size]
-    rows = np.repeat(np.arange(len(nodes)), size)
-    return nodes[rows], nodes[near.ravel()], sims[rows, near.ravel()]
+    size, same, found = min(size, len(nodes) - 1), roots[:, None] == roots, []
+    for own in (True, False):
+        rows = np.flatnonzero((same == own).sum(axis=1) > own)
+        if len(rows):
+            part = np.where(same[rows] == own, sims[rows], -np.inf)
+            near = np.argpartition(-part, size - 1, axis=1)[:, :size]
+            best = np.take_along_axis(part, near, axis=1)
+            row, at = np.nonzero(best > -np.inf)
+            found.append((nodes[rows[row]], nodes[near[row, at]], best[row, at], np.full(len(row), own)))
+    return found
 
 
 def _compare_groups(groups: DataFrame, key: Column, buckets: int, dtype: str, size: int) -> DataFrame:
     """Neighbour candidates from groups of vectors; several groups share a Python call.
 
-    ``groups`` has the columns ``group``, ``node`` and ``raw``.  Returns ``a``,
-    ``b`` and their cosine ``sim``.
+    ``groups`` has the columns ``group``, ``node``, ``raw`` and ``root``.  Returns
+    ``a``, ``b``, their cosine ``sim`` and ``own``, whether they share a root.
     """
 
     def compare(table: pa.Table) -> pa.Table:
         order = np.lexsort((table["node"].to_numpy(), table["group"].to_numpy()))
         group, node = table["group"].to_numpy()[order], table["node"].to_numpy()[order]
-        raw = np.array(table["raw"].to_pylist(), object)[order]
+        raw, root = np.array(table["raw"].to_pylist(), object)[order], table["root"].to_numpy()[order]
         ends = [*np.flatnonzero(np.diff(group)) + 1, len(group)]
         found = []
         for start, end in zip([0, *ends], ends):
@@ -77,12 +84,12 @@ def _compare_groups(groups: DataFrame, key: Column, buckets: int, dtype: str, si
                 part = part[first]
                 if len(part) > 1:
                     unit = _unit(raw[part].tolist(), dtype)
-                    found.append(_best(node[part], unit @ unit.T, size))
-        columns = [np.concatenate(x) for x in zip(*found)] if found else [np.zeros(0, np.int64)] * 2 + [np.zeros(0)]
-        return pa.table({"a": columns[0], "b": columns[1], "sim": columns[2]})
+                    found += _best(node[part], root[part], unit @ unit.T, size)
+        columns = [np.concatenate(x) for x in zip(*found)] if found else [np.zeros(0, np.int64)] * 2 + [np.zeros(0), np.zeros(0, bool)]
+        return pa.table(dict(zip(("a", "b", "sim", "own"), columns)))
 
     bucket = F.pmod(F.xxhash64(key), F.lit(max(1, buckets))).alias("bucket")
-    return groups.withColumn("bucket", bucket).groupBy("bucket").applyInArrow(compare, "a long, b long, sim double")
+    return groups.withColumn("bucket", bucket).groupBy("bucket").applyInArrow(compare, "a long, b long, sim double, own boolean")
 
 
 def _split(groups: DataFrame, keys: list[str], limit: int) -> DataFrame:
@@ -112,25 +119,38 @@ def _tree_leaves(nodes: DataFrame, sample: list[bytes], total: int, trees: int,
                 codes[:, rows] = (above @ (1 << np.arange(bits))).T + (int(length) << 40)
             for tree in range(trees):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(node), tree)), pa.array(codes[tree]), batch.column(0), batch.column(1)],
-                    names=["tree", "leaf", "node", "raw"],
+                    [pa.array(np.full(len(node), seed * trees + tree)), pa.array(codes[tree]), *batch.columns],
+                    names=["tree", "leaf", "node", "raw", "root"],
                 )
 
-    return nodes.select("node", "raw").mapInArrow(code, "tree long, leaf long, node long, raw binary")
+    return nodes.select("node", "raw", "root").mapInArrow(code, "tree long, leaf long, node long, raw binary, root long")
 
 
 def _nearest(candidates: DataFrame, size: int) -> DataFrame:
-    """Neighbour lists: the ``size`` best candidates of each vector."""
-    pairs = candidates.groupBy("a", "b").agg(F.max("sim").alias("sim"))
-    lists = pairs.groupBy("a").agg(F.slice(F.sort_array(F.collect_list(F.struct("sim", "b")), asc=False), 1, size).alias("near"))
-    return lists.select("a", F.explode("near").alias("x")).select("a", "x.b", "x.sim")
+    """Neighbour lists: the ``size`` best candidates of each vector, within its component and outside."""
+    pairs = candidates.groupBy("a", "b", "own").agg(F.max("sim").alias("sim"))
+    lists = pairs.groupBy("a", "own").agg(F.slice(F.sort_array(F.collect_list(F.struct("sim", "b")), asc=False), 1, size).alias("near"))
+    return lists.select("a", "own", F.explode("near").alias("x")).select("a", "x.b", "x.sim", "own")
+
+
+def _relabel(lists: DataFrame, roots: DataFrame) -> DataFrame:
+    """Neighbour lists with ``own`` by the given components."""
+    for end in ("a", "b"):
+        lists = lists.join(roots.select(F.col("node").alias(end), F.col("root").alias(f"{end}_root")), end, "left")
+    return lists.select("a", "b", "sim", (F.coalesce("a_root", "a") == F.coalesce("b_root", "b")).alias("own"))
+
+
+def _crowded(lists: DataFrame, threshold: float, size: int) -> bool:
+    """Whether a list is full of links, which may hide links to further components."""
+    outside = lists.where("not own").groupBy("a").agg(F.count("*").alias("n"), F.min("sim").alias("last"))
+    return not outside.where((F.col("n") >= size) & (F.col("last") >= threshold)).isEmpty()
 
 
 def _neighbours_of_neighbours(lists: DataFrame, nodes: DataFrame, total: int, dtype: str, size: int) -> DataFrame:
     """Compare vectors that share a neighbour, in either direction."""
     around = lists.select(F.col("a").alias("centre"), F.col("b").alias("node")).union(lists.select("b", "a"))
     around = around.union(nodes.select("node", "node")).distinct()
-    members = _split(around, ["centre"], 64).join(nodes.select("node", "raw"), "node")
+    members = _split(around, ["centre"], 64).join(nodes.select("node", "raw", "root"), "node")
     return _compare_groups(members, F.col("group"), total // 64, dtype, size)
 
 
@@ -223,18 +243,25 @@ def near_duplicates(
     sample = [(row.node, bytes(row.raw)) for row in drawn]
     truth = _true_links(nodes, sample, threshold, dtype)
 
-    leaves = _split(_tree_leaves(nodes, [raw for _, raw in sample], total, trees, dtype, seed=1), ["tree", "leaf"], 4 * LEAF)
-    lists = cut_lineage(_nearest(_compare_groups(leaves, F.col("group"), trees * total // (8 * LEAF), dtype, neighbours), neighbours))
+    lists = roots = None
     for turn in range(1, max_rounds + 1):
-        better = _neighbours_of_neighbours(lists, nodes, total, dtype, neighbours)
+        known = nodes.withColumn("root", F.col("node"))
+        if lists is not None:
+            known = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+            lists = _relabel(lists, roots)
+        leaves = _split(_tree_leaves(known, [raw for _, raw in sample], total, trees, dtype, seed=turn), ["tree", "leaf"], 4 * LEAF)
+        fresh = _compare_groups(leaves, F.col("group"), trees * total // (8 * LEAF), dtype, neighbours)
+        lists = cut_lineage(_nearest(lists.union(fresh) if lists is not None else fresh, neighbours))
+        better = _neighbours_of_neighbours(lists, known, total, dtype, neighbours)
         lists = cut_lineage(_nearest(lists.union(better), neighbours))
-        roots = connected_components(lists.where(F.col("sim") >= threshold).select("a", "b"))
+        edges = lists.where(F.col("sim") >= threshold).select("a", "b")
+        roots = connected_components(edges.union(roots.select("node", "root")) if roots is not None else edges)
         links = cut_lineage(_count_links(nodes, roots, threshold, dtype))
         found = {row.node: row.links for row in links.where(F.col("node").isin(list(truth))).collect()}
         recall = sum(found.values()) / max(1, sum(truth.values())) if any(truth.values()) else 1.0
         if report:
             report(turn, recall)
-        if recall >= target_recall:
+        if recall >= target_recall and not _crowded(lists, threshold, neighbours):
             break
 
     known = (

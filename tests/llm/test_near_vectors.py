@@ -31,3 +31,13 @@ def test_links_equal_brute_force(spark):
     assert right > 0.99 and recalls[-1] >= 0.98
     assert all(r.n_links <= counts[i] and r.kept == (r.component_id == i) for i, r in rows_by_id.items())
     assert near_duplicates(table.limit(0)).count() == 0
+
+
+def test_dense_groups_near_each_other_are_one(spark):
+    rng = np.random.default_rng(3)
+    centres = np.eye(16)[0], np.eye(16)[0] * 0.97 + np.eye(16)[1] * (1 - 0.97**2) ** 0.5
+    vectors = np.concatenate([centre + rng.normal(size=(50, 16)) * 0.002 for centre in centres])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert (unit @ unit.T >= 0.95).all()
+    table = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    assert {(r.n_links, r.component_id) for r in near_duplicates(table).collect()} == {(99, 0)}
