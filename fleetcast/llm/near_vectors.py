@@ -13,6 +13,7 @@ with all others audits the recall, and refinement goes on until it is high enoug
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -171,7 +172,7 @@ def _count_links(nodes: DataFrame, roots: DataFrame, threshold: float, dtype: st
     packs = max(1, members.count() // BLOCK)
     pack = F.when(F.col("large").isNull(), F.pmod(F.xxhash64("root"), F.lit(packs)))
 
-    def count(table: pa.Table) -> pa.Table:
+    def compare(table: pa.Table) -> pa.Table:
         node, n, root, chunk = (table[name].to_numpy() for name in ("node", "n", "root", "chunk"))
         raw, links = table["raw"].to_pylist(), np.zeros(len(node), np.int64)
         lengths = np.array([len(x) for x in raw])
@@ -185,7 +186,7 @@ def _count_links(nodes: DataFrame, roots: DataFrame, threshold: float, dtype: st
             links[rows] = near @ n[rows]
         return pa.table({"node": node, "links": links})
 
-    grouped = blocks.withColumn("pack", pack).groupBy("large", "pack", "low", "high").applyInArrow(count, "node long, links long")
+    grouped = blocks.withColumn("pack", pack).groupBy("large", "pack", "low", "high").applyInArrow(compare, "node long, links long")
     return grouped.groupBy("node").agg(F.sum("links").alias("links"))
 
 
@@ -217,7 +218,6 @@ def near_duplicates(
     neighbours: int = 8,
     trees: int = 6,
     target_recall: float = 0.98,
-    max_rounds: int = 6,
     audit_size: int = 500,
     report: Callable[[int, float], None] | None = None,
 ) -> DataFrame:
@@ -228,8 +228,10 @@ def near_duplicates(
     by links) and ``kept`` (whether that is its own).  Vectors that are null,
     empty or zero, or hold null or non-finite components, link with nothing, and
     neither do vectors of different lengths.  Rows without an id are kept and
-    have no component.  ``report`` receives the round and its audited recall;
-    about ``audit_size`` vectors are drawn by hash for the audit.
+    have no component.  The search ends when vectors with links have found
+    ``target_recall`` of them on average, so that large groups do not hide missed
+    pairs.  ``report`` receives the round and its audited recall; about
+    ``audit_size`` vectors are drawn by hash for the audit.
     """
     dtype = "<f4" if vectors.schema[vector_col].dataType.elementType.typeName() == "float" else "<f8"
     usable = cut_lineage(_usable(vectors.select(F.col(id_col).cast("long").alias("vec"), F.col(vector_col).alias("value")), dtype))
@@ -241,10 +243,11 @@ def near_duplicates(
     share = min(1.0, audit_size / max(1, total))
     drawn = nodes.where(F.pmod(F.xxhash64("node"), F.lit(1_000_000)) < share * 1_000_000).select("node", "raw").collect()
     sample = [(row.node, bytes(row.raw)) for row in drawn]
-    truth = _true_links(nodes, sample, threshold, dtype)
+    # a link within rounding of the threshold may be none in another block
+    truth = {node: links for node, links in _true_links(nodes, sample, threshold + 1e-9, dtype).items() if links}
 
     lists = roots = None
-    for turn in range(1, max_rounds + 1):
+    for turn in count(1):  # new trees each time: every link is found sooner or later
         known = nodes.withColumn("root", F.col("node"))
         if lists is not None:
             known = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -258,7 +261,7 @@ def near_duplicates(
         roots = connected_components(edges.union(roots.select("node", "root")) if roots is not None else edges)
         links = cut_lineage(_count_links(nodes, roots, threshold, dtype))
         found = {row.node: row.links for row in links.where(F.col("node").isin(list(truth))).collect()}
-        recall = sum(found.values()) / max(1, sum(truth.values())) if any(truth.values()) else 1.0
+        recall = float(np.mean([min(1.0, found.get(node, 0) / links) for node, links in truth.items()])) if truth else 1.0
         if report:
             report(turn, recall)
         if recall >= target_recall and not _crowded(lists, threshold, neighbours):

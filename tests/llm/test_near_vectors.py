@@ -41,3 +41,14 @@ def test_dense_groups_near_each_other_are_one(spark):
     assert (unit @ unit.T >= 0.95).all()
     table = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
     assert {(r.n_links, r.component_id) for r in near_duplicates(table).collect()} == {(99, 0)}
+
+
+def test_a_large_group_does_not_hide_missed_pairs(spark):
+    rng = np.random.default_rng(4)
+    base = rng.normal(size=(600, 32))
+    vectors = [*base, *(base + rng.normal(size=base.shape) * 0.2), *(base[0] + rng.normal(size=(400, 32)) * 0.05)]
+    unit = np.array(vectors) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    pairs = [i for i in range(1, 600) if unit[i] @ unit[600 + i] >= 0.95]
+    table = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = near_duplicates(table, neighbours=2, trees=1, audit_size=len(vectors)).where("n_links > 0").select("vec_id").collect()
+    assert len({r.vec_id for r in got} & set(pairs)) > 0.95 * len(pairs) > 400
