@@ -26,16 +26,17 @@ _COMMON_SHARE = 0.2
 
 
 def _lines(docs: DataFrame, min_tokens: int, depth: int) -> DataFrame:
-    """Lines of at least ``min_tokens`` tokens, with their leaf in the tree."""
+    """Lines that are not blank, with their leaf in the tree."""
     split = docs.select(
         "doc", F.xxhash64("text").alias("version"), F.octet_length("text").alias("chars"), F.posexplode(F.split("text", "\n")).alias("pos", "raw")
     )
-    # counted before masking, so that the filter does not need the pattern
     line = F.trim("raw")
     size = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+    # a short line may be a whole sentence without spaces: only its digits vary
+    masked = F.when(size >= min_tokens, F.regexp_replace(line, r"[0-9][^ ]*+", VARIABLE)).otherwise(F.regexp_replace(line, r"[0-9]++", VARIABLE))
     return (
-        split.where(size >= min_tokens)
-        .select("*", size.alias("size"), F.regexp_replace(line, r"[0-9][^ ]*+", VARIABLE).alias("tokens"))
+        split.where(F.btrim("raw", F.lit(" \t\r")) != "")
+        .select("*", size.alias("size"), masked.alias("tokens"))
         .select(
             "doc", "version", "chars", "pos", "size", F.octet_length("raw").alias("length"), "tokens",
             F.xxhash64("size", F.substring_index("tokens", " ", depth)).alias("leaf"), F.xxhash64("tokens").alias("line"),
@@ -90,8 +91,8 @@ def drop_recurring_lines(
 
     The first line of each template, by document id and position, stays.
     Documents count if at least ``min_own`` of their text does not recur.  Lines
-    under ``min_tokens`` tokens always stay; those under ``min_varied_tokens``
-    must agree in all tokens without digits.
+    under ``min_tokens`` tokens must agree in all but their digits, those under
+    ``min_varied_tokens`` in all tokens without digits.  Blank lines stay.
 
     Returns all rows and columns, the text without the dropped lines, and their
     number in ``count_col`` (replaced if it exists).  Null texts stay null.

@@ -33,3 +33,16 @@ def test_boilerplate_goes_and_content_stays(spark):
     assert (text[200], text[201], text[None], text[202], text[203]) == (None, "", "mine alone it is", "x" * 200_000, "")
     assert [r.dropped_lines for r in got if r.doc_id == 5] == [3, 3]
     assert drop_recurring_lines(docs.limit(0)).count() == 0
+
+
+def _prose(rng, words):
+    return " ".join("".join(rng.choice("abcdefghij") for _ in range(6)) for _ in range(words))
+
+
+def test_short_lines_and_lines_without_spaces_count(spark):
+    rng = random.Random(7)
+    notice = "版权所有未经许可不得转载第"
+    own = [f"{_prose(rng, 20)}\n2024年{_prose(rng, 9).replace(' ', '')}" for _ in range(6)]
+    docs = spark.createDataFrame([(i, f"{x}\n\nRead more\n\r\n{notice}{i}页") for i, x in enumerate(own)], "doc_id long, text string")
+    text = {r.doc_id: r.text for r in drop_recurring_lines(docs).collect()}
+    assert text == {i: f"{x}\n\nRead more\n\r\n{notice}0页" if i == 0 else f"{x}\n\n\r" for i, x in enumerate(own)}
