@@ -8,7 +8,8 @@ the others are variable.  A line that is mostly template is known by it, any
 other by itself.
 
 Copies of a whole document repeat all their lines, but that makes no boilerplate
-of them: templates count only in documents that also have content of their own.
+of them: documents with little content of their own are grouped by similarity, and
+each group of copies counts once.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetcast.llm.near_text import near_duplicates
 from fleetcast.session import cut_lineage
 
 VARIABLE = "<*>"
@@ -75,6 +77,18 @@ def _templates(lines: DataFrame, counts: DataFrame, min_docs: int, min_constant:
     )
 
 
+def _voters(texts: DataFrame, recurring: DataFrame, min_own: float) -> DataFrame:
+    """``voter`` of each document: itself, or its group of copies if little of its text is its own."""
+    repeated = recurring.where("doc is not null").groupBy("doc", "version").agg(F.sum("length").alias("repeated"), F.max("chars").alias("chars"))
+    judged = cut_lineage(repeated.select("doc", "version", (F.col("repeated") <= (1 - min_own) * F.col("chars")).alias("own")))
+    versions = texts.select(F.xxhash64("text").alias("version"), "text")
+    copies = versions.join(judged.where("not own").select("version").distinct(), "version", "left_semi").dropDuplicates(["version"])
+    groups = near_duplicates(copies, id_col="version").select("version", "component_id")
+    return judged.join(groups, "version", "left").select(
+        "doc", "version", F.when(F.col("own"), F.xxhash64("doc")).otherwise(F.coalesce("component_id", "version")).alias("voter")
+    )
+
+
 def drop_recurring_lines(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -90,7 +104,8 @@ def drop_recurring_lines(
     """Remove lines whose template recurs in at least ``min_docs`` documents.
 
     The first line of each template, by document id and position, stays.
-    Documents count if at least ``min_own`` of their text does not recur.  Lines
+    Documents of which less than ``min_own`` does not recur count once for each
+    group of near-equal texts.  Lines
     under ``min_tokens`` tokens must agree in all but their digits, those under
     ``min_varied_tokens`` in all tokens without digits.  Blank lines stay.
 
@@ -110,11 +125,9 @@ def drop_recurring_lines(
     keys = ["leaf", "template"]
     often = _document_counts(named.where("doc is not null"), *keys).where(F.col("docs") >= min_docs).select(*keys)
     recurring = cut_lineage(named.join(often, keys))
-    own = (
-        recurring.where("doc is not null").groupBy("doc", "version").agg(F.sum("length").alias("repeated"), F.max("chars").alias("chars"))
-        .where(F.col("repeated") <= (1 - min_own) * F.col("chars")).select("doc", "version")
-    )
-    boilerplate = _document_counts(recurring.join(own, ["doc", "version"], "left_semi"), *keys).where(F.col("docs") >= min_docs)
+    voters = _voters(texts, recurring, min_own)
+    votes = recurring.join(voters, ["doc", "version"]).select(*keys, F.col("voter").alias("doc"))
+    boilerplate = _document_counts(votes, *keys).where(F.col("docs") >= min_docs)
     first = recurring.where("doc is not null").groupBy(*keys).agg(F.min(F.struct("doc", "version", "pos")).alias("first"))
     lost = recurring.join(boilerplate.join(first, keys), keys).where(~F.struct("doc", "version", "pos").eqNullSafe(F.col("first")))
     dropped = cut_lineage(

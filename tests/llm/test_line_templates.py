@@ -46,3 +46,14 @@ def test_short_lines_and_lines_without_spaces_count(spark):
     docs = spark.createDataFrame([(i, f"{x}\n\nRead more\n\r\n{notice}{i}页") for i, x in enumerate(own)], "doc_id long, text string")
     text = {r.doc_id: r.text for r in drop_recurring_lines(docs).collect()}
     assert text == {i: f"{x}\n\nRead more\n\r\n{notice}0页" if i == 0 else f"{x}\n\n\r" for i, x in enumerate(own)}
+
+
+def test_notice_goes_from_short_pages_but_copies_stay(spark):
+    rng = random.Random(8)
+    notice, own = _prose(rng, 60), [_prose(rng, 20) for _ in range(12)]
+    article = [_prose(rng, 60) for _ in range(6)]
+    copies = ["\n".join([*article[:i], f"{article[i]} edited", *article[i + 1 :]]) for i in range(5)]
+    rows = [(i, f"{x}\n{notice}") for i, x in enumerate(own)] + [(100 + i, x) for i, x in enumerate(copies)]
+    text = {r.doc_id: r.text for r in drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [text[i] for i in range(12)] == [f"{own[0]}\n{notice}", *own[1:]]
+    assert [text[100 + i] for i in range(5)] == copies
