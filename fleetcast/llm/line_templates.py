@@ -2,10 +2,11 @@
 
 Lines are parsed with a fixed-depth template tree, as log messages are: the
 first level is the number of tokens, the next ones are the leading tokens, and
-what follows the first digit of a token is variable.  Within a leaf a token that
-a good part of the documents has at the same position belongs to the template;
-the others are variable.  A line that is mostly template is known by it, any
-other by itself.
+what follows the first digit of a token is variable.  Lines of one template differ
+in few tokens, so that they agree in at least one of a few segments: lines of a leaf
+that share a segment form a cluster.  Within a cluster a token that a good part of
+the documents has at the same position belongs to the template; the others are
+variable.  A line that is mostly template is known by it, any other by itself.
 
 Copies of a whole document repeat all their lines, but that makes no boilerplate
 of them: documents with little content of their own are grouped by similarity, and
@@ -23,7 +24,7 @@ from fleetcast.session import cut_lineage
 VARIABLE = "<*>"
 #: Rows of three numbers up to which a join sends them to all executors (12 MB).
 BROADCAST_ROWS = 500_000
-#: Share of a leaf's documents that must have a token for it to be constant.
+#: Share of a cluster's documents that must have a token for it to be constant.
 _COMMON_SHARE = 0.2
 
 
@@ -57,24 +58,50 @@ def _document_counts(lines: DataFrame, *keys: str) -> DataFrame:
     return lines.select(*keys, "doc").distinct().groupBy(*keys).agg(F.count("*").alias("docs"))
 
 
-def _templates(lines: DataFrame, counts: DataFrame, min_docs: int, min_constant: float) -> DataFrame:
-    """Template of each line (``leaf``, ``line``) that is mostly constant in its leaf."""
+def _clusters(distinct: DataFrame, min_docs: int, min_constant: float, depth: int) -> DataFrame:
+    """Clusters of each line, with their documents; one more segment than tokens that may vary."""
+    words = F.split("tokens", " ")
+    varied = F.floor(F.size(words) * (1 - min_constant) + 1e-9).cast("int")
+    cut = distinct.select("leaf", "line", "docs", words.alias("words"), (varied + 1).alias("parts"), F.greatest(F.size(words) - depth, F.lit(0)).alias("rest"))
+
+    def segment(part: Column) -> Column:
+        start, end = (F.floor(at * F.col("rest") / F.col("parts")).cast("int") for at in (part, part + 1))
+        return F.xxhash64(F.slice("words", start + depth + 1, end - start))
+
+    segments = cut.select("leaf", "line", "docs", F.posexplode(F.transform(F.sequence(F.lit(0), F.col("parts") - 1), segment)).alias("part", "segment"))
+    keys = ["leaf", "part", "segment"]
+    shared = segments.groupBy(*keys).agg(
+        F.sum("docs").alias("cluster_docs"), F.count("*").alias("lines"), F.sum(F.col("line").cast("decimal(38,0)")).alias("members")
+    )
+    # segments shared by the same lines are one cluster
+    several = shared.where((F.col("cluster_docs") >= min_docs) & (F.col("lines") > 1)).select(*keys, "cluster_docs", F.xxhash64("leaf", "members").alias("cluster"))
+    return segments.join(several, keys).select("leaf", "line", "cluster", "cluster_docs").distinct()
+
+
+def _templates(lines: DataFrame, counts: DataFrame, min_docs: int, min_constant: float, depth: int) -> DataFrame:
+    """Template of each line (``leaf``, ``line``) that is mostly constant in a cluster; the most frequent one if it has several."""
     leaves = counts.groupBy("leaf").agg(F.sum("docs").alias("docs"), F.count("*").alias("lines"))
-    varied = _sized(leaves.where((F.col("docs") >= min_docs) & (F.col("lines") > 1)).select("leaf", F.col("docs").alias("leaf_docs")))
-    known = lines.join(varied, "leaf", "left_semi")
+    varied = _sized(leaves.where((F.col("docs") >= min_docs) & (F.col("lines") > 1)).select("leaf"))
     # each different line once, weighted by its documents
-    distinct = known.dropDuplicates(["leaf", "line"]).select("leaf", "line", "tokens").join(counts, ["leaf", "line"])
-    tokens = cut_lineage(distinct.select("leaf", "line", "docs", F.posexplode(F.split("tokens", " ")).alias("at", "token")))
-    common = F.greatest(F.lit(min_docs), F.col("leaf_docs") * _COMMON_SHARE)
-    seen = tokens.groupBy("leaf", "at", "token").agg(F.sum("docs").alias("seen"))
-    constant = seen.join(varied, "leaf").where(F.col("seen") >= common).drop("leaf_docs")
-    parsed = tokens.join(constant, ["leaf", "at", "token"], "left")
+    known = lines.join(varied, "leaf", "left_semi").dropDuplicates(["leaf", "line"]).select("leaf", "line", "tokens")
+    distinct = cut_lineage(known.join(counts, ["leaf", "line"]))
+    clusters = _clusters(distinct, min_docs, min_constant, depth)
+    tokens = cut_lineage(
+        distinct.join(clusters, ["leaf", "line"])
+        .select("leaf", "line", "docs", "cluster", "cluster_docs", F.posexplode(F.split("tokens", " ")).alias("at", "token"))
+    )
+    common = F.greatest(F.lit(min_docs), F.col("cluster_docs") * _COMMON_SHARE)
+    seen = tokens.groupBy("cluster", "cluster_docs", "at", "token").agg(F.sum("docs").alias("seen"))
+    constant = seen.where(F.col("seen") >= common).drop("cluster_docs")
+    parsed = tokens.join(constant, ["cluster", "at", "token"], "left")
     fixed: Column = F.col("seen").isNotNull() & ~F.col("token").endswith(VARIABLE)
     template = F.sum(F.when(F.col("seen").isNotNull(), F.xxhash64("at", "token")).otherwise(0).cast("decimal(38,0)"))
-    return (
-        parsed.groupBy("leaf", "line").agg(F.avg(fixed.cast("int")).alias("share"), F.xxhash64(template).alias("template"))
-        .where(F.col("share") >= min_constant).drop("share")
+    found = cut_lineage(
+        parsed.groupBy("leaf", "line", "docs", "cluster").agg(F.avg(fixed.cast("int")).alias("share"), F.xxhash64(template).alias("template"))
+        .where(F.col("share") >= min_constant).select("leaf", "line", "docs", "template").distinct()
     )
+    sizes = found.groupBy("leaf", "template").agg(F.sum("docs").alias("size"))
+    return found.join(sizes, ["leaf", "template"]).groupBy("leaf", "line").agg(F.max_by("template", F.struct("size", "template")).alias("template"))
 
 
 def _voters(texts: DataFrame, recurring: DataFrame, min_own: float) -> DataFrame:
@@ -119,7 +146,7 @@ def drop_recurring_lines(
     found = cut_lineage(lines.drop("tokens"))
     long = F.col("size") >= min_varied_tokens
     counts = _document_counts(found.where(long & F.col("doc").isNotNull()), "leaf", "line")
-    templates = cut_lineage(_templates(lines.where(long), counts, min_docs, min_constant))
+    templates = cut_lineage(_templates(lines.where(long), counts, min_docs, min_constant, depth))
 
     named = found.join(templates, ["leaf", "line"], "left").withColumn("template", F.coalesce("template", "line")).drop("line")
     keys = ["leaf", "template"]

@@ -57,3 +57,12 @@ def test_notice_goes_from_short_pages_but_copies_stay(spark):
     text = {r.doc_id: r.text for r in drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert [text[i] for i in range(12)] == [f"{own[0]}\n{notice}", *own[1:]]
     assert [text[100 + i] for i in range(5)] == copies
+
+
+def test_template_is_found_among_many_lines_with_its_opening(spark):
+    rng = random.Random(9)
+    thanks = [f"Thanks to our reader {_prose(rng, 1)} for sending in this picture" for _ in range(40)]
+    others = [f"Thanks to our {_prose(rng, 7)}" for _ in range(400)]
+    rows = [(i, f"{_prose(rng, 20)}\n{line}") for i, line in enumerate(thanks + others)]
+    got = drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in got if r.dropped_lines} == set(range(1, 40))
