@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcast.llm import byte_bpe, decontaminate, language_id, line_templates, near_text, near_vectors, secret_scan, sharding, token_counts, warc
+from fleetcast.llm import byte_bpe, decontaminate, language_id, line_templates, near_text, near_vectors, repeated_text, secret_scan, sharding, source_audit, token_counts, warc
 from fleetcast.session import shared_dir
 
 
@@ -88,3 +88,17 @@ def clean_recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the boilerplate lines that it shares with others."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return line_templates.drop_recurring_lines(docs)
+
+
+def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte passages of earlier ones."""
+    cut = repeated_text.remove_repeated_passages(_table(spark, data_dir, "documents"))
+    return cut.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def audit_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which."""
+    return source_audit.audit_sources(_table(spark, data_dir, "documents"))
