@@ -220,6 +220,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "d
                 names=["doc", "n_bytes", "spans", "kept"],
             )
 
-    joined = texts.join(cuts, "doc", "left").select("doc", "text", "phrases", "passages")
-    result = joined.mapInArrow(cut, "doc long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
+    # the texts dealt out for the first join serve this one too
+    joined = known.join(cuts, "doc", "left").select("doc", "text", "phrases", "passages")
+    hashes = F.lit(None).cast("array<long>")
+    nobody = texts.where("doc is null").select("doc", "text", hashes.alias("phrases"), hashes.alias("passages"))
+    result = joined.union(nobody).mapInArrow(cut, "doc long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
     return result.withColumnRenamed("doc", id_col)
