@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 
@@ -43,3 +43,44 @@ def null_profile(df: DataFrame) -> DataFrame:
     return stacked.withColumn("null_pct", pct).withColumn("null_rank", rank).select(
         "column_name", F.col("null_count").cast("bigint"), "null_pct", "null_rank"
     )
+
+
+class StageTotals:
+    """Rows, missing values and sums of each stage of a job, gathered while it runs.
+
+    ``watch`` marks a stage of a plan, whose totals arrive when the plan's result is
+    written; no stage is computed twice for them.
+    """
+
+    def __init__(self) -> None:
+        self._stages: dict[str, Observation | dict] = {}
+        self._last: DataFrame | None = None
+
+    @staticmethod
+    def _metrics(old: str | None, new: str | None) -> list[Column]:
+        none = F.max(F.lit(None).cast("double"))
+        total = [F.coalesce(F.sum(F.col(name)), F.lit(0.0)) if name else none for name in (old, new)]
+        missing = F.count_if(F.col(new).isNull()) if new else F.max(F.lit(None).cast("long"))
+        return [F.count(F.lit(1)).alias("row_count"), missing.alias("missing"), total[0].alias("old_sum"), total[1].alias("new_sum")]
+
+    def watch(self, rows: DataFrame, stage: str, old: str | None, new: str | None) -> DataFrame:
+        """``rows``, whose totals of the columns ``old`` and ``new`` are to be gathered."""
+        self._stages[stage] = Observation()
+        return rows.observe(self._stages[stage], *self._metrics(old, new))
+
+    def add(self, rows: DataFrame, stage: str, old: str | None, new: str | None) -> None:
+        """Count a written table."""
+        self._last = rows
+        self._stages[stage] = rows.agg(*self._metrics(old, new)).first().asDict()
+
+    def report(self, baseline: str, tolerance: float = 1e-6) -> DataFrame:
+        """One row per stage; later ones are flagged if rows or old sum differ from ``baseline``."""
+        found = {stage: kept if isinstance(kept, dict) else kept.get for stage, kept in self._stages.items()}
+        sound, rows = found[baseline], []
+        after = list(found).index(baseline)
+        for at, (stage, kept) in enumerate(found.items()):
+            moved = abs((kept["old_sum"] or 0.0) - sound["old_sum"]) > tolerance * abs(sound["old_sum"])
+            flagged = at > after and (kept["row_count"] != sound["row_count"] or moved)
+            rows.append((at + 1, stage, kept["row_count"], kept["missing"], kept["old_sum"], kept["new_sum"], flagged))
+        schema = "position int, stage string, row_count long, missing long, old_sum double, new_sum double, flagged boolean"
+        return self._last.sparkSession.createDataFrame(rows, schema)

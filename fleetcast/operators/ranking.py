@@ -61,3 +61,45 @@ def top_k_per_group(
 ) -> DataFrame:
     """Rows whose rank in their group is at most ``k`` (a column, may vary by group)."""
     return group_rank(df, group_cols, order, rank_col).where(F.col(rank_col) <= k)
+
+
+#: Ranges that one counting pass splits a set of keys into.
+_RANGES = 4096
+
+
+def _nth_key(rows: DataFrame, key: str, n: int, low: int, high: int) -> int:
+    """The ``n``-th smallest of distinct whole keys between ``low`` and ``high``, found by counting."""
+    while low < high:
+        width = -(-(high - low + 1) // _RANGES)
+        part = F.floor((F.col(key) - low) / width).cast("long")
+        counts = rows.where(F.col(key).between(low, high)).groupBy(part.alias("part")).count().collect()
+        for part, found in sorted(counts):
+            if n <= found:
+                break
+            n -= found
+        low, high = low + part * width, min(high, low + (part + 1) * width - 1)
+    return low
+
+
+def take_highest(rows: DataFrame, score: str, key: str, k: int) -> DataFrame:
+    """The ``k`` rows of highest ``score``, ties by smallest ``key``, without sorting them.
+
+    Rows are counted per score, which gives the last score that fits; if only some of
+    its rows do, their keys are counted in ever smaller ranges until the last key that
+    fits is known.  The result is a filter.  Scores and keys are whole numbers; keys
+    are distinct, and different scores so few that their counts fit into the driver.
+    Read ``rows`` from a written table, as each pass scans them.
+    """
+    counts = rows.groupBy(score).agg(F.count(F.lit(1)), F.min(key), F.max(key)).collect()
+    left = k
+    for last, found, low, high in sorted(counts, reverse=True):
+        if left <= 0:
+            break
+        if found > left:
+            tied = rows.where(F.col(score) == last)
+            fits = F.col(key) <= _nth_key(tied, key, left, low, high)
+            return rows.where((F.col(score) > last) | ((F.col(score) == last) & fits))
+        left -= found
+    else:
+        return rows
+    return rows.where(F.col(score) > last)

@@ -2,18 +2,19 @@
 
 Every operator is a ``groupBy().agg`` over the groups followed by an equi-join
 of the (one row per group) result back to the rows, or a window partitioned
-by a small group.  Exact percentiles buffer a group's distinct values, which
-is fine for the per-cluster and per-city groups they are used on.
+by a small group.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcast.functions import clip
+from fleetcast.session import cut_lineage
 
 # Machine epsilon of a double: the floor of |y| in the percentage error.
 EPSILON = 2.220446049250313e-16
@@ -56,13 +57,59 @@ def exact_percentile(df: DataFrame, keys: Sequence[str], value: str, p: float |
     return picked.select(*keys, result.alias(out))
 
 
+#: Different values that one task puts in order, and ranges that more are split into.
+_MOST_VALUES, _RANGES = 100_000, 1024
+
+
+def _half(value: Column) -> Column:
+    """Half a value, so that differences cannot overflow; infinity and NaN become the largest ones."""
+    most = F.lit(sys.float_info.max)
+    return F.greatest(F.least(F.nanvl(value, most), most), -most) / 2
+
+
 def group_quantiles(
-    df: DataFrame, by: Sequence[str], col: str, levels: Sequence[float], prefix: str
+    df: DataFrame, by: Sequence[str], col: str, levels: Sequence[float], prefix: str, most_values: int = _MOST_VALUES
 ) -> DataFrame:
-    """Exact percentiles (linear interpolation) of ``col`` per group."""
-    q = F.percentile(F.col(col), list(levels))
-    out = df.groupBy(*by).agg(q.alias("_q"))
-    return out.select(*by, *[F.col("_q")[i].alias(f"{prefix}{i}") for i in range(len(levels))])
+    """Exact percentiles (linear interpolation) of ``col`` per group, of any number of values.
+
+    Each percentile lies between two ranks.  Where a group has more than
+    ``most_values`` different values, these are counted in ranges, only the range that
+    holds the rank is kept and split again, until few enough are left to be put in
+    order.  No task ever holds a whole group.
+    """
+    by, value = list(by), F.col("_v")
+    values = cut_lineage(df.where(F.col(col).isNotNull()).groupBy(*by, F.col(col).cast("double").alias("_v")).agg(F.count("*").alias("_n")))
+    groups = values.groupBy(*by).agg(F.sum("_n").alias("_all"), F.count("*").alias("_many"), F.min("_v").alias("_low"), F.max("_v").alias("_high"))
+    positions = F.array(*(F.lit(float(level)) * (F.col("_all") - 1) for level in levels))
+    ends = F.flatten(F.transform(positions, lambda p: F.array(F.floor(p), F.ceil(p))))
+    # ``_rank`` counts from 0 within the range from ``_low`` to ``_high``
+    wanted = cut_lineage(
+        groups.select(*by, "_many", "_low", "_high", F.explode(F.array_distinct(ends)).alias("_end")).withColumn("_rank", F.col("_end"))
+    )
+    inside = value.between(F.col("_low"), F.col("_high"))
+    keys = [*by, "_end"]
+    before = Window.partitionBy(*keys)
+    crowded = (F.col("_many") > most_values) & (F.col("_low") < F.col("_high"))
+    while not wanted.where(crowded).isEmpty():
+        at, low, high = (_half(x) for x in (value, F.col("_low"), F.col("_high")))
+        place = (at - low) / (high - low)
+        part = F.when(crowded, F.least(F.floor(place * _RANGES), F.lit(_RANGES - 1))).otherwise(0)
+        parts = values.join(wanted, by).where(inside).groupBy(*keys, "_rank", part.alias("_part")).agg(
+            F.sum("_n").alias("_n"), F.count("*").alias("_many"), F.min("_v").alias("_low"), F.max("_v").alias("_high")
+        )
+        upto = F.sum("_n").over(before.orderBy("_part"))
+        held = parts.withColumn("_upto", upto).where((F.col("_rank") < F.col("_upto")) & (F.col("_rank") >= F.col("_upto") - F.col("_n")))
+        wanted = cut_lineage(held.select(*by, "_many", "_low", "_high", "_end", (F.col("_rank") - F.col("_upto") + F.col("_n")).alias("_rank")))
+    ordered = values.join(wanted, by).where(inside).withColumn("_upto", F.sum("_n").over(before.orderBy("_v")))
+    found = ordered.where(F.col("_upto") > F.col("_rank")).groupBy(*keys).agg(F.min("_v").alias("_v"))
+    read = found.groupBy(*by).agg(F.map_from_entries(F.collect_list(F.struct("_end", "_v"))).alias("_at")).join(groups.select(*by, "_all"), by)
+
+    def percentile(level: float) -> Column:
+        p = F.lit(float(level)) * (F.col("_all") - 1)
+        low, high = (F.element_at("_at", end) for end in (F.floor(p), F.ceil(p)))
+        return F.when(F.floor(p) == F.ceil(p), low).otherwise((F.ceil(p) - p) * low + (p - F.floor(p)) * high)
+
+    return read.select(*by, *(percentile(level).alias(f"{prefix}{i}") for i, level in enumerate(levels)))
 
 
 def clip_to_quantiles(

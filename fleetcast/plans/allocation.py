@@ -8,8 +8,7 @@
 3. Greedy passes, cluster by cluster in configured order: the best-scoring
    unplaced riders are admitted within the cluster budget, then placed zone
    by zone within each zone budget.  Every rider costs the same hours, so a
-   pass is an exact top-k within the market, ranked without gathering the
-   market's riders in one task.
+   pass takes a known number of the best riders, found by counting scores.
 4. Riders left over go to their preferred zone with the largest staffing
    gap; riders placed outside both preferred regions are then moved.
 
@@ -25,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetcast.functions import first_token
-from fleetcast.operators.ranking import top_k_per_group
+from fleetcast.operators.ranking import take_highest, top_k_per_group
 from fleetcast.operators.relational import apply_changes
 from fleetcast.plans.demand import by_cluster, market_demand, write_extracts
 from fleetcast.plans.runs import PORT_SARVEL, MarketRun
@@ -267,52 +266,44 @@ def greedy_passes(inputs: AllocationInputs) -> DataFrame:
     """Cluster then zone passes; returns placed riders (rider_id, cluster, zone_code).
 
     Clusters run in ``cluster_pos`` order and zones in ``zone_pos`` order;
-    every round is an exact top-k within the market and its placements are
-    written to the shared folder before the next round starts.
+    every round takes the best-scoring riders that fit by counting, not sorting
+    them, from offers written to the shared folder.
     """
     run = inputs.run
     spark = inputs.preferences.sparkSession
     p, q = _hours_ratio(run)
-    order = [F.col("score").desc(), F.col("rider_id").asc()]
-    budgets = inputs.cluster_budgets.withColumn("_k", _riders_within(F.col("cluster_budget"), run))
+    budgets = inputs.cluster_budgets.select("cluster", "cluster_pos", _riders_within(F.col("cluster_budget"), run).alias("_k"))
     # exact zone capacity: floor(cluster_budget x needed x q / (cluster_needed x p))
-    zone_k = (
-        inputs.zone_budgets.join(inputs.cluster_budgets.select("cluster", F.col("needed").alias("_cn"), "cluster_budget"), "cluster")
-        .withColumn(
-            "_k",
-            F.when(
-                F.col("_cn") > 0,
-                F.call_function(
-                    "div",
-                    F.col("cluster_budget").cast("decimal(38,0)") * F.col("needed").cast("decimal(38,0)") * F.lit(q),
-                    F.col("_cn").cast("decimal(38,0)") * F.lit(p),
-                ),
-            ).otherwise(F.lit(0)).cast("bigint"),
-        )
-        .select("cluster", "zone_code", "zone_pos", "_k")
-    )
-    zone_k = cut_lineage(zone_k)
-    layout = inputs.topology.where(F.col("market") == run.market).groupBy("cluster_pos").agg(
-        F.max("zone_pos").alias("last_zone")
+    zone_k = inputs.zone_budgets.join(
+        inputs.cluster_budgets.select("cluster", "cluster_pos", F.col("needed").alias("_cn"), "cluster_budget"), "cluster"
+    ).withColumn(
+        "_k",
+        F.when(
+            F.col("_cn") > 0,
+            F.call_function(
+                "div",
+                F.col("cluster_budget").cast("decimal(38,0)") * F.col("needed").cast("decimal(38,0)") * F.lit(q),
+                F.col("_cn").cast("decimal(38,0)") * F.lit(p),
+            ),
+        ).otherwise(F.lit(0)).cast("bigint"),
     )
-    # the configured positions are a handful of integers per market
-    rounds = sorted((r["cluster_pos"], r["last_zone"]) for r in layout.collect())
+    # the clusters and zones of a market, as configured, and the riders that fit each
+    clusters = sorted((row.cluster_pos, row.cluster, row._k) for row in budgets.collect())
+    zones = sorted((row.cluster_pos, row.zone_pos, row.zone_code, row._k) for row in zone_k.collect())
 
     placed = spark.createDataFrame([], "rider_id bigint, cluster string, zone_code string")
-    riders = inputs.preferences.select("rider_id").withColumn("_market", F.lit(run.market))
+    riders = inputs.preferences.select("rider_id")
     zone_scores = inputs.zone_scores.select("rider_id", "zone_code", "score")
-    for cluster_pos, last_zone in rounds:
+    for cluster_pos, cluster, fits in clusters:
         pool = riders.join(placed.select("rider_id"), "rider_id", "left_anti")
-        cand = pool.join(inputs.cluster_scores.where(F.col("cluster_pos") == cluster_pos), "rider_id")
-        cand = cand.join(budgets.select("cluster", "_k"), "cluster")
-        admitted = top_k_per_group(cand, ["_market"], order, F.col("_k")).select("rider_id", "cluster", "_market")
-        # every admitted rider with a score for each zone of the cluster, written
-        # once; a zone round then filters one zone and drops riders placed so far
-        offers = cut_lineage(admitted.join(zone_k, "cluster").join(zone_scores, ["rider_id", "zone_code"]))
-        for zone_pos in range(last_zone + 1):
-            cand = offers.where(F.col("zone_pos") == zone_pos).join(placed.select("rider_id"), "rider_id", "left_anti")
-            new = top_k_per_group(cand, ["_market"], order, F.col("_k")).select("rider_id", "cluster", "zone_code")
-            placed = placed.unionByName(cut_lineage(new))
+        scores = inputs.cluster_scores.where(F.col("cluster") == cluster).select("rider_id", "score")
+        admitted = take_highest(cut_lineage(pool.join(scores, "rider_id")), "score", "rider_id", fits).select("rider_id")
+        for _, _, zone, fits in (zone for zone in zones if zone[0] == cluster_pos):
+            if fits > 0:
+                free = admitted.join(placed.select("rider_id"), "rider_id", "left_anti")
+                offers = cut_lineage(free.join(zone_scores.where(F.col("zone_code") == zone), "rider_id"))
+                new = take_highest(offers, "score", "rider_id", fits)
+                placed = placed.unionByName(new.select("rider_id", F.lit(cluster).alias("cluster"), "zone_code"))
     return placed
 
 
@@ -392,6 +383,38 @@ def roster_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.where(F.col("row_count") > 1)
 
 
+def build_roster_issues(roster: DataFrame, zone_regions: DataFrame) -> DataFrame:
+    """Placeholder riders, missing entries and preferences that name no region."""
+    issue = "struct<field: string, problem: string, value: string>"
+    none = F.lit(None).cast("string")
+
+    def found(when: Column, field: str, problem: str | Column, value: Column = none) -> Column:
+        problem = F.lit(problem) if isinstance(problem, str) else problem
+        return F.when(when, F.struct(F.lit(field).alias("field"), problem.alias("problem"), value.alias("value")).cast(issue))
+
+    def preference(field: str) -> Column:
+        word = F.nullif(F.regexp_extract(field, r"(\S+)", 1), F.lit(""))
+        missing = word.isNull() | (F.lower(word) == "nan")
+        return found(F.lit(True), field, F.when(missing, "missing").otherwise("unknown region"), word)
+
+    checks = F.array(
+        found(F.col("rider_id") <= 0, "rider_id", "placeholder"),
+        found(F.col("agency").isNull() | (F.trim("agency") == ""), "agency", "missing"),
+        preference("first_pref"), preference("second_pref"),
+    )
+    rows = roster.select("market", "rider_id", F.explode(F.array_compact(checks)).alias("_i")).select("market", "rider_id", "_i.*").distinct()
+    regions = zone_regions.where(F.col("region").isNotNull()).select("region").distinct()
+    unknown = F.col("problem") == "unknown region"
+    rows = rows.join(regions, unknown & (F.col("value") == F.col("region")), "left_anti")
+    alike = regions.groupBy(F.lower("region").alias("_lower")).agg(F.min("region").alias("suggestion"))
+    return rows.join(alike, F.when(unknown, F.lower("value")) == F.col("_lower"), "left").drop("_lower")
+
+
+def roster_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to mend in the roster before an allocation, with the region that a preference likely means."""
+    return build_roster_issues(read_table(spark, data_dir, "roster"), read_table(spark, data_dir, "zone_regions"))
+
+
 def sample_riders(spark: SparkSession, data_dir: str, run: MarketRun = PORT_SARVEL, n: int = 50, seed: int = 42) -> DataFrame:
     """A seeded uniform sample of ``n`` active riders per market, without replacement.
 
@@ -487,8 +510,7 @@ def final_allocation(inputs: AllocationInputs) -> DataFrame:
 
 
 def allocate(inputs: AllocationInputs, mode: str = "overwrite") -> DataFrame:
-    spark = inputs.preferences.sparkSession
-    write_extracts(inputs.needed_by_cluster, spark, inputs.run.market, inputs.source)
+    write_extracts(inputs.needed_by_cluster, inputs.run.market, inputs.source)
     final = final_allocation(inputs)
     name = "allocation_" + inputs.run.market.replace(" ", "_").lower()
     table = stage_table(final, name, mode, inputs.source)

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from fleetcast.functions import business_day, norm_upper
 from fleetcast.operators.relational import expand_over_axis
 from fleetcast.plans.runs import PORT_SARVEL, MarketRun
-from fleetcast.session import shared_dir
-from fleetcast.sources import read_table, stage_table, write_partitioned
+from fleetcast.sources import publish, read_table, stage_table
 from fleetcast.sources.tables import run_id
 
 # Business hours run from 07 to 30 (06 of the next calendar day).
@@ -134,15 +133,12 @@ def by_cluster(demand: DataFrame, topology: DataFrame, market: str) -> DataFrame
 def riders_needed_by_cluster(spark: SparkSession, data_dir: str, run: MarketRun = PORT_SARVEL) -> DataFrame:
     """Riders-needed rows per allocation cluster, written as one extract per cluster."""
     rows = by_cluster(market_demand(spark, data_dir, run), read_table(spark, data_dir, "topology"), run.market)
-    path = write_extracts(rows, spark, run.market, data_dir)
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return write_extracts(rows, run.market, data_dir)
 
 
-def write_extracts(rows: DataFrame, spark: SparkSession, market: str, source: str) -> str:
-    """One folder of riders-needed rows per cluster of the market."""
-    path = shared_dir(spark, "extracts", run_id(source), "riders_needed_" + market.replace(" ", "_").lower())
-    write_partitioned(rows, path, "cluster")
-    return path
+def write_extracts(rows: DataFrame, market: str, source: str) -> DataFrame:
+    """One folder of riders-needed rows per cluster of the market, read back."""
+    return publish(rows, "extracts", run_id(source), "riders_needed_" + market.replace(" ", "_").lower(), by="cluster")
 
 
 def top_zone_hours(spark: SparkSession, data_dir: str, run: MarketRun = PORT_SARVEL, n: int = 10) -> DataFrame:

@@ -10,6 +10,7 @@ the held-out month never feeds the fit.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.errors import AnalysisException
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from fleetcast.operators.stats import EPSILON, cap_by_group_quantile
 from fleetcast.plans.modelling_sets import MODEL_FEATURES, SLOT_KEYS, build_oot_set, build_scoring_set, build_training_set
+from fleetcast.plans.runs import SCORING_AS_OF
 from fleetcast.session import cut_lineage, shared_dir
 from fleetcast.sources import read_table, stage_table
 
@@ -132,11 +134,12 @@ def cap_predictions(scored: DataFrame) -> DataFrame:
     return cap_by_group_quantile(scored, PREDICTION, ["city"], CAP_QUANTILE, RET_FLOOR, "capped_ret")
 
 
-def score_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_slots(spark: SparkSession, data_dir: str, as_of: dt.date = SCORING_AS_OF) -> DataFrame:
+    """Predicted and capped RET of the slots open before ``as_of``, from features of its month."""
     deliveries = read_table(spark, data_dir, "deliveries")
     zone_hourly = read_table(spark, data_dir, "zone_hourly")
     model = load_or_train(spark, data_dir)
-    scored = predict(model, build_scoring_set(deliveries, zone_hourly), list(SLOT_KEYS))
+    scored = predict(model, build_scoring_set(deliveries, zone_hourly, as_of), list(SLOT_KEYS))
     return cap_predictions(scored)
 
 

@@ -17,8 +17,8 @@ from fleetcast.plans.demand import market_demand
 from fleetcast.plans.modelling_sets import MODEL_FEATURES, build_scoring_set, build_training_set
 from fleetcast.plans.runs import PORT_SARVEL, SCORING_AS_OF, MarketRun
 from fleetcast.plans.targets import BASELINE_DAYS, TARGET_KEYS, drift_report, refreshed_targets
-from fleetcast.session import cut_lineage, shared_dir
-from fleetcast.sources import read_table, write_csv
+from fleetcast.session import cut_lineage
+from fleetcast.sources import publish, read_table
 from fleetcast.sources.tables import run_id
 
 BACKTEST_DAYS = 14
@@ -69,8 +69,8 @@ def target_refresh_review(spark: SparkSession, data_dir: str, as_of: dt.date = S
         .groupBy(*TARGET_KEYS, "cluster_name").agg(F.sum("orders_delivered").alias("orders_delivered"))
     )
     review = cut_lineage(review_targets(_refreshed(spark, data_dir, as_of), orders))
-    path = shared_dir(spark, "exports", run_id(data_dir), f"weighted_targets_{as_of.strftime('%B_%Y')}")
-    write_csv(review.where("level = 'cluster'").select(*REVIEW_GROUPS, "total_orders", "old_weighted", "new_weighted"), path)
+    clusters = review.where("level = 'cluster'").select(*REVIEW_GROUPS, "total_orders", "old_weighted", "new_weighted")
+    publish(clusters, "exports", run_id(data_dir), f"weighted_targets_{as_of.strftime('%B_%Y')}", format="csv")
     return review
 
 

@@ -17,13 +17,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcast.functions import local_weekday, norm_upper, on_dates, round_half_up, shift_label
+from fleetcast.operators.checks import StageTotals
 from fleetcast.operators.overrides import override_from_rows
 from fleetcast.operators.stats import impute_group_mean, weighted_average
 from fleetcast.plans.ret_model import score_slots
 from fleetcast.plans.runs import SCORING_AS_OF
 from fleetcast.plans.utilisation import build_zone_utilisation
-from fleetcast.session import shared_dir
-from fleetcast.sources import read_table, write_csv
+from fleetcast.sources import publish, read_table
+from fleetcast.sources.tables import run_id
 
 BASELINE_DAYS = 30
 TARGET_KEYS = ("zone_id", "zone_code", "country_name", "city_name", "hour_of_day", "day_of_week")
@@ -164,16 +165,48 @@ def weighted_target_summary(spark: SparkSession, data_dir: str, as_of: dt.date =
     return weighted_summary(aligned_targets(read_table(spark, data_dir, "zone_hourly"), as_of), ["city_name", "shift"])
 
 
+def own_targets(scored: DataFrame, utilisation: DataFrame) -> DataFrame:
+    """``ur x 60 / capped_ret`` of every scored slot whose zone and shift have a predicted utilisation."""
+    weekday = F.create_map(*[x for k, v in WEEKDAY_NUMBER.items() for x in (F.lit(k), F.lit(v))])
+    ur = utilisation.groupBy("zone_code", norm_upper("city").alias("_city"), "shift").agg(F.avg("ur").alias("ur"))
+    slots = with_shift(scored.withColumn("day_of_week", weekday[F.col("week_of_day")])).withColumn("_city", norm_upper("city"))
+    rows = slots.join(ur.where(F.col("ur").isNotNull()), ["zone_code", "_city", "shift"])
+    return rows.withColumn("new_target", F.col("ur") * F.try_divide(F.lit(60.0), F.col("capped_ret")))
+
+
+def align_and_fill(
+    predicted: DataFrame, current: DataFrame, rules: OverrideRules, totals: StageTotals | None = None
+) -> DataFrame:
+    """New targets on the rows of the current ones, gaps filled, market rules applied.
+
+    ``totals`` gathers the control totals of every stage when the result is written.
+    """
+    watch = totals.watch if totals else lambda rows, *_: rows
+    new = watch(predicted, "predicted", None, "new_target")
+    new = new.groupBy("zone_code", "_city", "day_of_week", "hour_of_day").agg(F.avg("new_target").alias("new_target"))
+    current = watch(current.withColumnRenamed("throughput_target", "old_target"), "baseline", "old_target", None)
+    current = current.withColumn("_city", norm_upper("city_name"))
+    rows = watch(current.join(new, ["zone_code", "_city", "day_of_week", "hour_of_day"], "left"), "aligned", "old_target", "new_target")
+    # every row, predicted or not, takes the label of its weekday and hour,
+    # which is the label its peers of the same city, weekday and hour carry
+    rows = impute_group_mean(with_shift(rows), "new_target", ["city_name", "day_of_week", "shift"])
+    rows = watch(rows, "filled", "old_target", "new_target").withColumn("throughput_target", F.bround("new_target", 2))
+    return apply_overrides(rows, rules).select(*TARGET_KEYS, "shift", "old_target", "throughput_target", "orders_delivered")
+
+
 def refreshed_targets(
-    spark: SparkSession, data_dir: str, as_of: dt.date = SCORING_AS_OF, legacy_weekday_join: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.date = SCORING_AS_OF,
+    legacy_weekday_join: bool = False,
+    totals: StageTotals | None = None,
 ) -> DataFrame:
     """New targets ``UR x 60 / capped RET`` aligned to the current row set.
 
-    Steps: score RET for the recently open slots and cap it per city; predict
+    Steps: score RET for the slots open before ``as_of`` and cap it per city; predict
     utilisation per zone and shift; divide; number the weekdays; left-join to
-    the current targets; fill missing shifts from peers and missing targets
-    with the city-weekday-shift mean (rounded half to even, 2 dp); apply the
-    override rules.
+    the current targets; fill missing targets with the city-weekday-shift mean
+    (rounded half to even, 2 dp); apply the override rules.
 
     New and current targets meet on the weekday itself.  With
     ``legacy_weekday_join`` the new targets are numbered in each market's own
@@ -182,37 +215,17 @@ def refreshed_targets(
     one-day offset of the older planning notebooks for Monday-first markets.
     """
     zone_hourly = read_table(spark, data_dir, "zone_hourly")
-    scored = score_slots(spark, data_dir)
-    weekday = F.create_map(*[x for k, v in WEEKDAY_NUMBER.items() for x in (F.lit(k), F.lit(v))])
-    scored = scored.withColumn("day_of_week", weekday[F.col("week_of_day")])
-    scored = with_shift(scored)
+    scored = score_slots(spark, data_dir, as_of)
+    utilisation = build_zone_utilisation(
+        zone_hourly, read_table(spark, data_dir, "zone_clusters"), read_table(spark, data_dir, "blackouts"), as_of
+    )
+    predicted = own_targets(scored, utilisation)
     if legacy_weekday_join:
         countries = zone_hourly.select("zone_code", norm_upper("country_name").alias("_country")).distinct()
         countries = countries.groupBy("zone_code").agg(F.max("_country").alias("_country"))
         sunday_first = F.coalesce(F.col("_country").isin(*SUNDAY_FIRST_COUNTRIES), F.lit(False))
-        scored = scored.join(countries, "zone_code", "left").withColumn(
-            "day_of_week", local_weekday("day_of_week", sunday_first)
-        )
-    util = build_zone_utilisation(
-        zone_hourly, read_table(spark, data_dir, "zone_clusters"), read_table(spark, data_dir, "blackouts"), as_of
-    ).groupBy("zone_code", norm_upper("city").alias("_city"), "shift").agg(F.avg("ur").alias("ur"))
-    # a zone without predicted utilisation has no target of its own
-    new = scored.withColumn("_city", norm_upper("city")).join(util, ["zone_code", "_city", "shift"])
-    new = new.withColumn("new_target", F.col("ur") * F.try_divide(F.lit(60.0), F.col("capped_ret")))
-    new = new.groupBy("zone_code", "_city", "day_of_week", "hour_of_day").agg(F.avg("new_target").alias("new_target"))
-
-    current = build_baseline_targets(zone_hourly, as_of).withColumnRenamed("throughput_target", "old_target")
-    current = current.withColumn("_city", norm_upper("city_name"))
-    rows = current.join(new, ["zone_code", "_city", "day_of_week", "hour_of_day"], "left")
-    # every row, predicted or not, takes the label of its weekday and hour,
-    # which is the label its peers of the same city, weekday and hour carry
-    rows = with_shift(rows)
-    rows = impute_group_mean(rows, "new_target", ["city_name", "day_of_week", "shift"])
-    rows = rows.withColumn("throughput_target", F.bround("new_target", 2))
-    rows = apply_overrides(rows, PORT_SARVEL_OVERRIDES)
-    return rows.select(
-        *TARGET_KEYS, "shift", "old_target", "throughput_target", "orders_delivered"
-    )
+        predicted = predicted.join(countries, "zone_code", "left").withColumn("day_of_week", local_weekday("day_of_week", sunday_first))
+    return align_and_fill(predicted, build_baseline_targets(zone_hourly, as_of), PORT_SARVEL_OVERRIDES, totals)
 
 
 def throughput_targets(spark: SparkSession, data_dir: str, as_of: dt.date = SCORING_AS_OF) -> DataFrame:
@@ -220,6 +233,17 @@ def throughput_targets(spark: SparkSession, data_dir: str, as_of: dt.date = SCOR
     return refreshed_targets(spark, data_dir, as_of)
 
 
+def export_targets(spark: SparkSession, data_dir: str, as_of: dt.date, totals: StageTotals | None = None) -> DataFrame:
+    rows = refreshed_targets(spark, data_dir, as_of, totals=totals)
+    sunday_first = norm_upper("country_name").isin(*SUNDAY_FIRST_COUNTRIES)
+    rows = rows.select(
+        "zone_id", "zone_code", "city_name", "day_of_week",
+        local_weekday("day_of_week", F.coalesce(sunday_first, F.lit(False))).alias("local_weekday"),
+        "hour_of_day", "shift", "throughput_target", "old_target", "orders_delivered",
+    )
+    return publish(rows, "exports", run_id(data_dir), f"throughput_targets_{as_of.strftime('%B_%Y')}", format="csv")
+
+
 def targets_export(spark: SparkSession, data_dir: str, as_of: dt.date = SCORING_AS_OF) -> DataFrame:
     """Write the refreshed targets as one CSV dataset named after the month; return what was written.
 
@@ -230,13 +254,32 @@ def targets_export(spark: SparkSession, data_dir: str, as_of: dt.date = SCORING_
     the market's own week (``local_weekday``), since most markets count from
     Monday.
     """
-    rows = refreshed_targets(spark, data_dir, as_of)
-    sunday_first = norm_upper("country_name").isin(*SUNDAY_FIRST_COUNTRIES)
-    rows = rows.select(
-        "zone_id", "zone_code", "city_name", "day_of_week",
-        local_weekday("day_of_week", F.coalesce(sunday_first, F.lit(False))).alias("local_weekday"),
-        "hour_of_day", "shift", "throughput_target", "old_target", "orders_delivered",
+    return export_targets(spark, data_dir, as_of)
+
+
+def refresh_stage_totals(spark: SparkSession, data_dir: str, as_of: dt.date = SCORING_AS_OF) -> DataFrame:
+    """Rows and target sums after every stage of a refresh, to catch slots that a join loses or repeats.
+
+    The totals are gathered while the export is written; only the export itself is
+    read again.  A stage is flagged if its rows or old targets differ from the baseline's.
+    """
+    totals = StageTotals()
+    totals.add(export_targets(spark, data_dir, as_of, totals), "exported", "old_target", "throughput_target")
+    return totals.report("baseline")
+
+
+def riders_for_targets(targets: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Riders that each slot's mean orders need at its target; ``targets`` covers ``first`` to ``last``."""
+    dates = [first + dt.timedelta(days=n) for n in range((last - first).days + 1)]
+    days = F.create_map(*[F.lit(x) for day in range(1, 8) for x in (day, sum(date.isoweekday() % 7 + 1 == day for date in dates))])
+    target = F.col("throughput_target")
+    hours = F.when(F.col("avg_orders") == 0, 0.0).when(target > 0, F.col("avg_orders") / target)
+    return targets.withColumn("avg_orders", F.try_divide(F.col("orders_delivered").cast("double"), days[F.col("day_of_week")])).select(
+        "zone_id", "zone_code", "country_name", "city_name", "day_of_week", "hour_of_day", "avg_orders", "throughput_target",
+        hours.alias("rider_hours"), F.ceil(F.round(hours, 6)).cast("long").alias("riders_needed"),
     )
-    path = shared_dir(spark, "exports", f"throughput_targets_{as_of.strftime('%B_%Y')}")
-    write_csv(rows, path)
-    return spark.read.schema(rows.schema).option("header", True).csv(path)
+
+
+def staffing_from_targets(spark: SparkSession, data_dir: str, as_of: dt.date = SCORING_AS_OF) -> DataFrame:
+    """Riders every city needs per zone, weekday and hour for its usual orders, whatever its fleet."""
+    return riders_for_targets(refreshed_targets(spark, data_dir, as_of), as_of - dt.timedelta(days=BASELINE_DAYS), as_of)

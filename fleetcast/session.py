@@ -61,6 +61,24 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(base, *parts) if parts else base
 
 
+#: Names this process's folder of stage copies.
+_RUN = uuid.uuid4().hex
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this process has written."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
+def remove_stage_copies(spark: SparkSession) -> None:
+    """Delete all copies that ``cut_lineage`` made in this process.
+
+    Call it when the results are written: tables not written yet may still read them.
+    """
+    remove_folder(spark, shared_dir(spark, "stages", _RUN))
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared folder and return it read back.
 
@@ -69,6 +87,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     nondeterministic columns (row numbers) keep the values written.
     """
     spark = df.sparkSession
-    path = shared_dir(spark, "stages", uuid.uuid4().hex)
+    path = shared_dir(spark, "stages", _RUN, uuid.uuid4().hex)
     df.write.parquet(path)
     return spark.read.parquet(path)

@@ -1,5 +1,6 @@
 """Table sources and sinks."""
 
+from fleetcast.sources.published import publish, read_published, remove_older_versions
 from fleetcast.sources.schemas import TABLES
 from fleetcast.sources.tables import (
     read_csv,
@@ -13,8 +14,11 @@ from fleetcast.sources.tables import (
 
 __all__ = [
     "TABLES",
+    "publish",
     "read_csv",
+    "read_published",
     "read_table",
+    "remove_older_versions",
     "stage_table",
     "table_path",
     "write_csv",

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from fleetcast.session import shared_dir
+from fleetcast.sources.published import publish
 from fleetcast.sources.schemas import TABLES
 
 
@@ -67,13 +67,13 @@ def run_id(source: str) -> str:
 
 
 def stage_table(df: DataFrame, name: str, mode: str = "overwrite", source: str = "") -> DataFrame:
-    """Write a created table to the shared folder and return it read back.
+    """Publish a created table and return it read back.
 
-    A rerun on the same input folder ``source`` replaces the table
-    (``overwrite``) or fails (``error``); it never appends.  Runs on other
-    folders have tables of their own.  Reading the written table back gives later stages a short plan.
+    A rerun on the same input folder ``source`` becomes the table's newest version
+    (``overwrite``) or fails (``error``); results of earlier runs stay readable.  Runs on
+    other folders have tables of their own.  Reading the written table back gives later
+    stages a short plan.
     """
-    spark = df.sparkSession
-    path = shared_dir(spark, "tables", run_id(source), name)
-    write_table(df, path, mode)
-    return spark.read.parquet(path)
+    if mode not in ("overwrite", "error", "errorifexists"):
+        raise ValueError(f"unsupported write mode {mode!r}")
+    return publish(df, "tables", run_id(source), name, refuse=mode != "overwrite")

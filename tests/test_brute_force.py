@@ -10,8 +10,7 @@ import pytest
 
 from fleetcast.plans import allocation, demand, ret_model
 from fleetcast.plans.allocation import AllocationInputs, assign_leftovers, greedy_passes, repair
-from fleetcast.session import shared_dir
-from fleetcast.sources import read_csv, write_csv
+from fleetcast.sources import read_csv, read_published, write_csv
 from fleetcast.sources.tables import run_id
 
 HOURS = Fraction(Decimal("47.04"))
@@ -134,7 +133,7 @@ def test_ret_model_is_reproducible_and_beats_mean_on_held_out_month(spark, mediu
     second = sorted(tuple(r) for r in ret_model.ret_model_training(spark, medium_dir).collect())
     assert first == second
     assert all(p is not None and math.isfinite(p) for *_, p in first)
-    m = _rows(spark.read.parquet(shared_dir(spark, "tables", run_id(medium_dir), "ret_model_oot_metrics")))[0]
+    m = _rows(read_published(spark, "tables", run_id(medium_dir), "ret_model_oot_metrics"))[0]
     assert m["n_rows"] > 0 and m["mae"] < m["baseline_mae"]
 
 
