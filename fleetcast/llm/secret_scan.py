@@ -29,6 +29,8 @@ TOKEN = ("random", r"[A-Za-z0-9+/_=-]{20,}", 0, 20)
 IDENTIFIER = r"[A-Za-z0-9+/_=-]{6,}"
 _KINDS = [kind for kind, *_ in (*PATTERNS, TOKEN)]
 _CODES = 128
+#: Part of the identifier model kept for character pairs that no identifier has.
+_LACKING = 1e-4
 
 
 def _matches(text: Column, pattern: str, group: int) -> Column:
@@ -43,24 +45,26 @@ def _matches(text: Column, pattern: str, group: int) -> Column:
 
 
 def pair_counts(values: DataFrame) -> dict[tuple[int, int], int]:
-    """Neighbouring ASCII characters in the strings of column ``value``."""
+    """Neighbouring ASCII characters in the strings of column ``value``, counted for each different string."""
+    values = values.groupBy("value").agg(F.count("*").alias("n"))
     chars = F.transform(F.split("value", ""), lambda c: F.ascii(c))
     pairs = F.zip_with(
         F.slice(chars, 1, F.greatest(F.size(chars) - 1, F.lit(0))),
         F.slice(chars, 2, F.greatest(F.size(chars) - 1, F.lit(0))),
         lambda a, b: a * _CODES + b,
     )
-    counted = values.select(F.explode(pairs).alias("pair")).groupBy("pair").count()
-    return {divmod(row.pair, _CODES): row["count"] for row in counted.where(f"pair < {_CODES * _CODES}").collect()}
+    counted = values.select("n", F.explode(pairs).alias("pair")).groupBy("pair").agg(F.sum("n").alias("n"))
+    return {divmod(row.pair, _CODES): row.n for row in counted.where(f"pair < {_CODES * _CODES}").collect()}
 
 
 def log_ratios(random: dict[tuple[int, int], int], ordinary: dict[tuple[int, int], int]) -> list[float]:
     """log P(next | char, random) - log P(next | char, ordinary) for all pairs.
 
     Half of the random model is the even distribution, so that samples in one
-    notation, such as hexadecimal, do not define randomness.  Pairs that
-    ordinary identifiers lack get the next character's overall share; a pair
-    seen once counts as lacking, as it may come from an unlabelled secret.
+    notation, such as hexadecimal, do not define randomness.  A small part of the
+    ordinary model is each character's overall share, for pairs that ordinary
+    identifiers lack.  Being a part and not a count, it is the same for any size of table.
+    A pair seen once counts as lacking, as it may come from an unlabelled secret.
     """
     ordinary = {pair: n - 1 for pair, n in ordinary.items()}
     alphabet = [code for code in range(_CODES) if chr(code).isalnum() or chr(code) in "+/_=-"]
@@ -75,7 +79,8 @@ def log_ratios(random: dict[tuple[int, int], int], ordinary: dict[tuple[int, int
         for b in alphabet:
             even = 1 / len(alphabet)
             one = (even + random.get((a, b), 0) / drawn) / 2 if drawn else even
-            two = (ordinary.get((a, b), 0) + 5 * overall[b] / seen) / (used + 5)
+            lacking = overall[b] / seen
+            two = (1 - _LACKING) * ordinary.get((a, b), 0) / used + _LACKING * lacking if used else lacking
             table[a * _CODES + b] = math.log(one) - math.log(two)
     return table
 
@@ -89,25 +94,23 @@ def likelihood_ratio(value: Column, table: list[float]) -> Column:
     return F.aggregate(pairs, F.lit(0.0), lambda total, x: total + x)
 
 
-def train(found: DataFrame, docs: DataFrame, text_col: str, share: float) -> list[float]:
+def train(found: DataFrame, docs: DataFrame, text_col: str) -> list[float]:
     """Fit both models on labelled strings.
 
     Secrets are the values that the fixed patterns found, in all documents.
-    Ordinary identifiers are the words of the given share of the texts, picked
-    by hash, with everything that the patterns match removed.
+    Ordinary identifiers are the words of all texts, with everything that the
+    patterns match removed.
     """
     text = F.col(text_col)
     for _, pattern, _, _ in PATTERNS:
         text = F.regexp_replace(text, pattern, " ")
-    words = docs.where(F.pmod(F.xxhash64(text_col), F.lit(1_000_000)) < share * 1_000_000).select(
-        F.explode(F.regexp_extract_all(text, F.lit(IDENTIFIER), F.lit(0))).alias("value")
-    )
+    words = docs.select(F.explode(F.regexp_extract_all(text, F.lit(IDENTIFIER), F.lit(0))).alias("value"))
     secrets = found.where(F.col("kind") != TOKEN[0]).select("value")
     return log_ratios(pair_counts(secrets), pair_counts(words))
 
 
 def find_secrets(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample_docs: int = 2000, min_ratio: float = 12.0
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_ratio: float = 12.0
 ) -> DataFrame:
     """Find credentials in every whole text.
 
@@ -141,7 +144,7 @@ def find_secrets(
         .where(F.length("value") >= F.col("least"))
         .select("row", "order", "kind", "start", "end", "value")
     )
-    table = train(found, docs, text_col, min(1.0, sample_docs / max(1, rows.count())))
+    table = train(found, docs, text_col)
 
     # of the long tokens, keep random ones that no pattern span overlaps
     by_start = Window.partitionBy("row").orderBy("start", "order")

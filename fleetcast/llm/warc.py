@@ -79,15 +79,15 @@ def with_revisits(pages: DataFrame, id_col: str, html_col: str, min_bytes: int)
     """Add ``revisited``: the page that stores the same payload, if another one does.
 
     Of equal payloads of at least ``min_bytes`` bytes the page with the largest
-    id stores it.  Only digests are grouped, never the pages themselves.
+    id stores it.  Only digests are grouped, never the pages themselves.  Pages that
+    share an id are told apart by their payloads.
     """
     long_enough = F.octet_length(html_col) >= min_bytes
-    digests = pages.where(long_enough & F.col(id_col).isNotNull()).select(
-        F.col(id_col).alias("copy"), F.sha2(F.col(html_col).cast("binary"), 256).alias("digest")
-    )
+    pages = pages.withColumn("digest", F.when(long_enough, F.sha2(F.col(html_col).cast("binary"), 256)))
+    digests = pages.where(F.col("digest").isNotNull() & F.col(id_col).isNotNull()).select(F.col(id_col).alias("copy"), "digest")
     stored = digests.groupBy("digest").agg(F.max("copy").alias("revisited"), F.count("*").alias("n")).where("n > 1").drop("n")
-    revisits = digests.join(stored, "digest").where("copy <> revisited").select("copy", "revisited").distinct()
-    return pages.join(revisits, pages[id_col] == revisits["copy"], "left").drop("copy")
+    revisits = digests.join(stored, "digest").where("copy <> revisited").distinct()
+    return pages.withColumnRenamed(id_col, "copy").join(revisits, ["digest", "copy"], "left").withColumnRenamed("copy", id_col).drop("digest")
 
 
 def write_archives(
@@ -109,7 +109,7 @@ def write_archives(
     once it is complete, so a task that is run again replaces it.  Returns one
     row per file: ``path`` and ``records``.  Null pages are empty records, null
     addresses are left out, and pages without an id are stored whole under the
-    id ``None``.  An empty table gives no files.
+    id ``None``.  Pages that share an id each have a record.  An empty table gives no files.
     """
     spark = pages.sparkSession
     picked = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))

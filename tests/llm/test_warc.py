@@ -41,3 +41,15 @@ def test_round_trip_with_and_without_dictionary(spark, tmp_path):
     check(spark, f"file://{tmp_path}/few", pages(5)[:3])
     empty = spark.createDataFrame([], "page_id long, url string, html string")
     assert write_archives(empty, f"file://{tmp_path}/none").count() == 0
+
+
+def test_pages_that_share_an_id_lose_nothing(spark, tmp_path):
+    one, two = "<p>" + "a" * 1200, "<p>" + "b" * 1200
+    pages = spark.createDataFrame([(5, None, one), (5, None, two), (9, None, one), (None, None, one)], "page_id long, url string, html string")
+    files = write_archives(pages, str(tmp_path / "shared_ids"))
+    rows = {(r.page_id, r.payload_digest, r.record_type, r.refers_to, r.html) for r in read_archives(spark, str(tmp_path / "shared_ids"), files).collect()}
+    digest = lambda html: hashlib.sha1(html.encode()).hexdigest()
+    assert rows == {
+        (5, digest(one), "revisit", 9, None), (5, digest(two), "response", None, two),
+        (9, digest(one), "response", None, one), (None, digest(one), "response", None, one),
+    }
