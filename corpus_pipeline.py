@@ -16,31 +16,49 @@ from fleetcast.llm import byte_bpe, decontaminate, language_id, line_templates,
 from fleetcast.session import shared_dir
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """Id, text, and all other columns as one, which no column of an operator can clash with."""
+    return docs.select("doc_id", "text", F.struct(*(F.col(f"`{name}`") for name in docs.columns if name not in ("doc_id", "text"))).alias("others"))
+
+
+def _unpacked(rows: DataFrame, columns: list[str]) -> DataFrame:
+    return rows.select(*(name if name in ("doc_id", "text") else F.col("others").getField(name).alias(name) for name in columns))
+
+
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language: no letters, or a tie between languages."""
+    """Drop documents without a language: null or no letters, or a tie between languages."""
     model = language_id.train(docs)
-    named = language_id.identify(docs, model, keep=tuple(docs.columns))
-    return named.where((F.col("lang_pred") != language_id.UNDETERMINED) & ~F.col("ambiguous")).select(docs.columns)
+    named = language_id.identify(_packed(docs), model, keep=("doc_id", "text", "others"))
+    return _unpacked(named.where((F.col("lang_pred") != language_id.UNDETERMINED) & ~F.col("ambiguous")), docs.columns)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that recur across documents, and documents of nothing else."""
-    cleaned = line_templates.drop_recurring_lines(docs)
-    left = (F.col("dropped_lines") == 0) | (F.length(F.trim("text")) > 0)
-    return cleaned.where(left).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """Remove lines that recur across documents, and documents of nothing else.
+
+    ``n_chars`` is counted again.  Null texts stay, and so do rows without an id.
+    """
+    cleaned = line_templates.drop_recurring_lines(_packed(docs))
+    left = cleaned.where((F.col("dropped_lines") == 0) | (F.length(F.trim("text")) > 0))
+    return _unpacked(left, docs.columns).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-duplicates."""
+    """Keep the document with the smallest id of every group of near-duplicates.
+
+    Of rows with the same id and text one stays.  Null texts and rows without an id stay.
+    """
     groups = near_text.near_duplicates(docs)
-    return docs.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    repeated = docs.where("doc_id is not null").groupBy("doc_id", F.xxhash64("text")).count().where("count > 1").select("doc_id").distinct()
+    once = kept.join(repeated, "doc_id", "left_anti").select(docs.columns)
+    return once.union(kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that repeat a passage of the benchmark."""
+    """Drop documents that repeat a passage of the benchmark; null texts have none."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    marked = decontaminate.find_passages(docs, benchmark, keep=tuple(docs.columns))
-    return marked.where("not contaminated").select(docs.columns)
+    marked = decontaminate.find_passages(_packed(docs), benchmark, keep=("doc_id", "text", "others"))
+    return _unpacked(marked.where("not contaminated"), docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
