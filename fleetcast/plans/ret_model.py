@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetcast.operators.stats import EPSILON, cap_by_group_quantile
+from fleetcast.operators.trees import predict_with_trees
 from fleetcast.plans.modelling_sets import MODEL_FEATURES, SLOT_KEYS, build_oot_set, build_scoring_set, build_training_set
 from fleetcast.plans.runs import SCORING_AS_OF
 from fleetcast.session import cut_lineage, shared_dir
@@ -130,6 +131,45 @@ def _saved_model(spark: SparkSession, data_dir: str) -> PipelineModel | None:
     return PipelineModel.load(path)
 
 
+def model_nodes(spark: SparkSession, path: str, features=MODEL_FEATURES) -> DataFrame:
+    """Nodes of a saved model's trees, as ``operators.trees`` defines them.
+
+    Leaves carry their tree's share of the forest's mean.  A missing value goes where
+    the training mean, which fills it, would.
+    """
+    fill, _, forest = PipelineModel.load(path).stages
+    nothing = spark.range(1).select(*(F.lit(None).cast("double").alias(name) for name in features))
+    means = fill.transform(nothing).first()
+    filled = F.array(*(F.lit(means[f"{name}__filled"]) for name in features))
+    node, names = F.col("nodeData"), F.array(*(F.lit(name) for name in features))
+    inner = node["leftChild"] >= 0
+    split = node["split"]["featureIndex"]
+    threshold = F.get(node["split"]["leftCategoriesOrThreshold"], F.lit(0))
+    return spark.read.parquet(f"{path}/stages/*_{forest.uid}/data").select(
+        F.col("treeID").alias("tree"), node["id"].alias("node"),
+        F.when(inner, F.get(names, split)).alias("feature"), F.when(inner, threshold).alias("threshold"),
+        F.when(inner, F.get(filled, split) <= threshold).alias("null_left"),
+        F.when(inner, node["leftChild"]).alias("left_node"), F.when(inner, node["rightChild"]).alias("right_node"),
+        F.when(~inner, node["prediction"] / forest.getNumTrees).alias("value"),
+    )
+
+
+def ret_model_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the saved model as a table of tree nodes, checked on the slots to score.
+
+    A table of the same form from a model trained elsewhere can score in its place
+    (``operators.trees.predict_with_trees``).
+    """
+    model = load_or_train(spark, data_dir)
+    nodes = stage_table(model_nodes(spark, model_path(spark, data_dir)), "ret_model_trees", source=data_dir)
+    slots = build_scoring_set(read_table(spark, data_dir, "deliveries"), read_table(spark, data_dir, "zone_hourly"))
+    scored = predict_with_trees(predict(model, slots, slots.columns), nodes, "by_nodes")
+    apart = scored.where(~F.coalesce(F.abs(F.col("by_nodes") - F.col(PREDICTION)) <= 1e-9 * F.abs(F.col(PREDICTION)), F.lit(False)))
+    if not apart.isEmpty():
+        raise ValueError("the node table predicts other values than the saved model")
+    return nodes
+
+
 def cap_predictions(scored: DataFrame) -> DataFrame:
     return cap_by_group_quantile(scored, PREDICTION, ["city"], CAP_QUANTILE, RET_FLOOR, "capped_ret")
 
