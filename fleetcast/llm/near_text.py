@@ -1,12 +1,11 @@
-"""Near-duplicate documents with a MinHash LSH forest.
-
-Every document has a signature of MinHash values.  Each tree of the forest sorts
-the documents by its own order of these values, so that similar documents share
-long prefixes.  A region, the documents under one prefix, starts at a shallow
-depth.  Small regions compare all their members; crowded ones compare every
-member with one central document and are then split by longer prefixes, each
-region as deep as it needs.  Documents already in one component are not compared
-again, so work grows with the number of documents, not of pairs.
+"""Near-duplicate documents by MinHash prefixes and an exact search.
+
+Every document has a signature of MinHash values, read in several orders (trees).
+Documents with the same first values in one order form a region.  Small regions
+compare all their members; crowded ones compare every member with one central
+document and are then split once by a longer prefix.  Documents already in one
+component are not compared again, so work grows with the number of documents, not
+of pairs.
 
 Crowded regions that still hold several components then get an exact search:
 every pair of different components whose rarest shingles allow a link.  Every
