@@ -19,11 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetcast.llm.near_text import near_duplicates
+from fleetcast.llm.small_tables import BROADCAST_ROWS, sized
 from fleetcast.session import cut_lineage
 
 VARIABLE = "<*>"
-#: Rows of three numbers up to which a join sends them to all executors (12 MB).
-BROADCAST_ROWS = 500_000
 #: Share of a cluster's documents that must have a token for it to be constant.
 _COMMON_SHARE = 0.2
 
@@ -47,58 +46,52 @@ def _lines(docs: DataFrame, min_tokens: int, depth: int) -> DataFrame:
     )
 
 
-def _sized(table: DataFrame) -> DataFrame:
-    """Written table, to be broadcast if its rows of a few numbers are few."""
-    table = cut_lineage(table)
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
-
-
 def _document_counts(lines: DataFrame, *keys: str) -> DataFrame:
     """Documents in which each key occurs; repeats within one count once."""
     return lines.select(*keys, "doc").distinct().groupBy(*keys).agg(F.count("*").alias("docs"))
 
 
+def _words(tokens: str) -> Column:
+    """A number for each token and its place: odd for plain text, even for variable fields."""
+    return F.transform(
+        F.split(tokens, " "), lambda token, at: F.xxhash64(at, token).bitwiseAND(F.lit(-2)) + (~token.endswith(VARIABLE)).cast("long")
+    )
+
+
 def _clusters(distinct: DataFrame, min_docs: int, min_constant: float, depth: int) -> DataFrame:
     """Clusters of each line, with their documents; one more segment than tokens that may vary."""
-    words = F.split("tokens", " ")
-    varied = F.floor(F.size(words) * (1 - min_constant) + 1e-9).cast("int")
-    cut = distinct.select("leaf", "line", "docs", words.alias("words"), (varied + 1).alias("parts"), F.greatest(F.size(words) - depth, F.lit(0)).alias("rest"))
+    varied = F.floor(F.size("words") * (1 - min_constant) + 1e-9).cast("int")
+    cut = distinct.select("*", (varied + 1).alias("parts"), F.greatest(F.size("words") - depth, F.lit(0)).alias("rest"))
 
     def segment(part: Column) -> Column:
         start, end = (F.floor(at * F.col("rest") / F.col("parts")).cast("int") for at in (part, part + 1))
-        return F.xxhash64(F.slice("words", start + depth + 1, end - start))
+        return F.xxhash64("leaf", part, F.slice("words", start + depth + 1, end - start))
 
-    segments = cut.select("leaf", "line", "docs", F.posexplode(F.transform(F.sequence(F.lit(0), F.col("parts") - 1), segment)).alias("part", "segment"))
-    keys = ["leaf", "part", "segment"]
-    shared = segments.groupBy(*keys).agg(
-        F.sum("docs").alias("cluster_docs"), F.count("*").alias("lines"), F.sum(F.col("line").cast("decimal(38,0)")).alias("members")
+    segments = cut.select("leaf", "line", "docs", F.explode(F.transform(F.sequence(F.lit(0), F.col("parts") - 1), segment)).alias("segment"))
+    shared = segments.groupBy("segment").agg(
+        F.sum("docs").alias("cluster_docs"), F.count("*").alias("lines"), F.bit_xor(F.xxhash64("leaf", "line")).alias("cluster")
     )
     # segments shared by the same lines are one cluster
-    several = shared.where((F.col("cluster_docs") >= min_docs) & (F.col("lines") > 1)).select(*keys, "cluster_docs", F.xxhash64("leaf", "members").alias("cluster"))
-    return segments.join(several, keys).select("leaf", "line", "cluster", "cluster_docs").distinct()
+    several = shared.where((F.col("cluster_docs") >= min_docs) & (F.col("lines") > 1)).select("segment", "cluster", "cluster_docs")
+    return segments.join(several, "segment").select("leaf", "line", "cluster", "cluster_docs").distinct()
 
 
 def _templates(lines: DataFrame, counts: DataFrame, min_docs: int, min_constant: float, depth: int) -> DataFrame:
     """Template of each line (``leaf``, ``line``) that is mostly constant in a cluster; the most frequent one if it has several."""
     leaves = counts.groupBy("leaf").agg(F.sum("docs").alias("docs"), F.count("*").alias("lines"))
-    varied = _sized(leaves.where((F.col("docs") >= min_docs) & (F.col("lines") > 1)).select("leaf"))
+    varied = sized(leaves.where((F.col("docs") >= min_docs) & (F.col("lines") > 1)).select("leaf"))
     # each different line once, weighted by its documents
-    known = lines.join(varied, "leaf", "left_semi").dropDuplicates(["leaf", "line"]).select("leaf", "line", "tokens")
-    distinct = cut_lineage(known.join(counts, ["leaf", "line"]))
-    clusters = _clusters(distinct, min_docs, min_constant, depth)
-    tokens = cut_lineage(
-        distinct.join(clusters, ["leaf", "line"])
-        .select("leaf", "line", "docs", "cluster", "cluster_docs", F.posexplode(F.split("tokens", " ")).alias("at", "token"))
-    )
+    known = lines.join(varied, "leaf", "left_semi").select("leaf", "line", "tokens").distinct()
+    distinct = cut_lineage(known.select("leaf", "line", _words("tokens").alias("words")).join(counts, ["leaf", "line"]))
+    placed = cut_lineage(distinct.join(_clusters(distinct, min_docs, min_constant, depth), ["leaf", "line"]))
     common = F.greatest(F.lit(min_docs), F.col("cluster_docs") * _COMMON_SHARE)
-    seen = tokens.groupBy("cluster", "cluster_docs", "at", "token").agg(F.sum("docs").alias("seen"))
-    constant = seen.where(F.col("seen") >= common).drop("cluster_docs")
-    parsed = tokens.join(constant, ["cluster", "at", "token"], "left")
-    fixed: Column = F.col("seen").isNotNull() & ~F.col("token").endswith(VARIABLE)
-    template = F.sum(F.when(F.col("seen").isNotNull(), F.xxhash64("at", "token")).otherwise(0).cast("decimal(38,0)"))
+    seen = placed.select("cluster", "cluster_docs", "docs", F.explode("words").alias("word")).groupBy("cluster", "cluster_docs", "word").agg(F.sum("docs").alias("seen"))
+    # few tokens can be common at one place, so that a cluster's list is a few lines long
+    constant = seen.where(F.col("seen") >= common).groupBy("cluster").agg(F.collect_list("word").alias("constant"))
+    parsed = placed.join(constant, "cluster").withColumn("template", F.array_intersect("words", "constant"))
+    plain = F.size(F.filter("template", lambda word: word.bitwiseAND(F.lit(1)) == 1))
     found = cut_lineage(
-        parsed.groupBy("leaf", "line", "docs", "cluster").agg(F.avg(fixed.cast("int")).alias("share"), F.xxhash64(template).alias("template"))
-        .where(F.col("share") >= min_constant).select("leaf", "line", "docs", "template").distinct()
+        parsed.where(plain >= min_constant * F.size("words")).select("leaf", "line", "docs", F.xxhash64("template").alias("template")).distinct()
     )
     sizes = found.groupBy("leaf", "template").agg(F.sum("docs").alias("size"))
     return found.join(sizes, ["leaf", "template"]).groupBy("leaf", "line").agg(F.max_by("template", F.struct("size", "template")).alias("template"))
@@ -109,8 +102,8 @@ def _voters(texts: DataFrame, recurring: DataFrame, min_own: float) -> DataFrame
     repeated = recurring.where("doc is not null").groupBy("doc", "version").agg(F.sum("length").alias("repeated"), F.max("chars").alias("chars"))
     judged = cut_lineage(repeated.select("doc", "version", (F.col("repeated") <= (1 - min_own) * F.col("chars")).alias("own")))
     versions = texts.select(F.xxhash64("text").alias("version"), "text")
-    copies = versions.join(judged.where("not own").select("version").distinct(), "version", "left_semi").dropDuplicates(["version"])
-    groups = near_duplicates(copies, id_col="version").select("version", "component_id")
+    copies = versions.join(sized(judged.where("not own").select("version").distinct()), "version", "left_semi")
+    groups = near_duplicates(copies, id_col="version").select("version", "component_id").distinct()
     return judged.join(groups, "version", "left").select(
         "doc", "version", F.when(F.col("own"), F.xxhash64("doc")).otherwise(F.coalesce("component_id", "version")).alias("voter")
     )
@@ -142,11 +135,11 @@ def drop_recurring_lines(
     but neither count nor hold a template's first line.
     """
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).where("text is not null")
-    lines = _lines(texts, min_tokens, depth)
-    found = cut_lineage(lines.drop("tokens"))
     long = F.col("size") >= min_varied_tokens
+    lines = cut_lineage(_lines(texts, min_tokens, depth).withColumn("tokens", F.when(long, F.col("tokens"))))
+    found = lines.drop("tokens")
     counts = _document_counts(found.where(long & F.col("doc").isNotNull()), "leaf", "line")
-    templates = cut_lineage(_templates(lines.where(long), counts, min_docs, min_constant, depth))
+    templates = sized(_templates(lines.where(long), counts, min_docs, min_constant, depth))
 
     named = found.join(templates, ["leaf", "line"], "left").withColumn("template", F.coalesce("template", "line")).drop("line")
     keys = ["leaf", "template"]

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from fleetcast.llm.components import connected_components
 from fleetcast.llm.shingles import mix, shingle_set
+from fleetcast.llm.small_tables import sized
 from fleetcast.session import cut_lineage
 
 #: Trees, and MinHash values in a tree's shallowest prefix.
@@ -198,7 +199,7 @@ def near_duplicates(
 
     trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
     crowds = _crowds(_regions(firsts.select("doc", "sign", trees), DEPTH), None)
-    sets = cut_lineage(_sets(texts.join(crowds.select("doc").distinct(), "doc", "left_semi"), words))
+    sets = cut_lineage(_sets(texts.join(sized(crowds.select("doc").distinct()), "doc", "left_semi"), words))
     links = cut_lineage(_confirmed(_candidates(crowds), sets, percent))
     roots = connected_components(links)
 
