@@ -88,10 +88,15 @@ def fit(features: np.ndarray, labels: list[str], ridge: float = 1e-3) -> Languag
     rows = np.array([languages.index(label) for label in labels])
     # every language weighs the same, however many samples it has
     weight = 1 / np.bincount(rows)[rows][:, None]
-    x = features.astype(np.float64)
     target = codes[rows]
-    weights = np.linalg.solve(x.T @ (x * weight) + ridge * np.eye(x.shape[1]), x.T @ (target * weight))
-    right = ((np.sign(x @ weights) == target) * weight).sum(axis=0) / len(languages)
+    blocks = [slice(start, start + 512) for start in range(0, len(rows), 512)]  # a few MB at a time in double precision
+    gram, moment = ridge * np.eye(features.shape[1]), np.zeros((features.shape[1], codes.shape[1]))
+    for block in blocks:
+        x = features[block].astype(np.float64)
+        gram += x.T @ (x * weight[block])
+        moment += x.T @ (target[block] * weight[block])
+    weights = np.linalg.solve(gram, moment)
+    right = sum(((np.sign(features[block] @ weights) == target[block]) * weight[block]).sum(axis=0) for block in blocks) / len(languages)
     bit_weights = np.log(np.clip(right, 0.51, 0.999) / (1 - np.clip(right, 0.51, 0.999)))
     return LanguageModel(languages, codes, weights.astype(np.float32), bit_weights / bit_weights.sum() * codes.shape[1])
 
@@ -120,8 +125,9 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", p
     # one text repeated over many rows is one sample
     got = sample.dropDuplicates(["text"]).mapInArrow(features, "lang string, vector binary").collect()
     got.sort(key=lambda row: (row.lang, bytes(row.vector)))
-    vectors = np.frombuffer(b"".join(row.vector for row in got), np.float32).reshape(-1, 2 * BINS)
-    return fit(vectors, [row.lang for row in got])
+    labels, vectors = [row.lang for row in got], np.frombuffer(b"".join(row.vector for row in got), np.float32).reshape(-1, 2 * BINS)
+    del got
+    return fit(vectors, labels)
 
 
 def identify(
