@@ -49,20 +49,24 @@ def with_cluster(df: DataFrame, zone_clusters: DataFrame, fallback: str = "city_
 def exclude_blackouts(df: DataFrame, blackouts: DataFrame, country_col: str, date_col: str) -> DataFrame:
     """Drop rows of a country dated inside one of its blackout ranges.
 
-    Rows whose country or date is NULL are kept.  ``blackouts`` is a handful
-    of country-wide ranges, so it is broadcast.
+    Rows whose country or date is NULL are kept, and ranges without a start or an end
+    match nothing.  Each range is listed under every month it touches, so that rows meet
+    only the ranges of their own country and month: an equi-join, which Spark broadcasts
+    or sorts by the size of ``blackouts``.
     """
-    b = blackouts.select(
+    months = F.sequence(F.trunc("start_date", "month"), F.trunc("end_date", "month"), F.expr("INTERVAL 1 MONTH"))
+    b = blackouts.where("start_date <= end_date").select(
         norm_upper("country_name").alias("_b_country"),
         F.col("start_date").alias("_b_start"),
         F.col("end_date").alias("_b_end"),
+        F.explode(months).alias("_b_month"),
     )
     cond = (
         (norm_upper(F.col(country_col)) == F.col("_b_country"))
-        & (F.col(date_col) >= F.col("_b_start"))
-        & (F.col(date_col) <= F.col("_b_end"))
+        & (F.trunc(date_col, "month") == F.col("_b_month"))
+        & F.col(date_col).between(F.col("_b_start"), F.col("_b_end"))
     )
-    return df.join(F.broadcast(b), cond, "left_anti")
+    return df.join(b, cond, "left_anti")
 
 
 def left_join_all(base: DataFrame, *tables: tuple[DataFrame, Sequence[str]]) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetcast.operators.overrides import override_from_rows
 from fleetcast.operators.ranking import group_rank
+from fleetcast.operators.relational import exclude_blackouts
 from fleetcast.operators.stats import (
     clip_to_quantiles,
     fit_group_ols,
@@ -132,3 +133,24 @@ def test_histogram_percentile_matches_builtin(spark):
         want = {r["g"]: r["q"] for r in df.groupBy("g").agg(F.percentile("v", p).alias("q")).collect()}
         assert got.keys() == want.keys()
         assert all(got[k] == pytest.approx(want[k]) for k in want), p
+
+
+def test_many_blackout_ranges_exclude_the_same_rows_without_a_broadcast(spark):
+    rng, start = random.Random(4), dt.date(2023, 1, 1)
+    day = lambda: start + dt.timedelta(days=rng.randrange(900))
+    countries = [f"Land {i}" for i in range(30)]
+    ranges = [(rng.choice(countries), first, first + dt.timedelta(days=rng.choice([0, 1, 5, 70]))) for first in (day() for _ in range(300))]
+    ranges += [ranges[0], ("Land 0", dt.date(2024, 5, 2), dt.date(2024, 5, 1)), (None, start, start), ("Land 1", None, start), ("Land 1", start, None)]
+    rows = [(i, rng.choice(countries).upper(), day()) for i in range(2000)] + [(2000, None, start), (2001, "Land 1", None)]
+    inside = {i for i, country, date in rows for c, a, b in ranges if country and date and c and a and b and c.upper() == country.upper() and a <= date <= b}
+    df = spark.createDataFrame(rows, "id int, country string, date date")
+    blackouts = spark.createDataFrame(ranges, "country_name string, start_date date, end_date date")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = exclude_blackouts(df, blackouts, "country", "date")
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+        assert sorted(r.id for r in kept.collect()) == [i for i, _, _ in rows if i not in inside]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
