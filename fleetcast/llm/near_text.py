@@ -1,11 +1,12 @@
-"""Near-duplicate documents by MinHash prefixes and an exact search.
+"""Near-duplicate documents by an LSH forest and an exact search.
 
 Every document has a signature of MinHash values, read in several orders (trees).
-Documents with the same first values in one order form a region.  Small regions
-compare all their members; crowded ones compare every member with one central
-document and are then split once by a longer prefix.  Documents already in one
-component are not compared again, so work grows with the number of documents, not
-of pairs.
+Documents with the same first values in one order form a region.  Small regions are
+leaves: all their members are compared.  Crowded ones compare every member with one
+central document, and are then sorted by the whole signature: next to a document stand
+those with the longest common prefixes, so the depth at which documents meet follows
+from how crowded the region is.  Documents already in one component are not compared
+again, so work grows with the number of documents, not of pairs.
 
 Crowded regions that still hold several components then get an exact search:
 every pair of different components whose rarest shingles allow a link.  Every
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcast.llm.components import connected_components
@@ -29,10 +30,10 @@ from fleetcast.session import cut_lineage
 #: Trees, and MinHash values in a tree's shallowest prefix.
 TREES, DEPTH = 16, 4
 _VALUES = TREES * DEPTH
-#: Longer prefix that crowded regions are split by.
-DEEPER = 12
 #: Members up to which a region compares all pairs.
 SMALL_REGION = 8
+#: Following documents of a sorted order that each is compared with.
+NEIGHBOURS = 4
 
 _FACTORS = np.random.default_rng(30).integers(1, 1 << 63, _VALUES, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -85,12 +86,44 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(collect, "doc long, shingles array<long>")
 
 
-def _regions(members: DataFrame, depth: int) -> DataFrame:
-    """Members by region: the tree and the first ``depth`` values of its order."""
-    # a tree's order starts at its own values and runs on around the signature
-    order = F.concat("sign", "sign")
-    prefix = F.substring(order, F.col("tree") * (4 * DEPTH) + 1, F.lit(4 * depth))
-    return members.select("doc", "tree", F.xxhash64("tree", prefix).alias("region"))
+def _order() -> Column:
+    """The signature in a tree's order: from the tree's own values on, around the end."""
+    return F.substring(F.concat("sign", "sign"), F.col("tree") * (4 * DEPTH) + 1, F.lit(4 * _VALUES))
+
+
+def _regions(members: DataFrame) -> DataFrame:
+    """Members by region: the tree and the first values of its order."""
+    return members.select("doc", "tree", F.xxhash64("tree", F.substring(_order(), 1, 4 * DEPTH)).alias("region"))
+
+
+def _prefix_neighbours(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs of different components that stand close together in a tree's sorted order.
+
+    The order is sorted over all executors, with the id last, so equal signatures spread
+    too.  Pairs on both sides of a partition's end are left to the exact search.
+    """
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch] if last is None else [last, batch]).combine_chunks()
+            doc, root, tree = (table.column(name).to_numpy() for name in ("doc", "root", "tree"))
+            values = np.frombuffer(b"".join(table.column("order").to_pylist()), np.uint32).reshape(len(doc), _VALUES)
+            seen = 0 if last is None else last.num_rows
+            found = []
+            for step in range(1, NEIGHBOURS + 1):
+                near = (tree[step:] == tree[:-step]) & (root[step:] != root[:-step]) & (values[step:, :DEPTH] == values[:-step, :DEPTH]).all(axis=1)
+                near[: max(0, seen - step)] = False  # both stood in the batch before
+                at = np.flatnonzero(near)
+                found.append(np.stack([doc[at], doc[at + step]]))
+            one, two = np.concatenate(found, axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(one, two)), pa.array(np.maximum(one, two))], names=["a", "b"])
+            last = table.slice(max(0, len(doc) - NEIGHBOURS)).to_batches()[0]
+
+    rooted = members.join(roots.withColumnRenamed("node", "doc"), "doc", "left")
+    rows = rooted.select("doc", F.coalesce("root", "doc").alias("root"), "tree", _order().alias("order"))
+    place = ("tree", "order", "doc")
+    return rows.repartitionByRange(*place).sortWithinPartitions(*place).mapInArrow(pairs, "a long, b long").distinct()
 
 
 def _crowds(regions: DataFrame, roots: DataFrame | None) -> DataFrame:
@@ -198,7 +231,7 @@ def near_duplicates(
     firsts = signed.join(classes.select(F.col("first").alias("doc")), "doc", "left_semi").where("size > 0").dropDuplicates(["doc", *same])
 
     trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
-    crowds = _crowds(_regions(firsts.select("doc", "sign", trees), DEPTH), None)
+    crowds = _crowds(_regions(firsts.select("doc", "sign", trees)), None)
     sets = cut_lineage(_sets(texts.join(sized(crowds.select("doc").distinct()), "doc", "left_semi"), words))
     links = cut_lineage(_confirmed(_candidates(crowds), sets, percent))
     roots = connected_components(links)
@@ -206,9 +239,8 @@ def near_duplicates(
     crowded = crowds.where(F.col("members") > SMALL_REGION).select("doc", "tree")
     if not crowded.isEmpty():
         members = cut_lineage(crowded.join(firsts.select("doc", "sign"), "doc"))
-        split = _crowds(_regions(members, DEEPER), roots)
-        roots = _joined(roots, _confirmed(_candidates(split), sets, percent))
-        apart = _crowds(_regions(members, DEPTH), roots).select("doc", "root").distinct()
+        roots = _joined(roots, _confirmed(_prefix_neighbours(members, roots), sets, percent))
+        apart = _crowds(_regions(members), roots).select("doc", "root").distinct()
         roots = _joined(roots, _confirmed(_remaining_pairs(apart, sets, percent), sets, percent))
 
     named = classes.join(roots.select(F.col("node").alias("first"), "root"), "first", "left").select(

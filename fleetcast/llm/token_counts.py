@@ -2,8 +2,8 @@
 
 A huge document is encoded in overlapping chunks with offsets.  Two chunks are
 spliced inside their overlap at a boundary that is stable whatever surrounds
-it: a token start right after a space, at which both encodings agree.  Where an
-overlap holds no such boundary it is widened.
+it: a token start right after a space, or between punctuation and a letter, at which
+both encodings agree.  Where an overlap holds no such boundary it is widened.
 
 Ordinary documents use the same fact at every space: no token spans one, so a
 text has the tokens of its space-separated words, and each worker remembers the
@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,8 @@ from pyspark.sql import functions as F
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 256
 MEMO_SIZE = 700_000
+#: Places that no token spans.  An apostrophe may belong to the letters after it.
+_BOUNDARY = regex.compile(r"(?<=[ \n])|(?<=[\p{P}--'])(?=\p{L})", regex.V1)
 
 
 class TokenCounter:
@@ -78,12 +81,16 @@ class TokenCounter:
             overlap, cut = self._overlap, None
             while cut is None:
                 start = max(begin, end - overlap)
-                right_end = min(len(text), end + self._chunk)
+                overlap *= 4
+                safe = {at.start() for at in _BOUNDARY.finditer(text, max(start, kept_from) + 1, end)}
+                if start > begin and not safe:
+                    continue
+                # a run without boundaries is encoded in chunks of twice the length each time
+                right_end = min(len(text), end + max(self._chunk, end - start))
                 right = self._starts(text, start, right_end)
-                cut = self._common_boundary(text, left, right, max(start, kept_from), end)
-                if cut is None and start == begin:
+                cut = min(safe.intersection(left, right), default=None)
+                if start == begin:
                     break  # the overlap has grown to the whole left chunk
-                overlap *= 4
             if cut is not None:
                 total += sum(kept_from <= at < cut for at in left)
                 kept_from = cut
@@ -94,11 +101,6 @@ class TokenCounter:
     def _starts(self, text: str, begin: int, end: int) -> list[int]:
         return [begin + start for start, _ in self._encode(text[begin:end]).offsets]
 
-    @staticmethod
-    def _common_boundary(text: str, left: list[int], right: list[int], low: int, high: int) -> int | None:
-        shared = {at for at in left if low < at < high and text[at - 1] in " \n"}
-        return min((at for at in right if at in shared), default=None)
-
 
 @lru_cache(maxsize=2)
 def _counter(definition: str) -> TokenCounter:

@@ -65,6 +65,20 @@ def test_spliced_counts_equal_whole_encoding():
         assert counter.count_words(text) == expected
 
 
+@pytest.mark.parametrize("sentence", ["日本語のテキスト、次の文です。", "日本語のテキスト次の文です"])
+def test_work_grows_with_the_length_of_texts_without_spaces(sentence):
+    path = os.path.join(TOKENIZERS, "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        counter = TokenCounter(file.read(), chunk=500, overlap=20)
+    encode, read = counter._encode, []
+    counter._encode = lambda text: read.append(len(text)) or encode(text)
+    for repeats in (100, 1600):
+        read.clear()
+        text = sentence * repeats
+        assert counter.count_huge(text) == len(encode(text).ids)
+        assert sum(read) < 5 * len(text)
+
+
 def test_counts_of_a_table(spark):
     rows = [(1, "Hello there"), (1, "Hello there"), (2, ""), (None, None), (3, "word " * 2049)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
