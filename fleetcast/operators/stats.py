@@ -20,7 +20,9 @@ from fleetcast.session import cut_lineage
 EPSILON = 2.220446049250313e-16
 
 
-def exact_percentile(df: DataFrame, keys: Sequence[str], value: str, p: float | Column, out: str) -> DataFrame:
+def exact_percentile(
+    df: DataFrame, keys: Sequence[str], value: str, p: float | Column, out: str, count: str | None = None
+) -> DataFrame:
     """Exact ``p`` percentile of ``value`` per group, with linear interpolation.
 
     Same result as ``percentile(value, p)``, computed from a value histogram:
@@ -30,14 +32,15 @@ def exact_percentile(df: DataFrame, keys: Sequence[str], value: str, p: float |
     off a running count over the distinct values of each group, a window
     whose size is bounded by the value's resolution.  NULL values are
     skipped; a group without values has no row.  ``p`` may be a column that
-    is constant within a group (several percentiles in one pass).
+    is constant within a group (several percentiles in one pass).  With
+    ``count`` a row stands for as many values as that column says.
     """
     keys = list(keys)
     level = p if isinstance(p, Column) else F.lit(p)
     counts = (
         df.where(F.col(value).isNotNull())
         .groupBy(*keys, value)
-        .agg(F.count(F.lit(1)).alias("_n"), F.max(level).alias("_p"))
+        .agg((F.sum(count) if count else F.count(F.lit(1))).alias("_n"), F.max(level).alias("_p"))
     )
     by_key = Window.partitionBy(*keys)
     running = by_key.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -76,24 +76,16 @@ def _month_start(d: dt.date) -> dt.date:
     return d
 
 
-def trailing_window_stats(
+def _reached_anchors(
     facts: DataFrame,
-    keys: Sequence[str],
+    cols: Sequence[str],
     date_col: str,
     stats: Sequence[WindowStat],
     first_anchor: dt.date,
-    last_anchor: dt.date | None = None,
-    anchor_col: str = "order_month",
-    id_col: str = "order_id",
+    last_anchor: dt.date | None,
+    anchor_col: str,
 ) -> DataFrame:
-    """Every statistic of ``stats`` per ``keys`` and month anchor.
-
-    Rows are produced only for (keys, anchor) pairs with at least one fact in
-    the longest window (with a value, if all statistics are percentiles); join the result to a spine to keep empty windows as
-    NULL rows.  Anchors run from ``first_anchor`` to ``last_anchor``
-    (inclusive, month starts); facts dated on or after an anchor never reach
-    it.
-    """
+    """``cols`` of every fact once per anchor whose longest window holds it, with its ``_age`` in days."""
     first_anchor = _month_start(first_anchor)
     max_days = max(s.days for s in stats)
     d = F.col(date_col)
@@ -105,13 +97,33 @@ def trailing_window_stats(
         hi = F.least(hi, F.lit(last_anchor))
         bounds = bounds & (d < F.lit(last_anchor))
     anchors = F.when(lo <= hi, F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH")))
-
-    measures = sorted({s.measure for s in stats})
-    reach = (
+    return (
         facts.where(bounds)
-        .select(*keys, date_col, id_col, *measures, F.explode(anchors).alias(anchor_col))
+        .select(*cols, date_col, F.explode(anchors).alias(anchor_col))
         .withColumn("_age", F.datediff(F.col(anchor_col), d))
     )
+
+
+def trailing_window_stats(
+    facts: DataFrame,
+    keys: Sequence[str],
+    date_col: str,
+    stats: Sequence[WindowStat],
+    first_anchor: dt.date,
+    last_anchor: dt.date | None = None,
+    anchor_col: str = "order_month",
+    id_col: str = "order_id",
+) -> DataFrame:
+    """Every statistic of ``stats`` per ``keys`` and month anchor.
+
+    Rows are produced only for (keys, anchor) pairs with at least one fact in
+    the longest window (with a value, if all statistics are percentiles); join the result to a spine to keep empty windows as
+    NULL rows.  Anchors run from ``first_anchor`` to ``last_anchor``
+    (inclusive, month starts); facts dated on or after an anchor never reach
+    it.
+    """
+    measures = sorted({s.measure for s in stats})
+    reach = _reached_anchors(facts, (*keys, id_col, *measures), date_col, stats, first_anchor, last_anchor, anchor_col)
     age = F.col("_age")
     group = [*keys, anchor_col]
     additive = [s for s in stats if not s.is_percentile]
@@ -147,3 +159,36 @@ def _percentile_pass(reach: DataFrame, group: list[str], stats: Sequence[WindowS
     return values.groupBy(*group).agg(
         *[F.max(F.when(F.col("_stat") == i, F.col("_q"))).alias(s.name) for i, s in enumerate(stats)]
     )
+
+
+def trailing_count_stats(
+    counts: DataFrame,
+    keys: Sequence[str],
+    date_col: str,
+    stats: Sequence[WindowStat],
+    first_anchor: dt.date,
+    last_anchor: dt.date | None = None,
+    anchor_col: str = "order_month",
+) -> DataFrame:
+    """Means and percentiles of ``trailing_window_stats`` from values counted by day.
+
+    ``counts`` holds, beside ``keys`` and the date, a ``measure``, a ``value`` of it and
+    ``n``, how often the value occurred.  Its rows grow with the different values of a
+    day, not with the facts.
+    """
+    reach = _reached_anchors(counts, (*keys, "measure", "value", "n"), date_col, stats, first_anchor, last_anchor, anchor_col)
+    group = [*keys, anchor_col]
+    windows = F.array(
+        *[
+            F.struct(F.lit(i).alias("_stat"), F.lit(s.measure).alias("_of"), F.lit(s.days).alias("_days"),
+                     F.lit(s.level if s.is_percentile else None).cast("double").alias("_level"))
+            for i, s in enumerate(stats)
+        ]
+    )
+    held = F.filter(windows, lambda w: (w["_of"] == F.col("measure")) & (w["_days"] >= F.col("_age")))
+    long = reach.select(*group, "value", "n", F.inline(held))
+    means = long.where("_level is null").groupBy(*group, "_stat").agg((F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("_q"))
+    percentiles = exact_percentile(long.where("_level is not null"), [*group, "_stat"], "value", F.col("_level"), "_q", count="n")
+    return means.unionByName(percentiles).groupBy(*group).agg(
+        *[F.max(F.when(F.col("_stat") == i, F.col("_q"))).alias(s.name) for i, s in enumerate(stats)]
+    )

@@ -51,11 +51,10 @@ def dedupe_rows(deliveries: DataFrame) -> DataFrame:
     return deliveries.distinct()
 
 
-def eligible_filter(deliveries: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Delivered own-fleet orders, not redeliveries, dated within ``start..end``.
+def delivered_own_fleet(deliveries: DataFrame) -> DataFrame:
+    """Delivered own-fleet orders of known zones, not redeliveries.
 
-    Both the order date and the preparation date must be in range.  NULL
-    order types fail the ``!=`` test, as in SQL.
+    NULL order types fail the ``!=`` test, as in SQL.
     """
     return deliveries.where(
         (F.col("status") == "DELIVERED")
@@ -64,7 +63,13 @@ def eligible_filter(deliveries: DataFrame, start: dt.date, end: dt.date) -> Data
         & (F.col("order_fulfillment") == OWN_FLEET_RIDER)
         & F.col("zone_code").isNotNull()
         & F.col("city_name").isNotNull()
-        & F.col("order_date").between(F.lit(start), F.lit(end))
+    )
+
+
+def eligible_filter(deliveries: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Delivered own-fleet orders whose order and preparation dates are both in ``start..end``."""
+    return delivered_own_fleet(deliveries).where(
+        F.col("order_date").between(F.lit(start), F.lit(end))
         & F.to_date("prep_for").between(F.lit(start), F.lit(end))
     )
 

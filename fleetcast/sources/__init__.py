@@ -1,6 +1,6 @@
 """Table sources and sinks."""
 
-from fleetcast.sources.published import publish, read_published, remove_older_versions
+from fleetcast.sources.published import publish, read_all_versions, read_published, remove_older_versions
 from fleetcast.sources.schemas import TABLES
 from fleetcast.sources.tables import (
     read_csv,
@@ -15,6 +15,7 @@ from fleetcast.sources.tables import (
 __all__ = [
     "TABLES",
     "publish",
+    "read_all_versions",
     "read_csv",
     "read_published",
     "read_table",

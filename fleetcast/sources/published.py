@@ -70,6 +70,19 @@ def read_published(spark: SparkSession, *name: str, version: str | None = None)
     return reader.load(f"{folder}/versions/{entry.version}").select(*(F.col(f"`{column}`") for column in schema.names))
 
 
+def read_all_versions(spark: SparkSession, *name: str) -> DataFrame | None:
+    """All versions of a table together, for tables that each run adds rows to.
+
+    None before the first version.  The versions must be Parquet with the same columns.
+    """
+    folder = shared_dir(spark, *name)
+    found = _log(spark, folder)
+    if not found:
+        return None
+    schema = StructType.fromJson(json.loads(found[-1].columns))
+    return spark.read.schema(schema).parquet(*(f"{folder}/versions/{entry.version}" for entry in found))
+
+
 def remove_older_versions(spark: SparkSession, *name: str) -> int:
     """Delete what this process published of a table before its newest version.
 
