@@ -3,6 +3,10 @@
 All windows of the benchmark's normalised words go into one Aho-Corasick
 automaton, which reads each normalised document once.  Match positions are
 mapped back to words and to offsets of the original text.
+
+A benchmark too large for one automaton is dealt into blocks.  Each block reads all
+documents in a pass of its own, and the hits are merged by document, so that the driver
+and the workers hold one block at a time.
 """
 
 from __future__ import annotations
@@ -12,19 +16,21 @@ import re
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetcast.session import cut_lineage
+
 #: Words are runs of ASCII digits, ASCII letters and characters outside ASCII.
 _WORD = re.compile("[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+")
 #: For UTF-8 bytes: lower-cases A-Z and turns all other separators into spaces.
 _FOLD = bytes(code if chr(code).isalnum() or code > 127 else 32 for code in range(256)).lower()
 
-#: Benchmark text that one automaton holds; a larger benchmark is scanned in blocks.
+#: Benchmark text that one automaton holds; a larger benchmark is dealt into blocks of about this size.
 BLOCK_BYTES = 4_000_000
 
 
@@ -81,22 +87,31 @@ def original_offsets(text: str, runs: list[tuple[int, int]]) -> list[dict[str, i
     return [{"start": words[first][0], "end": words[last - 1][1]} for first, last in runs]
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _finder(items: tuple[tuple[str, str], ...], window: int) -> PassageFinder:
     return PassageFinder(list(items), window)
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> list[tuple[tuple[str, str], ...]]:
-    """Benchmark items in blocks of bounded size."""
-    blocks: list[list[tuple[str, str]]] = [[]]
-    size = 0
-    for row in benchmark.toLocalIterator():
-        if size and size + len(row.text) > block_bytes:
-            blocks.append([])
-            size = 0
-        blocks[-1].append((row.item, row.text))
-        size += len(row.text)
-    return [tuple(sorted(block)) for block in blocks]
+def _hits(rows: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """Runs of hit words and the items found, for each row (``row``, ``text``) that has any."""
+    shared = rows.sparkSession.sparkContext.broadcast(tuple(sorted((item.item, item.text) for item in items.collect())))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        finder = _finder(shared.value, window)
+        for batch in batches:
+            found = [(row, *finder.find(text or "")[1:]) for row, text in zip(*(column.to_pylist() for column in batch.columns))]
+            hits = [{"row": row, "runs": [{"first": a, "last": b} for a, b in runs], "items": sorted(names)} for row, runs, names in found if runs]
+            yield from pa.Table.from_pylist(hits, schema=_HITS).to_batches()
+
+    return rows.mapInArrow(scan, f"row long, {_FOUND}")
+
+
+def _all_hits(rows: DataFrame, items: DataFrame, window: int, blocks: int) -> DataFrame:
+    """Hits of every block of the benchmark, merged by row."""
+    items = cut_lineage(items.withColumn("block", F.pmod(F.xxhash64("item", "text"), F.lit(blocks))))
+    hits = [cut_lineage(_hits(rows, items.where(F.col("block") == block), window)) for block in range(blocks)]
+    merged = reduce(DataFrame.union, hits).groupBy("row")
+    return merged.agg(*(F.flatten(F.collect_list(name)).alias(name) for name in ("runs", "items")))
 
 
 def find_passages(
@@ -119,22 +134,30 @@ def find_passages(
     ``contaminated``.  Null texts have no words, null items are ignored, and an
     empty benchmark leaves all documents clean.
     """
-    spark = docs.sparkSession
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text")).dropna().distinct()
-    shared = [spark.sparkContext.broadcast(block) for block in _blocks(items, block_bytes)]
+    blocks = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) // block_bytes)
     sent = keep if text_col in keep else (*keep, text_col)
     picked = docs.select(*[F.col(name).alias(f"k{i}") for i, name in enumerate(sent)])
+    text_at = sent.index(text_col)
+    if blocks > 1:
+        picked = cut_lineage(picked.withColumn("row", F.monotonically_increasing_id()))
+        hits = _all_hits(picked.select("row", F.col(f"k{text_at}").alias("text")), items, window, blocks)
+        picked = picked.join(hits, "row", "left").drop("row")
+        shared = None
+    else:
+        shared = docs.sparkSession.sparkContext.broadcast(tuple(sorted((item.item, item.text) for item in items.collect())))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        finder = _finder(shared.value, window) if shared else None
         for batch in batches:
             rows = []
-            for value in batch.column(sent.index(text_col)):
-                text, runs, found, n_words = value.as_py() or "", [], set(), 0
-                for block in shared:
-                    n_words, more, names = _finder(block.value, window).find(text)
-                    runs += more
-                    found |= names
-                runs = _joined(runs) if len(shared) > 1 else runs
+            for at, value in enumerate(batch.column(text_at)):
+                text = value.as_py() or ""
+                if finder:
+                    n_words, runs, found = finder.find(text)
+                else:
+                    merged, names = (batch.column(name)[at].as_py() or [] for name in ("runs", "items"))
+                    n_words, runs, found = len(words_of(text)), _joined([(run["first"], run["last"]) for run in merged]), set(names)
                 names = ",".join(sorted(found))
                 rows.append(
                     (n_words, sum(b - a for a, b in runs), len(found), hashlib.sha256(names.encode()).hexdigest(), original_offsets(text, runs))
@@ -153,6 +176,14 @@ def find_passages(
     return result.withColumn("contaminated", F.col("n_hit") > 0).withColumnsRenamed({f"k{i}": name for i, name in enumerate(keep)})
 
 
+_FOUND = "runs array<struct<first: int, last: int>>, items array<string>"
+_HITS = pa.schema(
+    [
+        ("row", pa.int64()),
+        ("runs", pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))),
+        ("items", pa.list_(pa.string())),
+    ]
+)
 _RESULT = pa.schema(
     [
         ("n_words", pa.int64()),

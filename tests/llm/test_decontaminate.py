@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+from fleetcast.llm import decontaminate
 from fleetcast.llm.decontaminate import find_passages
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
@@ -52,3 +53,15 @@ def test_empty_benchmark_leaves_documents_clean(spark):
     empty = spark.createDataFrame([], "item_id long, text string")
     assert [(r.n_words, r.n_hit) for r in find_passages(docs, empty).collect()] == [(3, 0)]
     assert find_passages(docs.limit(0), empty).count() == 0
+
+
+def test_items_of_all_blocks_are_found_in_one_pass_each(spark, monkeypatch):
+    rng = random.Random(3)
+    items = [(i, " ".join(f"w{rng.randrange(10**6)}" for _ in range(30))) for i in range(60)]
+    docs = spark.createDataFrame([(i, f"a b {text} c {items[i - 1][1]}") for i, text in items] * 5, "doc_id long, text string")
+    passes, scan = [], decontaminate._hits
+    monkeypatch.setattr(decontaminate, "_hits", lambda rows, some, window: passes.append(some.count()) or scan(rows, some, window))
+    size = sum(len(text) for _, text in items)
+    got = find_passages(docs, spark.createDataFrame(items, "item_id long, text string"), block_bytes=size // 3 + 1).collect()
+    assert len(passes) == 3 and sum(passes) == len(items) and max(passes) < len(items)
+    assert len(got) == 300 and all((row.n_words, row.n_hit, row.n_items) == (63, 60, 2) for row in got)
