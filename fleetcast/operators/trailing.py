@@ -15,6 +15,11 @@ shuffle.  Exact percentiles come from one value-histogram pass per grain
 pre-reduced in every task and hashed on the value too, so a hot zone is
 spread over reducers; only the distinct values of a group (bounded by the
 measure's resolution) ever sit together.
+
+Where keys are so fine that few facts share a value, counting reduces nothing
+and every fact would be shuffled once for each anchor and statistic.  Such
+grains are ``gathered``: every fact is shuffled once, to the task of its keys,
+which reads all anchors and statistics off it.
 """
 
 from __future__ import annotations
@@ -28,6 +33,9 @@ from pyspark.sql import functions as F
 
 from fleetcast.operators.stats import exact_percentile
 
+#: Month anchors that are aggregated side by side.
+_SPAN = 12
+
 
 @dataclass(frozen=True)
 class WindowStat:
@@ -57,14 +65,13 @@ class WindowStat:
     def level(self) -> float:
         return int(self.stat[1:]) / 100.0
 
-    def aggregate(self, age: Column, id_col: str) -> Column:
-        in_window = age <= self.days
-        value = F.when(in_window, F.col(self.measure))
+    def aggregate(self, age: Column) -> Column:
+        """The statistic of facts aged ``age``; of ``perc`` the flags' sum, not yet divided."""
+        value = F.when(age.between(1, self.days), F.col(self.measure))
         if self.stat == "avg":
             return F.avg(value)
         if self.stat == "perc":
-            orders = F.count_distinct(F.when(in_window, F.col(id_col)))
-            return F.try_divide(F.sum(value).cast("double"), orders.cast("double"))
+            return F.sum(value).cast("double")
         if self.is_percentile:
             return F.percentile(value, self.level)
         raise ValueError(f"unknown statistic {self.stat!r}")
@@ -76,16 +83,10 @@ def _month_start(d: dt.date) -> dt.date:
     return d
 
 
-def _reached_anchors(
-    facts: DataFrame,
-    cols: Sequence[str],
-    date_col: str,
-    stats: Sequence[WindowStat],
-    first_anchor: dt.date,
-    last_anchor: dt.date | None,
-    anchor_col: str,
-) -> DataFrame:
-    """``cols`` of every fact once per anchor whose longest window holds it, with its ``_age`` in days."""
+def _anchor_range(
+    date_col: str, stats: Sequence[WindowStat], first_anchor: dt.date, last_anchor: dt.date | None
+) -> tuple[Column, Column, Column]:
+    """First and last anchor whose longest window holds a fact, and which facts can have one."""
     first_anchor = _month_start(first_anchor)
     max_days = max(s.days for s in stats)
     d = F.col(date_col)
@@ -96,11 +97,25 @@ def _reached_anchors(
         last_anchor = _month_start(last_anchor)
         hi = F.least(hi, F.lit(last_anchor))
         bounds = bounds & (d < F.lit(last_anchor))
+    return lo, hi, bounds
+
+
+def _reached_anchors(
+    facts: DataFrame,
+    cols: Sequence[str],
+    date_col: str,
+    stats: Sequence[WindowStat],
+    first_anchor: dt.date,
+    last_anchor: dt.date | None,
+    anchor_col: str,
+) -> DataFrame:
+    """``cols`` of every fact once per anchor whose longest window holds it, with its ``_age`` in days."""
+    lo, hi, bounds = _anchor_range(date_col, stats, first_anchor, last_anchor)
     anchors = F.when(lo <= hi, F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH")))
     return (
         facts.where(bounds)
         .select(*cols, date_col, F.explode(anchors).alias(anchor_col))
-        .withColumn("_age", F.datediff(F.col(anchor_col), d))
+        .withColumn("_age", F.datediff(F.col(anchor_col), F.col(date_col)))
     )
 
 
@@ -113,6 +128,7 @@ def trailing_window_stats(
     last_anchor: dt.date | None = None,
     anchor_col: str = "order_month",
     id_col: str = "order_id",
+    gathered: bool = False,
 ) -> DataFrame:
     """Every statistic of ``stats`` per ``keys`` and month anchor.
 
@@ -120,7 +136,8 @@ def trailing_window_stats(
     the longest window (with a value, if all statistics are percentiles); join the result to a spine to keep empty windows as
     NULL rows.  Anchors run from ``first_anchor`` to ``last_anchor``
     (inclusive, month starts); facts dated on or after an anchor never reach
-    it.
+    it.  ``gathered`` suits keys with few facts each: percentiles are read where
+    all facts of a key meet.
     """
     measures = sorted({s.measure for s in stats})
     reach = _reached_anchors(facts, (*keys, id_col, *measures), date_col, stats, first_anchor, last_anchor, anchor_col)
@@ -128,14 +145,72 @@ def trailing_window_stats(
     group = [*keys, anchor_col]
     additive = [s for s in stats if not s.is_percentile]
     percentiles = [s for s in stats if s.is_percentile]
+    rates = [s for s in stats if s.stat == "perc"]
+    values = None
+    if percentiles and gathered:
+        values = _gathered_percentiles(facts, keys, date_col, percentiles, first_anchor, last_anchor, anchor_col)
+    elif percentiles:
+        values = _percentile_pass(reach, group, percentiles)
     if not additive:
-        return _percentile_pass(reach, group, percentiles).select(*group, *[s.name for s in stats])
-    out = reach.groupBy(*group).agg(*[s.aggregate(age, id_col).alias(s.name) for s in additive])
-    if percentiles:
-        out = out.join(_percentile_pass(reach, group, percentiles), group, "left")
+        return values.select(*group, *[s.name for s in stats])
+    out = reach.groupBy(*group).agg(*[s.aggregate(age).alias(s.name) for s in additive])
+    if rates:
+        out = out.join(_distinct_ids(reach, group, id_col, {s.days for s in rates}), group, "left")
+        out = out.withColumns({s.name: F.try_divide(F.col(s.name), F.col(f"_ids_{s.days}")) for s in rates})
+    if values is not None:
+        out = out.join(values, group, "left")
     return out.select(*group, *[s.name for s in stats])
 
 
+def _distinct_ids(reach: DataFrame, group: list[str], id_col: str, windows: set[int]) -> DataFrame:
+    """Distinct ids per group in each window.
+
+    Windows nest, so the youngest fact of an id tells all windows that hold the id.
+    """
+    ids = reach.where((F.col("_age") <= max(windows)) & F.col(id_col).isNotNull())
+    youngest = ids.groupBy(*group, id_col).agg(F.min("_age").alias("_age"))
+    return youngest.groupBy(*group).agg(
+        *[F.count(F.when(F.col("_age") <= days, 1)).cast("double").alias(f"_ids_{days}") for days in sorted(windows)]
+    )
+
+
+def _gathered_percentiles(
+    facts: DataFrame,
+    keys: Sequence[str],
+    date_col: str,
+    stats: Sequence[WindowStat],
+    first_anchor: dt.date,
+    last_anchor: dt.date | None,
+    anchor_col: str,
+) -> DataFrame:
+    """All percentile statistics of a grain, each fact shuffled once to the task of its keys.
+
+    Anchors are taken in spans of up to a year.  A fact belongs to the one or two spans
+    with an anchor that it reaches; each anchor of a span is an aggregate of its own, so
+    facts are not repeated for anchors or statistics.
+    """
+    first, size = F.lit(first_anchor), _SPAN
+    if last_anchor is not None:
+        size = min(size, max(1, (last_anchor.year - first_anchor.year) * 12 + last_anchor.month - first_anchor.month + 1))
+    measures = sorted({s.measure for s in stats})
+    lo, hi, bounds = _anchor_range(date_col, stats, first_anchor, last_anchor)
+    spans = F.sequence(*(F.floor(F.months_between(anchor, first) / size).cast("int") for anchor in (lo, hi)))
+    rows = facts.where(bounds & (lo <= hi) & F.coalesce(*(F.col(m).cast("double") for m in measures)).isNotNull())
+    rows = rows.select(*keys, date_col, *measures, F.explode(spans).alias("_span")).repartition(*keys, "_span")
+    anchors = [F.add_months(first, F.col("_span") * size + i) for i in range(size)]
+    rows = rows.withColumns({f"_age{i}": F.datediff(anchor, date_col) for i, anchor in enumerate(anchors)})
+    found = rows.groupBy(*keys, "_span").agg(
+        *[s.aggregate(F.col(f"_age{i}")).alias(f"_{i}_{s.name}") for i in range(size) for s in stats]
+    )
+    by_anchor = F.array(
+        *[F.struct(anchor.alias(anchor_col), *[F.col(f"_{i}_{s.name}").alias(s.name) for s in stats]) for i, anchor in enumerate(anchors)]
+    )
+    known = F.coalesce(*(F.col(s.name) for s in stats)).isNotNull()
+    if last_anchor is not None:
+        known = known & (F.col(anchor_col) <= F.lit(last_anchor))
+    return found.select(*keys, F.inline(by_anchor)).where(known)
+
+
 def _percentile_pass(reach: DataFrame, group: list[str], stats: Sequence[WindowStat]) -> DataFrame:
     """All percentile statistics of a grain from one scan.
 

@@ -94,6 +94,12 @@ def zone_month_spine(orders: DataFrame, run: FeatureRun) -> DataFrame:
     return orders.where(keep).select(*ZONE_KEYS, "order_month").distinct()
 
 
+def latest_anchor(orders: DataFrame, run: FeatureRun) -> dt.date:
+    """The last month of the spine: later anchors have no row to carry their values."""
+    latest = orders.agg(F.max("order_month")).first()[0]
+    return max(latest or run.first_anchor, run.first_anchor)
+
+
 def feature_spine(orders: DataFrame, run: FeatureRun, slot_cols: tuple[str, ...]) -> DataFrame:
     """Zone-months crossed with every hour (or hour-weekday pair) seen in the orders.
 
@@ -121,7 +127,8 @@ def build_features(orders: DataFrame, run: FeatureRun, grain: str) -> DataFrame:
         "order_dt",
         stats,
         first_anchor=run.first_anchor,
-        last_anchor=run.last_anchor,
+        last_anchor=run.last_anchor or latest_anchor(orders, run),
+        gathered=bool(slot_cols),
     )
     spine = feature_spine(orders, run, slot_cols)
     out = spine.join(values, [*keys, "order_month"], "left")
