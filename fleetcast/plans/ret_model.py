@@ -175,11 +175,15 @@ def cap_predictions(scored: DataFrame) -> DataFrame:
 
 
 def score_slots(spark: SparkSession, data_dir: str, as_of: dt.date = SCORING_AS_OF) -> DataFrame:
-    """Predicted and capped RET of the slots open before ``as_of``, from features of its month."""
+    """Predicted and capped RET of the slots open before ``as_of``, from features of its month.
+
+    Predictions are written once: the cap, and every later step that reads the slots
+    again, would replay the feature plans.
+    """
     deliveries = read_table(spark, data_dir, "deliveries")
     zone_hourly = read_table(spark, data_dir, "zone_hourly")
     model = load_or_train(spark, data_dir)
-    scored = predict(model, build_scoring_set(deliveries, zone_hourly, as_of), list(SLOT_KEYS))
+    scored = cut_lineage(predict(model, build_scoring_set(deliveries, zone_hourly, as_of), list(SLOT_KEYS)))
     return cap_predictions(scored)
 
 
