@@ -196,7 +196,9 @@ def ret_model_oot_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out MAE, MAPE, RMSE and R^2 of the model, with the mean-predictor MAE."""
     train = _training_rows(spark, data_dir)
     model = _saved_model(spark, data_dir) or fit_ret_model(train)
-    return held_out_metrics(_labelled(predict(model, _held_out_rows(spark, data_dir), [*SLOT_KEYS, LABEL])), train)
+    # written once, as the metrics read the predictions twice
+    predictions = cut_lineage(predict(model, _held_out_rows(spark, data_dir), [*SLOT_KEYS, LABEL]))
+    return held_out_metrics(_labelled(predictions), train)
 
 
 def held_out_metrics(rows: DataFrame, train: DataFrame) -> DataFrame:

@@ -33,3 +33,9 @@ def test_slots_are_scored_once(spark, predicted_rows):
     rows = ret_model.score_slots(spark, "unread").collect()
     assert len(rows) == 20 and max(r["capped_ret"] for r in rows) == 19.0
     assert predicted_rows.value == 20
+
+
+def test_held_out_slots_are_scored_once(spark, predicted_rows):
+    found = ret_model.ret_model_oot_metrics(spark, "unread").first()
+    assert (found["n_rows"], found["mae"], found["rmse"]) == (20, 1.0, 1.0)
+    assert predicted_rows.value == 20
