@@ -28,13 +28,15 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcast.operators.stats import exact_percentile
 
 #: Month anchors that are aggregated side by side.
 _SPAN = 12
+#: Gathered facts that one task sorts, on average.
+_TASK_FACTS = 50_000
 
 
 @dataclass(frozen=True)
@@ -188,6 +190,11 @@ def _gathered_percentiles(
     Anchors are taken in spans of up to a year.  A fact belongs to the one or two spans
     with an anchor that it reaches; each anchor of a span is an aggregate of its own, so
     facts are not repeated for anchors or statistics.
+
+    The facts are sorted by key and read as a window, one key after the other.  A grouped
+    aggregate would hold the values of many keys at once, again for each anchor and
+    statistic, and spill them.  Tasks grow in number with the facts, which are counted
+    first, and not in size; ``facts`` should be a written table.
     """
     first, size = F.lit(first_anchor), _SPAN
     if last_anchor is not None:
@@ -196,12 +203,16 @@ def _gathered_percentiles(
     lo, hi, bounds = _anchor_range(date_col, stats, first_anchor, last_anchor)
     spans = F.sequence(*(F.floor(F.months_between(anchor, first) / size).cast("int") for anchor in (lo, hi)))
     rows = facts.where(bounds & (lo <= hi) & F.coalesce(*(F.col(m).cast("double") for m in measures)).isNotNull())
-    rows = rows.select(*keys, date_col, *measures, F.explode(spans).alias("_span")).repartition(*keys, "_span")
+    tasks = facts.where(bounds).count() // _TASK_FACTS + 1
+    rows = rows.select(*keys, date_col, *measures, F.explode(spans).alias("_span")).repartition(tasks, *keys, "_span")
     anchors = [F.add_months(first, F.col("_span") * size + i) for i in range(size)]
     rows = rows.withColumns({f"_age{i}": F.datediff(anchor, date_col) for i, anchor in enumerate(anchors)})
-    found = rows.groupBy(*keys, "_span").agg(
-        *[s.aggregate(F.col(f"_age{i}")).alias(f"_{i}_{s.name}") for i in range(size) for s in stats]
-    )
+    by_key = Window.partitionBy(*keys, "_span").orderBy(date_col)
+    whole = by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    found = rows.select(
+        *keys, "_span", F.row_number().over(by_key).alias("_row"),
+        *[s.aggregate(F.col(f"_age{i}")).over(whole).alias(f"_{i}_{s.name}") for i in range(size) for s in stats],
+    ).where(F.col("_row") == 1)
     by_anchor = F.array(
         *[F.struct(anchor.alias(anchor_col), *[F.col(f"_{i}_{s.name}").alias(s.name) for s in stats]) for i, anchor in enumerate(anchors)]
     )

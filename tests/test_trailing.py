@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 import pytest
 
+from fleetcast.operators import trailing
 from fleetcast.operators.trailing import WindowStat, trailing_window_stats
 
 STATS = (WindowStat("p50", "v", 20), WindowStat("avg", "v", 40), WindowStat("p10", "w", 100), WindowStat("perc", "flag", 9))
@@ -61,3 +63,19 @@ def test_gathered_facts_are_shuffled_once_for_all_anchors_and_statistics(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert 0 < moved <= facts.count()
+
+
+def test_gathered_keys_are_read_one_after_the_other(spark):
+    stats = [WindowStat(f"p{level}", "v", 180) for level in (10, 50, 90)]
+    found = trailing_window_stats(_facts(spark), ["zone"], "order_dt", stats, FIRST, dt.date(2024, 1, 1), gathered=True)
+    # a hashed aggregate keeps the values of many keys, for every anchor and statistic, until it spills
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and "Aggregate" not in plan
+
+
+def test_tasks_grow_in_number_with_the_gathered_facts(spark, monkeypatch):
+    monkeypatch.setattr(trailing, "_TASK_FACTS", 100)
+    facts = _facts(spark)
+    found = trailing_window_stats(facts, ["zone"], "order_dt", STATS[:1], FIRST, dt.date(2024, 9, 1), gathered=True)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert int(re.search(r"hashpartitioning\(zone.*, (\d+)\), REPARTITION_BY_NUM", plan)[1]) >= 10
