@@ -24,6 +24,9 @@ from fleetcast.sources import read_table, stage_table
 OWN_FLEET_FULFILMENT = "own_fleet"
 OWN_FLEET_RIDER = "fleet_rider"
 
+#: Orders whose copies one task looks for, on average.
+_TASK_ORDERS = 100_000
+
 ORDER_COLUMNS = (
     "order_id",
     "city",
@@ -113,8 +116,13 @@ def order_base(deliveries: DataFrame, start: dt.date, end: dt.date) -> DataFrame
     Every feature grain reads the same base three times (spine, hour axis,
     windows); writing it once replaces three full-row ``distinct`` shuffles
     of the order feed by one.
+
+    Copies share their order id, so they meet in one task by it.  Tasks grow in number
+    with the orders and not in size: a hash table of whole rows stays within memory.
     """
-    return cut_lineage(order_measures(dedupe_rows(eligible_filter(deliveries, start, end)), keep_dates=True))
+    eligible = eligible_filter(deliveries, start, end)
+    tasks = eligible.count() // _TASK_ORDERS + 1
+    return cut_lineage(order_measures(dedupe_rows(eligible.repartition(tasks, "order_id")), keep_dates=True))
 
 
 def restrict_dates(base: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
