@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcast.functions import minutes_between, norm_upper, weekday_abbrev
@@ -26,6 +26,8 @@ OWN_FLEET_RIDER = "fleet_rider"
 
 #: Orders whose copies one task looks for, on average.
 _TASK_ORDERS = 100_000
+#: Repeated order ids that are sent to all executors, at most.
+_MOST_REPEATED = 1_000_000
 
 ORDER_COLUMNS = (
     "order_id",
@@ -114,15 +116,29 @@ def order_base(deliveries: DataFrame, start: dt.date, end: dt.date) -> DataFrame
     """Eligible orders of ``start..end`` with their dates, written once to the shared folder.
 
     Every feature grain reads the same base three times (spine, hour axis,
-    windows); writing it once replaces three full-row ``distinct`` shuffles
-    of the order feed by one.
+    windows); writing it once replaces three full-row ``distinct`` passes
+    over the order feed by one.
+    """
+    return cut_lineage(order_measures(_without_copies(eligible_filter(deliveries, start, end)), keep_dates=True))
+
+
+def _without_copies(orders: DataFrame) -> DataFrame:
+    """``dedupe_rows`` that moves few whole rows where few order ids occur more than once.
 
-    Copies share their order id, so they meet in one task by it.  Tasks grow in number
-    with the orders and not in size: a hash table of whole rows stays within memory.
+    Copies share their order id.  Ids are counted first; rows whose id occurs once stay
+    where they are, and only the others are compared.  Where many ids are repeated, all
+    rows meet by id, in tasks that grow in number with the orders and not in size: a hash
+    table of whole rows stays within memory.
     """
-    eligible = eligible_filter(deliveries, start, end)
-    tasks = eligible.count() // _TASK_ORDERS + 1
-    return cut_lineage(order_measures(dedupe_rows(eligible.repartition(tasks, "order_id")), keep_dates=True))
+    seen = Observation()
+    ids = orders.select("order_id").observe(seen, F.count(F.lit(1)).alias("rows")).groupBy("order_id").agg(F.count(F.lit(1)).alias("_n"))
+    repeated = cut_lineage(ids.where((F.col("_n") > 1) & F.col("order_id").isNotNull()).select("order_id", F.lit(True).alias("_repeated")))
+    many, rows = repeated.count(), seen.get["rows"]
+    if many > min(_MOST_REPEATED, rows // 10):
+        return dedupe_rows(orders.repartition(rows // _TASK_ORDERS + 1, "order_id"))
+    marked = orders.join(F.broadcast(repeated), "order_id", "left")
+    single = F.col("_repeated").isNull() & F.col("order_id").isNotNull()
+    return marked.where(single).drop("_repeated").unionByName(dedupe_rows(marked.where(~single).drop("_repeated")))
 
 
 def restrict_dates(base: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
