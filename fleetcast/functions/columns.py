@@ -50,8 +50,8 @@ def on_dates(ts: ColumnOrName, start: dt.date, end: dt.date) -> Column:
 
 def epoch_minute(ts: ColumnOrName) -> Column:
     """Whole minutes since 1970-01-01 of a local timestamp (floor)."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    secs = F.timestamp_diff("SECOND", epoch, _col(ts))
+    # of a zone-less timestamp this is one division; timestamp_diff builds calendar objects for every row
+    secs = F.unix_timestamp(_col(ts).cast("timestamp_ntz"))
     return F.floor(secs / 60).cast("bigint")
 
 

@@ -196,21 +196,25 @@ def _gathered_percentiles(
     statistic, and spill them.  Tasks grow in number with the facts, which are counted
     first, and not in size; ``facts`` should be a written table.
     """
-    first, size = F.lit(first_anchor), _SPAN
+    first, size, one_span = F.lit(first_anchor), _SPAN, False
     if last_anchor is not None:
-        size = min(size, max(1, (last_anchor.year - first_anchor.year) * 12 + last_anchor.month - first_anchor.month + 1))
+        months = max(1, (last_anchor.year - first_anchor.year) * 12 + last_anchor.month - first_anchor.month + 1)
+        size, one_span = min(size, months), months <= size
     measures = sorted({s.measure for s in stats})
     lo, hi, bounds = _anchor_range(date_col, stats, first_anchor, last_anchor)
     spans = F.sequence(*(F.floor(F.months_between(anchor, first) / size).cast("int") for anchor in (lo, hi)))
     rows = facts.where(bounds & (lo <= hi) & F.coalesce(*(F.col(m).cast("double") for m in measures)).isNotNull())
     tasks = facts.where(bounds).count() // _TASK_FACTS + 1
-    rows = rows.select(*keys, date_col, *measures, F.explode(spans).alias("_span")).repartition(tasks, *keys, "_span")
-    anchors = [F.add_months(first, F.col("_span") * size + i) for i in range(size)]
+    # a single span needs no column of its own: its anchors are constants, worked out once and not for every fact
+    rows = rows.select(*keys, date_col, *measures, *([] if one_span else [F.explode(spans).alias("_span")]))
+    span, by = (F.lit(0), [*keys]) if one_span else (F.col("_span"), [*keys, "_span"])
+    rows = rows.repartition(tasks, *by)
+    anchors = [F.add_months(first, span * size + i) for i in range(size)]
     rows = rows.withColumns({f"_age{i}": F.datediff(anchor, date_col) for i, anchor in enumerate(anchors)})
-    by_key = Window.partitionBy(*keys, "_span").orderBy(date_col)
+    by_key = Window.partitionBy(*by).orderBy(date_col)
     whole = by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     found = rows.select(
-        *keys, "_span", F.row_number().over(by_key).alias("_row"),
+        *by, F.row_number().over(by_key).alias("_row"),
         *[s.aggregate(F.col(f"_age{i}")).over(whole).alias(f"_{i}_{s.name}") for i in range(size) for s in stats],
     ).where(F.col("_row") == 1)
     by_anchor = F.array(

@@ -21,6 +21,16 @@ def test_minutes_count_boundaries_crossed(spark):
     assert got == [1, 0, 3, None]
 
 
+def test_minutes_do_not_depend_on_the_session_time_zone(spark):
+    # the second local time did not exist in Berlin, where clocks went from 2:00 to 3:00
+    df = spark.createDataFrame([(T(2024, 3, 31, 1, 30), T(2024, 3, 31, 2, 30))], "a timestamp_ntz, b timestamp_ntz")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        assert df.select(minutes_between("a", "b")).first()[0] == 60
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def test_shift_labels_first_match_wins(spark):
     # (weekday with Sunday = 1, hour): Fri 12, Sat 12, Thu 20, Fri 19, Mon 3
     df = spark.createDataFrame([(6, 12), (7, 12), (5, 20), (6, 19), (2, 3)], "wd int, h int")

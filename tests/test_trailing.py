@@ -73,6 +73,13 @@ def test_gathered_keys_are_read_one_after_the_other(spark):
     assert "Window" in plan and "Aggregate" not in plan
 
 
+def test_anchors_of_one_year_are_not_worked_out_for_every_fact(spark):
+    found = trailing_window_stats(_facts(spark), ["zone"], "order_dt", STATS[:1], FIRST, dt.date(2023, 8, 1), gathered=True)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "datediff(2023-08-01, order_dt" in plan and "months_between" not in plan
+    assert plan.count("Exchange") == 1
+
+
 def test_tasks_grow_in_number_with_the_gathered_facts(spark, monkeypatch):
     monkeypatch.setattr(trailing, "_TASK_FACTS", 100)
     facts = _facts(spark)
